@@ -1,0 +1,127 @@
+"""Smaller forests out of a fitted one.
+
+Trees grow greedily from the root and independently of each other. A forest with fewer trees, a lower depth limit
+or a larger least size for splitting a node is therefore part of a bigger forest and need not be fitted again.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskroute.session import ship_with_tasks
+from deskroute.sources.storage import materialize, scratch_folder, write_table
+
+ship_with_tasks(__name__)
+
+_NO_CHILD = -1
+_ROWS_AT_ONCE = 256
+_CELL = ("trees", "max_depth", "min_split_rows", "true_label", "predicted_label")
+
+
+def _save_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[str, DataFrame]:
+    """PySpark exposes the nodes of a forest only through its saved form."""
+    path = f"{scratch_folder(spark)}/forest"
+    forest.save(path)
+    return path, spark.read.parquet(f"{path}/data")
+
+
+def without_small_splits(
+    spark: SparkSession, forest: RandomForestClassificationModel, min_split_rows: int
+) -> RandomForestClassificationModel:
+    """The forest with every node of fewer training rows turned into a leaf; MLlib has no such setting."""
+    path, nodes = _save_nodes(spark, forest)
+    node = F.col("nodeData")
+    leaf = node.withField("leftChild", F.lit(_NO_CHILD)).withField("rightChild", F.lit(_NO_CHILD))
+    pruned = nodes.withColumn("nodeData", F.when(node["rawCount"] < min_split_rows, leaf).otherwise(node))
+    write_table(materialize(pruned), f"{path}/data")
+    return RandomForestClassificationModel.load(path)
+
+
+def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> dict[str, np.ndarray]:
+    """All trees end to end, one array per node attribute. A leaf is its own left and right child."""
+    nodes = _save_nodes(spark, forest)[1].select("treeID", "nodeData.*")
+    table = nodes.select(
+        "treeID",
+        "id",
+        "rawCount",
+        "impurityStats",
+        F.greatest("leftChild", "id").alias("left"),
+        F.greatest("rightChild", "id").alias("right"),
+        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+    ).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    arrays = {name: table[name].to_numpy() for name in ("id", "rawCount", "left", "right", "feature", "threshold")}
+    root = np.arange(len(table)) - arrays["id"]
+    weights = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return arrays | {
+        "roots": np.unique(root),
+        "left": root + arrays["left"],
+        "right": root + arrays["right"],
+        "shares": weights / weights.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny),
+    }
+
+
+def _votes(
+    nodes: dict[str, np.ndarray], features: np.ndarray, depths: Sequence[int], split_sizes: Sequence[int]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Send rows down all trees together. For each depth and split size, yield class votes summed tree by tree."""
+    row = np.arange(len(features))[:, None]
+    at = np.tile(nodes["roots"], (len(features), 1))
+    stopped_at = dict.fromkeys(split_sizes, at)
+    for depth in range(1, max(depths) + 1):
+        node_rows = nodes["rawCount"][at]
+        at = np.where(features[row, nodes["feature"][at]] <= nodes["threshold"][at], nodes["left"][at], nodes["right"][at])
+        stopped_at = {size: np.where(node_rows >= size, at, earlier) for size, earlier in stopped_at.items()}
+        if depth in depths:
+            yield from ((depth, size, nodes["shares"][leaves].cumsum(axis=1)) for size, leaves in stopped_at.items())
+
+
+def _predict_pruned(
+    batches: Iterator[pa.RecordBatch],
+    nodes: dict[str, np.ndarray],
+    tree_counts: Sequence[int],
+    depths: Sequence[int],
+    split_sizes: Sequence[int],
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch.slice(start, _ROWS_AT_ONCE)
+            features = np.zeros((len(rows), rows["size"][0].as_py()))
+            row = np.repeat(np.arange(len(rows)), rows["indices"].value_lengths())
+            features[row, rows["indices"].flatten().to_numpy()] = rows["values"].flatten().to_numpy()
+            cells = [
+                np.broadcast_arrays(trees, depth, size, rows["label"].to_numpy(), votes[:, trees - 1].argmax(axis=1))
+                for depth, size, votes in _votes(nodes, features, depths, split_sizes)
+                for trees in tree_counts
+            ]
+            yield pa.record_batch(list(np.hstack(cells).astype(np.int32)), names=_CELL)
+
+
+def pruned_predictions(
+    forest: RandomForestClassificationModel,
+    rows: DataFrame,
+    tree_counts: Sequence[int],
+    depths: Sequence[int],
+    split_sizes: Sequence[int],
+) -> DataFrame:
+    """What each smaller forest predicts for rows of ``features`` and ``label``, from a single descent per tree.
+
+    The result has ``trees``, ``max_depth``, ``min_split_rows``, ``true_label`` and ``predicted_label``.
+    """
+    vector = F.unwrap_udt("features")
+    every_index = F.sequence(F.lit(0), F.lit(forest.numFeatures - 1))
+    sparse = rows.select(
+        "label",
+        F.lit(forest.numFeatures).alias("size"),
+        F.coalesce(vector["indices"], every_index).alias("indices"),
+        vector["values"].alias("values"),
+    )
+    nodes = _node_arrays(rows.sparkSession, forest)
+    predict = partial(_predict_pruned, nodes=nodes, tree_counts=tree_counts, depths=depths, split_sizes=split_sizes)
+    return sparse.mapInArrow(predict, ", ".join(f"{name} int" for name in _CELL))
