@@ -7,12 +7,12 @@ every team and saves the loads for the next. No task holds more than a block, an
 
 import math
 from dataclasses import asdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from deskroute.labels import is_urgent
 from deskroute.operators.profiles import AGENT
@@ -24,8 +24,6 @@ ship_with_tasks(__name__)
 
 BLOCK_SIZE = 250_000
 
-_OUTCOME = "picks array<int>, scores array<double>, loads_after array<long>, loads array<long>"
-
 
 def _hand_out(affinities: list[list], loads: list[int], categories: list, urgencies: list[bool], rule: dict) -> dict:
     """Work off one block. Agents are in name order, so the first of the highest scores wins a tie."""
@@ -51,10 +49,16 @@ def _hand_out(affinities: list[list], loads: list[int], categories: list, urgenc
     return {"picks": picks, "scores": best_scores, "loads_after": loads_after, "loads": loads}
 
 
-def _hand_out_blocks(blocks: pa.StructArray, rule: dict) -> pa.StructArray:
-    outcomes = [_hand_out(**block.as_py(), rule=rule) for block in blocks]
+def _outcome_of(block: Column, rule: ScoringRule) -> Column:
+    weights = asdict(rule)
     types = {"picks": pa.int32(), "scores": pa.float64(), "loads_after": pa.int64(), "loads": pa.int64()}
-    return pa.array(outcomes, pa.struct({name: pa.list_(element) for name, element in types.items()}))
+    outcome = pa.struct({name: pa.list_(element) for name, element in types.items()})
+
+    @F.arrow_udf(from_arrow_type(outcome))
+    def hand_out(blocks: pa.Array) -> pa.Array:
+        return pa.array([_hand_out(**block.as_py(), rule=weights) for block in blocks], outcome)
+
+    return hand_out(block)
 
 
 def _team_states(profiles: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -85,8 +89,7 @@ def _take_turn(requests: DataFrame, states: DataFrame, order: list[str], rule: S
     block = F.struct(
         "affinities", "loads", F.col("queue.category").alias("categories"), F.col("queue.urgent").alias("urgencies")
     )
-    hand_out = F.arrow_udf(partial(_hand_out_blocks, rule=asdict(rule)), _OUTCOME, F.ArrowUDFType.SCALAR)
-    return queues.join(states, "team").withColumn("outcome", hand_out(block))
+    return queues.join(states, "team").withColumn("outcome", _outcome_of(block, rule))
 
 
 def _states_after(turn: DataFrame) -> DataFrame:

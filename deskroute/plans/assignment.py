@@ -14,6 +14,20 @@ from deskroute.sources import layout
 from deskroute.sources.inputs import read_submissions, read_tasks
 from deskroute.sources.storage import materialize, write_table
 
+__all__ = [
+    "agent_scores",
+    "assign_from_saved_profiles",
+    "assign_greedy",
+    "assign_greedy_from_loads",
+    "assign_random",
+    "assign_recommend",
+    "assignment_decision_table",
+    "assignment_policy_balance",
+    "assignment_policy_trial",
+    "assignment_weight_sweep",
+    "policy_agent_loads",
+]
+
 # The alternatives to the standard scoring weights that the sweep tries, in every combination.
 SWEEP_GRID = {
     "workload_weight": (0.25, 1.0, 2.0),

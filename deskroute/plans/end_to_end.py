@@ -21,6 +21,8 @@ from deskroute.sources.inputs import read_input
 from deskroute.sources.profile_json import read_profiles
 from deskroute.sources.storage import completed_at, read_table
 
+__all__ = ["triage_end_to_end"]
+
 log = logging.getLogger(__name__)
 
 REQUIRED_TASK_COLUMNS = ("task_id", "description", "category", "priority", "assignee")

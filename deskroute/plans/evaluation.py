@@ -8,6 +8,17 @@ from deskroute.sources import layout
 from deskroute.sources.inputs import read_input, read_tasks
 from deskroute.sources.storage import materialize, write_csv
 
+__all__ = [
+    "best_model_per_experiment",
+    "metrics_percent_table",
+    "priority_error_distance",
+    "run_class_report",
+    "run_confusion_matrix",
+    "run_metrics",
+    "team_model_accuracy",
+    "tuned_model_promotion",
+]
+
 RUN = ["run_id", "experiment_id", "job", "model"]
 PRIORITY_JOBS = ("priority", "tuning")
 

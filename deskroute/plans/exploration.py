@@ -27,6 +27,26 @@ from deskroute.sources import layout
 from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.storage import materialize, write_table
 
+__all__ = [
+    "category_distribution",
+    "category_priority_crosstab",
+    "deadline_days_histogram",
+    "description_length_density",
+    "description_length_histogram",
+    "description_length_stats",
+    "priority_distribution",
+    "priority_outcome_correlation",
+    "resolution_box_stats",
+    "resolution_outliers",
+    "resolution_quartiles_approx",
+    "sla_breach_by_priority",
+    "task_deadline_days",
+    "task_sample",
+    "tasks_explore",
+    "team_dataset_overview",
+    "team_distinct_counts_approx",
+]
+
 log = logging.getLogger(__name__)
 
 

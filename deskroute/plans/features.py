@@ -17,6 +17,21 @@ from deskroute.sources import layout
 from deskroute.sources.inputs import read_submissions, read_tasks
 from deskroute.sources.storage import materialize, write_table
 
+__all__ = [
+    "category_top_terms",
+    "description_tokens",
+    "priority_class_weights",
+    "priority_features",
+    "stratified_folds",
+    "stratified_split",
+    "submission_tfidf",
+    "task_tfidf",
+    "term_counts",
+    "term_vocabulary",
+    "term_vocabulary_approx",
+    "token_stems",
+]
+
 TOP_TERMS = 20
 
 

@@ -11,6 +11,8 @@ from deskroute.sources.inputs import read_input
 from deskroute.sources.storage import materialize, write_table
 from deskroute.sources.task_csv import accepted_records, audit_exports, parse_exports, rejected_records
 
+__all__ = ["task_csv_ingest", "task_export_audit"]
+
 
 def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn uploaded CSV files into typed task records, setting bad records aside.

@@ -14,6 +14,15 @@ from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.storage import materialize, write_csv, write_table
 from deskroute.sources.synthetic import synthetic_tasks
 
+__all__ = [
+    "cleaning_audit",
+    "column_profile",
+    "synthetic_tasks_build",
+    "task_value_audit",
+    "tasks_clean",
+    "tasks_preprocess",
+]
+
 log = logging.getLogger(__name__)
 
 PREVIEW_TASKS = 5

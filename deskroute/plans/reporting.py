@@ -19,6 +19,8 @@ from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.profile_json import read_profiles
 from deskroute.sources.storage import is_complete, materialize, read_table, write_table
 
+__all__ = ["metrics_summary"]
+
 log = logging.getLogger(__name__)
 
 TRAINING_JOBS = ("category", "priority", "tuning")

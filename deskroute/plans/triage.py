@@ -18,6 +18,8 @@ from deskroute.sources import layout
 from deskroute.sources.inputs import read_submissions
 from deskroute.sources.storage import materialize, write_csv, write_table
 
+__all__ = ["triage_batch"]
+
 
 def save_starter_models(
     spark: SparkSession, input_dir: str, model_dir: str, forest: ForestSettings = BASELINE_FOREST

@@ -10,6 +10,15 @@ from deskroute.sources import layout, profile_json
 from deskroute.sources.inputs import read_input, read_tasks
 from deskroute.sources.storage import materialize, write_table
 
+__all__ = [
+    "agent_affinity_matrix",
+    "agent_profiles_build",
+    "agent_workload",
+    "profile_files_read",
+    "team_load_summary",
+    "team_roster",
+]
+
 
 def _parsed_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile_json.parse_profile_files(read_input(spark, input_dir, "profile_files"))

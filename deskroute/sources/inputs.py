@@ -15,8 +15,8 @@ from deskroute.sources.task_csv import typed_field
 SINGLE_TEAM = "all"
 
 
-class MissingColumnsError(ValueError):
-    """An input table lacks columns that a job cannot do without."""
+class MissingInputError(ValueError):
+    """An input table is absent, or lacks columns that a job cannot do without."""
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequence[str] = ()) -> DataFrame:
@@ -26,17 +26,20 @@ def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequen
     """
     declared = {field.name: field.dataType for field in INPUT_SCHEMAS[table]}
     parquet_path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
-    if not exists(spark, parquet_path) and exists(spark, csv_path):
-        rows, convert = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(csv_path), typed_field
-        to_convert = [name for name in rows.columns if name in declared]
+    if exists(spark, parquet_path):
+        rows = spark.read.parquet(parquet_path)
+        differing = [field.name for field in rows.schema if declared.get(field.name, field.dataType) != field.dataType]
+        rows = rows.withColumns({name: F.col(name).try_cast(declared[name]) for name in differing})
+    elif exists(spark, csv_path):
+        rows = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(csv_path)
+        known = [name for name in rows.columns if name in declared]
+        rows = rows.withColumns({name: typed_field(F.col(name), declared[name]) for name in known})
     else:
-        rows, convert = spark.read.parquet(parquet_path), lambda value, data_type: value.try_cast(data_type)
-        to_convert = [field.name for field in rows.schema if declared.get(field.name) not in (None, field.dataType)]
-    rows = rows.withColumns({name: convert(F.col(name), declared[name]) for name in to_convert})
+        raise MissingInputError(f"There is neither {table}.parquet nor {table}.csv in {input_dir}.")
     if "team" in declared and "team" not in rows.columns:
         rows = rows.withColumn("team", F.lit(SINGLE_TEAM))
     if missing := [name for name in required if name not in rows.columns]:
-        raise MissingColumnsError(f"Table {table} in {input_dir} lacks the columns: {', '.join(missing)}.")
+        raise MissingInputError(f"Table {table} in {input_dir} lacks the columns: {', '.join(missing)}.")
     return rows
 
 

@@ -20,6 +20,8 @@ from deskroute.streaming.intake import first_deliveries, rejected_table
 from deskroute.streaming.runner import persisted, replay, start_batches
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
+__all__ = ["stream_assign_greedy", "stream_triage"]
+
 
 def predictions_table(folder: str) -> AppendTable:
     """The triage result of every submission that has text."""

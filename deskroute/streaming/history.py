@@ -15,6 +15,8 @@ from deskroute.sources.task_csv import accepted_records, parse_exports, rejected
 from deskroute.streaming.runner import persisted, replay, start_batches
 from deskroute.streaming.tables import AppendTable, UpsertTable, newest_per_key
 
+__all__ = ["stream_agent_profiles", "task_exports_merge"]
+
 
 def profiles_table(folder: str) -> UpsertTable:
     """Each agent's tasks per category. Those without a category have a row too, as they count in the workload."""

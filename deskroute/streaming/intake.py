@@ -13,6 +13,8 @@ from deskroute.sources.layout import output_folder
 from deskroute.streaming.runner import replay, start_batches
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
+__all__ = ["stream_daily_breakdown", "stream_intake"]
+
 NO_LABEL = "(none)"
 
 
