@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,11 @@ SVM_COST = 1.0
 SVM_MAX_ITERATIONS = 5000
 SVM_LOSS = "hinge"
 
-_SVM_TOLERANCE = 1e-5
+# The solver stops once twenty iterations gain less than its tolerance. Shares are of the objective reached.
+_FIRST_TOLERANCE = 4e-4
+_ACCEPTED_TOLERANCE_SHARE = 0.02
+_REFIT_TOLERANCE_SHARE = 0.002
+
 _SVM_ROWS_PER_PARTITION = 200_000
 _SAVED_SCHEMA = (
     "name string, terms array<string>, idf array<double>, "
@@ -97,6 +101,16 @@ def fit_naive_bayes(tasks: DataFrame, vocabulary: Vocabulary, smoothing: float =
     )
 
 
+def _fit_against_the_rest(vectors: DataFrame, category: str, regularisation: float) -> LinearSVCModel:
+    """MLlib's tolerance is absolute, so a fit whose objective turns out very small is repeated with a finer one."""
+    rows = vectors.withColumn("label", (F.col("category") == category).cast("double"))
+    svm = LinearSVC(featuresCol="tfidf", regParam=regularisation, standardization=False, maxIter=SVM_MAX_ITERATIONS)
+    plane = svm.setTol(_FIRST_TOLERANCE).fit(rows)
+    while svm.getTol() > _ACCEPTED_TOLERANCE_SHARE * (objective := plane.summary().objectiveHistory[-1]):
+        plane = svm.setTol(_REFIT_TOLERANCE_SHARE * objective).fit(rows)
+    return plane
+
+
 def fit_svm(tasks: DataFrame, vocabulary: Vocabulary, cost: float = SVM_COST) -> CategoryModel:
     """One linear SVM per category against the rest, fitted side by side."""
     labelled = tasks.where(has_valid_label("category"))
@@ -108,19 +122,8 @@ def fit_svm(tasks: DataFrame, vocabulary: Vocabulary, cost: float = SVM_COST) ->
     task_count = sum(sizes.values())
     vectors = vocabulary.with_tfidf(labelled).select("task_id", "category", "tfidf")
     vectors = laid_out_for_training(vectors, task_count, _SVM_ROWS_PER_PARTITION)
-
-    def against_the_rest(category: str) -> tuple[list[float], float]:
-        # MLlib averages the loss, so a cost per task corresponds to this regularisation.
-        svm = LinearSVC(
-            featuresCol="tfidf",
-            regParam=1 / (cost * task_count),
-            standardization=False,
-            maxIter=SVM_MAX_ITERATIONS,
-            tol=_SVM_TOLERANCE,
-        )
-        fitted = svm.fit(vectors.withColumn("label", (F.col("category") == category).cast("double")))
-        return fitted.coefficients.toArray()[: len(vocabulary.terms)].tolist(), fitted.intercept
-
-    fits = run_together(tasks.sparkSession, [partial(against_the_rest, category) for category in sizes])
-    weights, intercepts = map(list, zip(*fits, strict=True))
-    return CategoryModel("svm", vocabulary, list(sizes), weights, intercepts)
+    # MLlib averages the loss, so a cost per task corresponds to this regularisation.
+    fits = [partial(_fit_against_the_rest, vectors, category, 1 / (cost * task_count)) for category in sizes]
+    planes = run_together(tasks.sparkSession, fits)
+    weights = [plane.coefficients.toArray()[: len(vocabulary.terms)].tolist() for plane in planes]
+    return CategoryModel("svm", vocabulary, list(sizes), weights, [plane.intercept for plane in planes])

@@ -1,10 +1,12 @@
-"""Smaller forests out of a fitted one.
+"""Smaller forests out of a fitted one, so that a grid search need not fit each of them.
 
 Trees grow greedily from the root and independently of each other. A forest with fewer trees, a lower depth limit
-or a larger least size for splitting a node is therefore part of a bigger forest and need not be fitted again.
+or a larger least size for splitting a node is therefore simply a part of a bigger forest. A larger least leaf size
+is approximated: a split that would break it is skipped, where a fit would have looked for the next best.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,9 +20,14 @@ from deskroute.sources.storage import materialize, scratch_folder, write_table
 
 ship_with_tasks(__name__)
 
+# All trees end to end, one array per attribute of a node. A leaf is its own left and right child.
+Nodes = dict[str, np.ndarray]
+# The values to try for trees, max_depth, min_split_rows and min_leaf_rows.
+Grid = Mapping[str, Sequence[int]]
+
 _NO_CHILD = -1
 _ROWS_AT_ONCE = 256
-_CELL = ("trees", "max_depth", "min_split_rows", "true_label", "predicted_label")
+_PREDICTION = ("trees", "max_depth", "min_split_rows", "min_leaf_rows", "true_label", "predicted_label")
 
 
 def _save_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[str, DataFrame]:
@@ -42,86 +49,74 @@ def without_small_splits(
     return RandomForestClassificationModel.load(path)
 
 
-def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> dict[str, np.ndarray]:
-    """All trees end to end, one array per node attribute. A leaf is its own left and right child."""
-    nodes = _save_nodes(spark, forest)[1].select("treeID", "nodeData.*")
-    table = nodes.select(
-        "treeID",
-        "id",
-        "rawCount",
-        "impurityStats",
-        F.greatest("leftChild", "id").alias("left"),
-        F.greatest("rightChild", "id").alias("right"),
-        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
-        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-    ).toArrow()
+def _nodes_of(spark: SparkSession, forest: RandomForestClassificationModel) -> Nodes:
+    saved = _save_nodes(spark, forest)[1].select("treeID", "nodeData.*")
+    attributes = {
+        "rows": F.col("rawCount"),
+        "left": F.greatest("leftChild", "id"),
+        "right": F.greatest("rightChild", "id"),
+        "feature": F.greatest("split.featureIndex", F.lit(0)),
+        "threshold": F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)),
+    }
+    table = saved.withColumns(attributes).select("treeID", "id", "impurityStats", *attributes).toArrow()
     table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    arrays = {name: table[name].to_numpy() for name in ("id", "rawCount", "left", "right", "feature", "threshold")}
-    root = np.arange(len(table)) - arrays["id"]
+    nodes = {name: table[name].to_numpy() for name in attributes}
+    root = np.arange(len(table)) - table["id"].to_numpy()
     weights = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    return arrays | {
-        "roots": np.unique(root),
-        "left": root + arrays["left"],
-        "right": root + arrays["right"],
-        "shares": weights / weights.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny),
-    }
+    shares = weights / weights.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+    return nodes | {"roots": np.unique(root), "left": root + nodes["left"], "right": root + nodes["right"], "shares": shares}
+
 
+def _without_small_leaves(nodes: Nodes, min_leaf_rows: int) -> Nodes:
+    """Link past every split that has too small a side, to its larger side; with two such sides it becomes a leaf."""
+    left, right, rows = nodes["left"], nodes["right"], nodes["rows"]
+    own = np.arange(len(rows))
+    small_left, small_right = rows[left] < min_leaf_rows, rows[right] < min_leaf_rows
+    ends = small_left & small_right
+    stand_in = np.select([ends, small_left, small_right], [own, right, left], own)
+    while (stand_in != stand_in[stand_in]).any():
+        stand_in = stand_in[stand_in]
+    children = {side: np.where(ends, own, stand_in[nodes[side]]) for side in ("left", "right")}
+    return nodes | children | {"roots": stand_in[nodes["roots"]]}
 
-def _votes(
-    nodes: dict[str, np.ndarray], features: np.ndarray, depths: Sequence[int], split_sizes: Sequence[int]
-) -> Iterator[tuple[int, int, np.ndarray]]:
+
+def _votes(nodes: Nodes, features: np.ndarray, grid: Grid) -> Iterator[tuple[int, int, np.ndarray]]:
     """Send rows down all trees together. For each depth and split size, yield class votes summed tree by tree."""
     row = np.arange(len(features))[:, None]
     at = np.tile(nodes["roots"], (len(features), 1))
-    stopped_at = dict.fromkeys(split_sizes, at)
-    for depth in range(1, max(depths) + 1):
-        node_rows = nodes["rawCount"][at]
-        at = np.where(features[row, nodes["feature"][at]] <= nodes["threshold"][at], nodes["left"][at], nodes["right"][at])
+    stopped_at = dict.fromkeys(grid["min_split_rows"], at)
+    for depth in range(1, max(grid["max_depth"]) + 1):
+        node_rows = nodes["rows"][at]
+        goes_left = features[row, nodes["feature"][at]] <= nodes["threshold"][at]
+        at = np.where(goes_left, nodes["left"][at], nodes["right"][at])
         stopped_at = {size: np.where(node_rows >= size, at, earlier) for size, earlier in stopped_at.items()}
-        if depth in depths:
+        if depth in grid["max_depth"]:
             yield from ((depth, size, nodes["shares"][leaves].cumsum(axis=1)) for size, leaves in stopped_at.items())
 
 
-def _predict_pruned(
-    batches: Iterator[pa.RecordBatch],
-    nodes: dict[str, np.ndarray],
-    tree_counts: Sequence[int],
-    depths: Sequence[int],
-    split_sizes: Sequence[int],
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch.slice(start, _ROWS_AT_ONCE)
-            features = np.zeros((len(rows), rows["size"][0].as_py()))
-            row = np.repeat(np.arange(len(rows)), rows["indices"].value_lengths())
-            features[row, rows["indices"].flatten().to_numpy()] = rows["values"].flatten().to_numpy()
-            cells = [
-                np.broadcast_arrays(trees, depth, size, rows["label"].to_numpy(), votes[:, trees - 1].argmax(axis=1))
-                for depth, size, votes in _votes(nodes, features, depths, split_sizes)
-                for trees in tree_counts
-            ]
-            yield pa.record_batch(list(np.hstack(cells).astype(np.int32)), names=_CELL)
-
-
-def pruned_predictions(
-    forest: RandomForestClassificationModel,
-    rows: DataFrame,
-    tree_counts: Sequence[int],
-    depths: Sequence[int],
-    split_sizes: Sequence[int],
-) -> DataFrame:
-    """What each smaller forest predicts for rows of ``features`` and ``label``, from a single descent per tree.
-
-    The result has ``trees``, ``max_depth``, ``min_split_rows``, ``true_label`` and ``predicted_label``.
+def _predict_pruned(batches: Iterator[pa.RecordBatch], nodes: Nodes, grid: Grid, width: int) -> Iterator[pa.RecordBatch]:
+    forests = {size: _without_small_leaves(nodes, size) for size in grid["min_leaf_rows"]}
+    chunks = (pa.table(batch).to_batches(_ROWS_AT_ONCE) for batch in batches)
+    for rows in itertools.chain.from_iterable(chunks):
+        features, labels = np.zeros((len(rows), width)), rows["label"].to_numpy()
+        row = np.repeat(np.arange(len(rows)), rows["indices"].value_lengths())
+        features[row, rows["indices"].flatten().to_numpy()] = rows["values"].flatten().to_numpy()
+        predictions = [
+            np.broadcast_arrays(trees, depth, split_size, leaf_size, labels, votes[:, trees - 1].argmax(axis=1))
+            for leaf_size, forest in forests.items()
+            for depth, split_size, votes in _votes(forest, features, grid)
+            for trees in grid["trees"]
+        ]
+        yield pa.record_batch(list(np.hstack(predictions).astype(np.int32)), names=_PREDICTION)
+
+
+def pruned_predictions(forest: RandomForestClassificationModel, rows: DataFrame, grid: Grid) -> DataFrame:
+    """For each combination of the grid and each row, the ``predicted_label`` beside the row's ``true_label``.
+
+    Rows have ``features`` and ``label``. The forest travels to the tasks, as it does in MLlib's ``transform``.
     """
     vector = F.unwrap_udt("features")
-    every_index = F.sequence(F.lit(0), F.lit(forest.numFeatures - 1))
-    sparse = rows.select(
-        "label",
-        F.lit(forest.numFeatures).alias("size"),
-        F.coalesce(vector["indices"], every_index).alias("indices"),
-        vector["values"].alias("values"),
-    )
-    nodes = _node_arrays(rows.sparkSession, forest)
-    predict = partial(_predict_pruned, nodes=nodes, tree_counts=tree_counts, depths=depths, split_sizes=split_sizes)
-    return sparse.mapInArrow(predict, ", ".join(f"{name} int" for name in _CELL))
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    sparse = rows.select("label", indices.alias("indices"), vector["values"].alias("values"))
+    predict = partial(_predict_pruned, nodes=_nodes_of(rows.sparkSession, forest), grid=grid, width=forest.numFeatures)
+    return sparse.mapInArrow(predict, ", ".join(f"{name} int" for name in _PREDICTION))
