@@ -15,6 +15,7 @@ _FOLDER_OPTIONS = {
     "input_dir": "folder with the input tables",
     "output_dir": "folder for what the job saves (default: a new one under spark.checkpoint.dir)",
     "model_dir": "output folder of the training jobs (default: train starter models first)",
+    "inbox": "folder of arriving Parquet files to catch up with (default: stream the input table)",
 }
 
 

@@ -15,7 +15,6 @@ from deskroute.functions.stemming import joined_stems
 MIN_WORD_LETTERS = 3
 TITLE_LENGTH = 40
 
-_SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"
 
 

@@ -1,5 +1,7 @@
 """The labels that a task can carry."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ def has_valid_label(column: str) -> Column:
     return F.col(column).isin(*VALID_LABELS[column])
 
 
+def label_index(column: str, labels: Iterable[str]) -> Column:
+    """The place, from 0, of the named column's value among the labels; -1 if it is none of them."""
+    return (F.array_position(F.lit(list(labels)), F.col(column)) - 1).cast("int")
+
+
 def priority_rank(priority: str) -> Column:
     """1 where the named column holds Low, up to 4 for Urgent; null for any other value."""
-    return F.nullifzero(F.array_position(F.lit(list(PRIORITIES)), F.col(priority))).cast("int")
+    return F.nullifzero(label_index(priority, PRIORITIES) + 1)
 
 
 def is_urgent(priority: str) -> Column:

@@ -1,34 +1,21 @@
-"""Category classifiers. Naive Bayes and the SVM are both linear in TF-IDF, so they share one fitted form."""
+"""The fitted form of a category classifier, which naive Bayes and the SVM share, and fitting naive Bayes."""
 
-import json
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.functions.vectors import linear_scores
 from deskroute.labels import has_valid_label
-from deskroute.models.training import NoTrainingTasksError, best_label, laid_out_for_training
+from deskroute.models.training import best_label
 from deskroute.models.vocabulary import Vocabulary
-from deskroute.operators.profiling import value_counts
-from deskroute.session import run_together
 from deskroute.sources.inputs import small_table
 from deskroute.sources.storage import read_table, require_complete, write_table
 
 BAYES_SMOOTHING = 1.0
-SVM_COST = 1.0
-SVM_MAX_ITERATIONS = 5000
-SVM_LOSS = "hinge"
 
-# The solver stops once twenty iterations gain less than its tolerance. Shares are of the objective reached.
-_FIRST_TOLERANCE = 4e-4
-_ACCEPTED_TOLERANCE_SHARE = 0.02
-_REFIT_TOLERANCE_SHARE = 0.002
-
-_SVM_ROWS_PER_PARTITION = 200_000
 _SAVED_SCHEMA = (
     "name string, terms array<string>, idf array<double>, "
     "categories array<string>, weights array<array<double>>, intercepts array<double>"
@@ -49,14 +36,7 @@ class CategoryModel:
 
     def with_scores(self, texts: DataFrame) -> DataFrame:
         """Add ``scores``, one for each of ``categories``, from ``clean_text``."""
-        # One JSON literal crosses to the JVM in a single call, and Catalyst folds it into a constant.
-        by_term = F.from_json(F.lit(json.dumps(list(zip(*self.weights, strict=True)))), "array<array<double>>")
-        vector = F.unwrap_udt("tfidf")
-        scores = F.aggregate(
-            F.arrays_zip(vector["indices"].alias("term"), vector["values"].alias("value")),
-            F.lit(self.intercepts).cast("array<double>"),
-            lambda sums, entry: F.zip_with(sums, by_term[entry["term"]], lambda s, w: s + w * entry["value"]),
-        )
+        scores = linear_scores("tfidf", self.weights, self.intercepts)
         return self.vocabulary.with_tfidf(texts).withColumn("scores", scores).drop("tfidf")
 
     def predict(self, texts: DataFrame, output: str = "predicted_category") -> DataFrame:
@@ -99,31 +79,3 @@ def fit_naive_bayes(tasks: DataFrame, vocabulary: Vocabulary, smoothing: float =
         weights=[np.log(mass / mass.sum()).tolist() for mass in masses],
         intercepts=np.log(sizes / sizes.sum()).tolist(),
     )
-
-
-def _fit_against_the_rest(vectors: DataFrame, category: str, regularisation: float) -> LinearSVCModel:
-    """MLlib's tolerance is absolute, so a fit whose objective turns out very small is repeated with a finer one."""
-    rows = vectors.withColumn("label", (F.col("category") == category).cast("double"))
-    svm = LinearSVC(featuresCol="tfidf", regParam=regularisation, standardization=False, maxIter=SVM_MAX_ITERATIONS)
-    plane = svm.setTol(_FIRST_TOLERANCE).fit(rows)
-    while svm.getTol() > _ACCEPTED_TOLERANCE_SHARE * (objective := plane.summary().objectiveHistory[-1]):
-        plane = svm.setTol(_REFIT_TOLERANCE_SHARE * objective).fit(rows)
-    return plane
-
-
-def fit_svm(tasks: DataFrame, vocabulary: Vocabulary, cost: float = SVM_COST) -> CategoryModel:
-    """One linear SVM per category against the rest, fitted side by side."""
-    labelled = tasks.where(has_valid_label("category"))
-    sizes = dict(sorted(value_counts(labelled, "category").collect()))
-    if not sizes:
-        raise NoTrainingTasksError("category")
-    if len(sizes) == 1:
-        return CategoryModel("svm", vocabulary, list(sizes), [[0.0] * len(vocabulary.terms)], [1.0])
-    task_count = sum(sizes.values())
-    vectors = vocabulary.with_tfidf(labelled).select("task_id", "category", "tfidf")
-    vectors = laid_out_for_training(vectors, task_count, _SVM_ROWS_PER_PARTITION)
-    # MLlib averages the loss, so a cost per task corresponds to this regularisation.
-    fits = [partial(_fit_against_the_rest, vectors, category, 1 / (cost * task_count)) for category in sizes]
-    planes = run_together(tasks.sparkSession, fits)
-    weights = [plane.coefficients.toArray()[: len(vocabulary.terms)].tolist() for plane in planes]
-    return CategoryModel("svm", vocabulary, list(sizes), weights, [plane.intercept for plane in planes])

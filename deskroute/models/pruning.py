@@ -15,6 +15,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.functions.vectors import entries, sparse_parts
 from deskroute.session import ship_with_tasks
 from deskroute.sources.storage import materialize, scratch_folder, write_table
 
@@ -64,7 +65,8 @@ def _nodes_of(spark: SparkSession, forest: RandomForestClassificationModel) -> N
     root = np.arange(len(table)) - table["id"].to_numpy()
     weights = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
     shares = weights / weights.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-    return nodes | {"roots": np.unique(root), "left": root + nodes["left"], "right": root + nodes["right"], "shares": shares}
+    children = {side: root + nodes[side] for side in ("left", "right")}
+    return nodes | children | {"roots": np.unique(root), "shares": shares}
 
 
 def _without_small_leaves(nodes: Nodes, min_leaf_rows: int) -> Nodes:
@@ -94,13 +96,15 @@ def _votes(nodes: Nodes, features: np.ndarray, grid: Grid) -> Iterator[tuple[int
             yield from ((depth, size, nodes["shares"][leaves].cumsum(axis=1)) for size, leaves in stopped_at.items())
 
 
-def _predict_pruned(batches: Iterator[pa.RecordBatch], nodes: Nodes, grid: Grid, width: int) -> Iterator[pa.RecordBatch]:
+def _predict_pruned(
+    batches: Iterator[pa.RecordBatch], nodes: Nodes, grid: Grid, width: int
+) -> Iterator[pa.RecordBatch]:
     forests = {size: _without_small_leaves(nodes, size) for size in grid["min_leaf_rows"]}
     chunks = (pa.table(batch).to_batches(_ROWS_AT_ONCE) for batch in batches)
     for rows in itertools.chain.from_iterable(chunks):
         features, labels = np.zeros((len(rows), width)), rows["label"].to_numpy()
-        row = np.repeat(np.arange(len(rows)), rows["indices"].value_lengths())
-        features[row, rows["indices"].flatten().to_numpy()] = rows["values"].flatten().to_numpy()
+        row, index, value = entries(rows["vector"])
+        features[row, index] = value
         predictions = [
             np.broadcast_arrays(trees, depth, split_size, leaf_size, labels, votes[:, trees - 1].argmax(axis=1))
             for leaf_size, forest in forests.items()
@@ -115,8 +119,6 @@ def pruned_predictions(forest: RandomForestClassificationModel, rows: DataFrame,
 
     Rows have ``features`` and ``label``. The forest travels to the tasks, as it does in MLlib's ``transform``.
     """
-    vector = F.unwrap_udt("features")
-    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
-    sparse = rows.select("label", indices.alias("indices"), vector["values"].alias("values"))
+    sparse = rows.select("label", sparse_parts("features").alias("vector"))
     predict = partial(_predict_pruned, nodes=_nodes_of(rows.sparkSession, forest), grid=grid, width=forest.numFeatures)
     return sparse.mapInArrow(predict, ", ".join(f"{name} int" for name in _PREDICTION))

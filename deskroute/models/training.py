@@ -41,12 +41,16 @@ def best_label(scores: str, labels: Sequence[str]) -> Column:
     return F.get(F.lit(list(labels)).cast("array<string>"), (F.array_position(is_best, True) - 1).cast("int"))
 
 
-def laid_out_for_training(rows: DataFrame, row_count: int, rows_per_partition: int) -> DataFrame:
+def laid_out_for_training(
+    rows: DataFrame, row_count: int, rows_per_partition: tuple[int, int], partitions: int = 8
+) -> DataFrame:
     """Checkpoint rows in partitions and an order that follow from the task ids alone.
 
     MLlib seeds its draws by partition and position, so this is what makes a fit repeatable on any cluster.
+    There are as many ``partitions`` as asked for unless they would be outside the least and greatest size.
     """
-    partitions = max(math.ceil(row_count / rows_per_partition), 1)
+    least, greatest = rows_per_partition
+    partitions = max(min(partitions, row_count // least), math.ceil(row_count / greatest), 1)
     return checkpointed(rows.repartition(partitions, "task_id").sortWithinPartitions("task_id").drop("task_id"))
 
 

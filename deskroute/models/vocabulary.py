@@ -15,8 +15,6 @@ from deskroute.sources.inputs import small_table
 CATEGORY_TERMS = 3000
 PRIORITY_TERMS = 2000
 
-VOCABULARY_SCHEMA = "term string, term_index int, occurrences bigint, task_count bigint, idf double"
-
 
 def vocabulary_table(texts: DataFrame, size: int) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, numbered in code-point order, with their smoothed IDF."""
@@ -55,10 +53,11 @@ class Vocabulary:
 
     @cached_property
     def _vectorizer(self) -> PipelineModel:
+        terms, idf = self.terms or [""], Vectors.dense(self.idf or [0])
         return PipelineModel(
             [
-                CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="terms", outputCol="term_counts"),
-                ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [0]), inputCol="term_counts", outputCol="scaled"),
+                CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="term_counts"),
+                ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="scaled"),
                 Normalizer(inputCol="scaled", outputCol="tfidf"),
             ]
         )

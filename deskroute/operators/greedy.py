@@ -6,6 +6,7 @@ every team and saves the loads for the next. No task holds more than a block, an
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict
 
 import numpy as np
@@ -25,7 +26,7 @@ ship_with_tasks(__name__)
 BLOCK_SIZE = 250_000
 
 
-def _hand_out(affinities: list[list], loads: list[int], categories: list, urgencies: list[bool], rule: dict) -> dict:
+def _hand_out(affinities: Sequence, loads: np.ndarray, categories: Sequence, urgencies: Sequence, rule: dict) -> dict:
     """Work off one block. Agents are in name order, so the first of the highest scores wins a tie."""
     fits = {category: np.zeros(len(loads)) for category in set(categories)}
     for agent, shares in enumerate(affinities):
@@ -33,7 +34,7 @@ def _hand_out(affinities: list[list], loads: list[int], categories: list, urgenc
             if share["key"] in fits:
                 fits[share["key"]][agent] = rule["affinity_weight"] * share["value"]
     weight, penalty, threshold = rule["workload_weight"], rule["urgency_penalty"], rule["overload_threshold"]
-    current = np.array(loads, dtype=float)
+    current, loads = loads.astype(float), loads.tolist()
     picks, best_scores, loads_after = [], [], []
     for total, (category, urgent) in enumerate(zip(categories, urgencies, strict=True), start=sum(loads)):
         average = total / len(loads)
@@ -56,7 +57,7 @@ def _outcome_of(block: Column, rule: ScoringRule) -> Column:
 
     @F.arrow_udf(from_arrow_type(outcome))
     def hand_out(blocks: pa.Array) -> pa.Array:
-        return pa.array([_hand_out(**block.as_py(), rule=weights) for block in blocks], outcome)
+        return pa.array([_hand_out(**block, rule=weights) for block in blocks.to_numpy(zero_copy_only=False)], outcome)
 
     return hand_out(block)
 
@@ -121,6 +122,16 @@ def _with_turn(requests: DataFrame, order: list[str], block_count: int) -> DataF
     return materialize(cut.join(blocks, ["team", "block"]), partition_by="turn")
 
 
+def _take_turns(requests: DataFrame, states: DataFrame, order: list[str], rule: ScoringRule) -> DataFrame:
+    """Like ``_take_turn`` for each ``turn`` of the requests. A turn is saved before the next one starts from it."""
+    folder = scratch_folder(requests.sparkSession)
+    for number in range(1, requests.agg(F.max("turn")).first()[0] + 1):
+        turn = _take_turn(requests.where(F.col("turn") == number), states, order, rule)
+        turn = write_table(turn, f"{folder}/turn={number}")
+        states = _states_after(turn)
+    return read_table(requests.sparkSession, folder, turn.schema).drop("turn")
+
+
 def assign_in_order(
     requests: DataFrame,
     profiles: DataFrame,
@@ -135,18 +146,16 @@ def assign_in_order(
     profile's ``workload``; ``earlier`` continues a previous call from the ``new_tasks`` it gave each agent.
     Requests of teams without agents are left out.
     """
-    spark = requests.sparkSession
     requests, states = requests.select("team", *order, "category", "priority"), _team_states(profiles, earlier)
-    longest, total = requests.groupBy("team").count().agg(F.max("count"), F.sum("count")).first()
-    if not total or longest <= block_size:
+    long_queues = requests.groupBy("team").count().where(F.col("count") > block_size)
+    in_long_queues = long_queues.agg(F.sum("count")).first()[0]
+    if not in_long_queues:
         return _decisions(_take_turn(requests, states, order, rule), order)
 
-    requests, folder = _with_turn(requests, order, math.ceil(total / block_size)), scratch_folder(spark)
-    for number in range(1, requests.agg(F.max("turn")).first()[0] + 1):
-        turn = _take_turn(requests.where(F.col("turn") == number), states, order, rule)
-        turn = write_table(turn, f"{folder}/turn={number}")
-        states = _states_after(turn)
-    return _decisions(read_table(spark, folder, turn.schema), order)
+    long_queues, states = materialize(long_queues), materialize(states)
+    blocks = _with_turn(requests.join(long_queues, "team", "semi"), order, math.ceil(in_long_queues / block_size))
+    in_one_turn = _take_turn(requests.join(long_queues, "team", "anti"), states, order, rule)
+    return _decisions(in_one_turn.unionByName(_take_turns(blocks, states, order, rule)), order)
 
 
 def starting_idle(profiles: DataFrame) -> DataFrame:

@@ -53,6 +53,13 @@ def build_profiles(tasks: DataFrame) -> DataFrame:
     return profiles_from_counts(count_by_category(tasks))
 
 
+def with_workload_from(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The same agents and affinities, with only the given tasks as their workload."""
+    held = tasks.groupBy("team", F.col("assignee").alias("agent")).agg(F.count("*").alias("workload"))
+    reloaded = profiles.drop("workload").join(held, AGENT, "left").fillna(0, "workload")
+    return reloaded.withColumn("list_position", _busiest_first())
+
+
 def with_workload_and_affinity(counts: DataFrame) -> DataFrame:
     """Add the agent's total as ``workload`` and the category's share of it as ``affinity``."""
     totals = counts.withColumn("workload", F.sum("category_tasks").over(Window.partitionBy(*AGENT)))

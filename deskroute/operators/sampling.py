@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.draws import DEFAULT_SEED, uniform
-from deskroute.labels import VALID_LABELS, has_valid_label
+from deskroute.functions.lookup import look_up
+from deskroute.labels import VALID_LABELS, has_valid_label, label_index
 from deskroute.operators.profiling import value_counts
 from deskroute.operators.quantiles import exact_quantiles
-from deskroute.functions.lookup import look_up
 from deskroute.operators.skew import salt
 
 SAMPLE_SIZE = 150
@@ -64,7 +64,7 @@ def class_weights(tasks: DataFrame, label: str) -> DataFrame:
     all_labels = Window.partitionBy()
     return value_counts(tasks.where(has_valid_label(label)), label).select(
         label,
-        (F.array_position(F.lit(sorted(VALID_LABELS[label])), F.col(label)) - 1).cast("int").alias("label_code"),
+        label_index(label, sorted(VALID_LABELS[label])).alias("label_code"),
         "task_count",
         (F.avg("task_count").over(all_labels) / F.col("task_count")).alias("class_weight"),
     )

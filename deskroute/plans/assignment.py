@@ -1,12 +1,13 @@
 """Giving new tasks to agents, and comparing the policies for doing so."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskroute.operators import routing
 from deskroute.operators.cleaning import cleaned
 from deskroute.operators.greedy import assign_in_order, final_loads, starting_idle, tasks_received
 from deskroute.operators.policies import side_by_side, spread_reduction
-from deskroute.operators.profiles import build_profiles
+from deskroute.operators.profiles import build_profiles, with_workload_from
 from deskroute.operators.sampling import sample_per_team
 from deskroute.plans.workforce import history_profiles, saved_profiles
 from deskroute.schemas import ARRIVAL_ORDER
@@ -16,6 +17,7 @@ from deskroute.sources.storage import materialize, write_table
 
 __all__ = [
     "agent_scores",
+    "assign_by_open_tasks",
     "assign_from_saved_profiles",
     "assign_greedy",
     "assign_greedy_from_loads",
@@ -47,6 +49,16 @@ def assign_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
     return routing.recommend(_requests(spark, input_dir), history_profiles(spark, input_dir)).select(*_RECOMMENDATION)
 
 
+def assign_by_open_tasks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recommend and explain an assignee for every new task, counting only unresolved tasks as workload.
+
+    ``assign_recommend`` counts the whole history, which steers work away from whoever has closed the most.
+    """
+    tasks, is_open = read_tasks(spark, input_dir), F.col("resolution_hours").isNull()
+    profiles = with_workload_from(history_profiles(spark, input_dir), cleaned(tasks.where(is_open), "team", "assignee"))
+    return routing.recommend(_requests(spark, input_dir), profiles).select(*_RECOMMENDATION)
+
+
 def assign_from_saved_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recommend and explain an assignee for every new task from its team's saved profile."""
     profiles = saved_profiles(spark, input_dir)

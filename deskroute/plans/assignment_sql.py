@@ -1,14 +1,15 @@
 """The results of the assignment jobs in DuckDB's SQL, scoring every task against every agent of its team."""
 
 from deskroute.labels import CATEGORIES, PRIORITIES
-from deskroute.plans.workforce_sql import HISTORY_PROFILES, SAVED_PROFILES
+from deskroute.plans.workforce_sql import HISTORY_PROFILES, OPEN_TASK_PROFILES, SAVED_PROFILES
 
 _URGENT = "coalesce(priority IN ('High', 'Urgent'), false)"
 _REQUESTS = "requests AS (SELECT DISTINCT * FROM submissions)"
 
 _SCORES = f"""
 averaged AS (
-    SELECT *, (sum(workload) OVER (PARTITION BY team))::DOUBLE / count(*) OVER (PARTITION BY team) AS average FROM agents
+    SELECT *, (sum(workload) OVER (PARTITION BY team))::DOUBLE / count(*) OVER (PARTITION BY team) AS average
+    FROM agents
 ),
 scores AS (
     SELECT *, coalesce(share, 0) AS affinity, if(average = 0, 0, workload / average) AS normalized_load,
@@ -23,7 +24,8 @@ def _recommendations(profiles: str, opening: str) -> str:
     WITH {profiles}, {_REQUESTS}, {_SCORES},
     best AS (
         SELECT submission_id, agent AS assignee, score,
-               printf('{opening} handles %.0f%% of their tasks in ''%s'', ', agent, affinity * 100, coalesce(category, ''))
+               printf('{opening} handles %.0f%% of their tasks in ''%s'', ',
+                      agent, affinity * 100, coalesce(category, ''))
                || printf(
                    'currently has %d open tasks (%s team average of %.1f)', workload,
                    CASE sign(workload - average) WHEN 1 THEN 'above' WHEN 0 THEN 'at' ELSE 'below' END, average
@@ -58,7 +60,8 @@ def _decisions(profiles: str, start_load: str) -> str:
         )
     ),
     decisions AS (
-        SELECT submission_id, team, seq, category, priority, names[chosen] AS assignee, score, loads[chosen] AS load_after
+        SELECT submission_id, team, seq, category, priority, names[chosen] AS assignee, score,
+               loads[chosen] AS load_after
         FROM steps JOIN queue USING (team, seq)
     )"""
 
@@ -71,6 +74,8 @@ def _received(log: str) -> str:
 
 ASSIGN_RECOMMEND = _recommendations(HISTORY_PROFILES, "Assigned to %s —")
 
+ASSIGN_BY_OPEN_TASKS = _recommendations(OPEN_TASK_PROFILES, "Assigned to %s —")
+
 ASSIGN_FROM_SAVED_PROFILES = _recommendations(SAVED_PROFILES, "%s")
 
 AGENT_SCORES = f"""

@@ -22,7 +22,8 @@ CATEGORY_BAYES_WEIGHTS = f"WITH {_BAYES} SELECT * FROM bayes"
 CATEGORY_BAYES_PREDICT = f"""
 WITH {_BAYES}, {SUBMISSION_WEIGHTS},
 evidence AS (
-    SELECT submission_id, category, log_prior AS part FROM (SELECT submission_id FROM new_tasks WHERE {HAS_TEXT}), priors
+    SELECT submission_id, category, log_prior AS part
+    FROM (SELECT submission_id FROM new_tasks WHERE {HAS_TEXT}), priors
     UNION ALL SELECT submission_id, category, weight * log_likelihood FROM submission_weights JOIN bayes USING (term)
 ),
 scores AS (

@@ -115,12 +115,12 @@ def description_length_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def description_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count tasks in 30 equal-width bins of description length."""
-    return histogram(_word_counts(read_tasks(spark, input_dir)))
+    return histogram(materialize(_word_counts(read_tasks(spark, input_dir))))
 
 
 def description_length_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate a smooth density curve of description length."""
-    return density_curve(_word_counts(read_tasks(spark, input_dir))).withColumnRenamed("at", "words")
+    return density_curve(materialize(_word_counts(read_tasks(spark, input_dir)))).withColumnRenamed("at", "words")
 
 
 def task_deadline_days(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def task_deadline_days(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def deadline_days_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count tasks in 30 equal-width bins of the days they were given."""
-    return histogram(frequencies(task_deadline_days(spark, input_dir), F.col("days_given")))
+    return histogram(materialize(frequencies(task_deadline_days(spark, input_dir), F.col("days_given"))))
 
 
 def team_distinct_counts_approx(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -204,5 +204,7 @@ def tasks_explore(spark: SparkSession, input_dir: str, output_dir: str | None =
         spark, [raw.count, tasks.count, *(partial(_save_analysis, tasks, name, folder) for name in names)]
     )
     row_counts = [("rows", "raw", raw_rows), ("rows", "cleaned", cleaned_rows)]
-    sections = [_headlines(name, table) for name, table in zip(names, tables, strict=True) if name in (*_HEADLINES, *_MEASURES)]
-    return reduce(DataFrame.union, sections, small_table(spark, row_counts, "section string, label string, value double"))
+    saved = dict(zip(names, tables, strict=True))
+    sections = [small_table(spark, row_counts, "section string, label string, value double")]
+    sections += [_headlines(name, saved[name]) for name in (*_HEADLINES, *_MEASURES) if name in saved]
+    return reduce(DataFrame.union, sections)

@@ -43,8 +43,8 @@ def labelled_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def description_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split each description into its content words, in order and before stemming."""
     tasks = cleaned(read_tasks(spark, input_dir), "description").withColumn("tokens", content_words("description"))
-    raw_token_count = F.size(letter_runs("description"))
-    return tasks.select("task_id", raw_token_count.alias("raw_token_count"), F.size("tokens").alias("token_count"), "tokens")
+    raw_token_count = F.size(letter_runs("description")).alias("raw_token_count")
+    return tasks.select("task_id", raw_token_count, F.size("tokens").alias("token_count"), "tokens")
 
 
 def token_stems(spark: SparkSession, input_dir: str) -> DataFrame:

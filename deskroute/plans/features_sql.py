@@ -25,7 +25,9 @@ def task_weights(vocabulary_size: int) -> str:
     """Common table expressions up to the ``vocabulary`` and the TF-IDF ``task_weights``."""
     return f"""{PREPROCESSED},
     task_terms AS ({_terms("task_stems")}),
-    counted AS (SELECT term, sum(term_count)::BIGINT AS occurrences, count(*) AS task_count FROM task_terms GROUP BY term),
+    counted AS (
+        SELECT term, sum(term_count)::BIGINT AS occurrences, count(*) AS task_count FROM task_terms GROUP BY term
+    ),
     vocabulary AS (
         SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index, occurrences, task_count,
                ln((1 + (SELECT count(*) FROM preprocessed)) / (1 + task_count)) + 1 AS idf

@@ -21,10 +21,11 @@ def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     folder = layout.output_folder(spark, output_dir, "task_csv_ingest")
     records = materialize(parse_exports(read_input(spark, input_dir, "task_exports")))
+    accepted = accepted_records(records).select("export_id", *TASKS.names)
     ingested, _ = run_together(
         spark,
         [
-            partial(write_table, accepted_records(records).select("export_id", *TASKS.names), f"{folder}/ingested_tasks"),
+            partial(write_table, accepted, f"{folder}/ingested_tasks"),
             partial(write_table, rejected_records(records), f"{folder}/rejected_records"),
         ],
     )

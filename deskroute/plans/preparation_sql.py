@@ -21,7 +21,8 @@ BREACH_FLAG = f"""CASE
 def moment(column: str) -> str:
     """The timestamp in a text column, or null."""
     form = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-    return f"CASE WHEN regexp_full_match({column}, '{form}') AND {column} > '0001' THEN TRY_CAST({column} AS TIMESTAMP) END"
+    is_well_formed = f"regexp_full_match({column}, '{form}') AND {column} > '0001'"
+    return f"CASE WHEN {is_well_formed} THEN TRY_CAST({column} AS TIMESTAMP) END"
 
 
 # While a word w is being stemmed, a y that acts as a consonant is written Y.
@@ -93,13 +94,12 @@ TASKS_PREPROCESS = f"WITH {PREPROCESSED} SELECT task_id, team, category, priorit
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
-    SELECT '{field.name}' AS column_name, {position} AS column_position, '{field.dataType.simpleString()}' AS data_type,
+    SELECT '{name}' AS column_name, {position} AS column_position, '{TASKS[name].dataType.simpleString()}' AS data_type,
            count(*) AS total_rows,
-           count(*) FILTER ({field.name} IS NULL OR (typeof({field.name}) = 'DOUBLE' AND {field.name}::TEXT LIKE '%nan'))
-               AS missing_rows,
+           count(*) FILTER ({name} IS NULL OR (typeof({name}) = 'DOUBLE' AND {name}::TEXT LIKE '%nan')) AS missing_rows,
            total_rows - missing_rows AS present_rows
     FROM tasks"""
-    for position, field in enumerate(TASKS, start=1)
+    for position, name in enumerate(TASKS.names, start=1)
 )
 
 CLEANING_AUDIT = f"""
@@ -111,7 +111,9 @@ FROM (SELECT team, task_id, {HAS_TEXT} AS has_text, len({CONTENT_WORDS}) AS word
 GROUP BY team"""
 
 TASK_VALUE_AUDIT = " UNION ".join(
-    f"SELECT task_id, '{name}' AS column_name, team, {name} AS raw_value FROM tasks WHERE {name} IS NOT NULL AND {is_bad}"
+    f"""
+    SELECT task_id, '{name}' AS column_name, team, {name} AS raw_value
+    FROM tasks WHERE {name} IS NOT NULL AND {is_bad}"""
     for name, is_bad in {
         "category": f"category NOT IN {CATEGORIES}",
         "priority": f"priority NOT IN {PRIORITIES}",

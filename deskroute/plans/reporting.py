@@ -2,16 +2,16 @@
 
 import logging
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators.cleaning import cleaned
 from deskroute.operators.evaluation import METRICS, best_runs, percent_columns
-from deskroute.plans.workforce import save_profiles
 from deskroute.operators.profiling import dataset_overview
 from deskroute.plans.evaluation import run_metrics
+from deskroute.plans.workforce import save_profiles
 from deskroute.schemas import TASKS
 from deskroute.session import run_together
 from deskroute.sources import layout
@@ -37,7 +37,11 @@ def _as_items(figures: DataFrame, **columns: str) -> DataFrame:
 def _dataset_items(spark: SparkSession, path: str) -> DataFrame:
     overview = dataset_overview(read_table(spark, path, TASKS))
     return _as_items(
-        overview, total_tasks="task_count", categories="categories", priorities="priorities", team_members="member_count"
+        overview,
+        total_tasks="task_count",
+        categories="categories",
+        priorities="priorities",
+        team_members="member_count",
     )
 
 

@@ -2,7 +2,7 @@
 
 from deskroute.plans.preparation_sql import CLEANED
 
-# Both of the following define agents(team, agent, workload, tie_break) and shares(team, agent, category, share).
+# Each of the following defines agents(team, agent, workload, tie_break) and shares(team, agent, category, share).
 HISTORY_PROFILES = f"""{CLEANED},
 agents AS (
     SELECT team, assignee AS agent, count(*) AS workload, assignee AS tie_break
@@ -14,6 +14,16 @@ shares AS (
     WHERE category IS NOT NULL GROUP BY c.team, agent, category, workload
 )"""
 
+OPEN_TASK_PROFILES = f"""{CLEANED},
+agents AS (
+    SELECT team, assignee AS agent, count(*) - count(resolution_hours) AS workload, assignee AS tie_break
+    FROM cleaned WHERE assignee IS NOT NULL GROUP BY team, assignee
+),
+shares AS (
+    SELECT team, assignee AS agent, category, count(*) / sum(count(*)) OVER (PARTITION BY team, assignee) AS share
+    FROM cleaned GROUP BY team, assignee, category
+)"""
+
 SAVED_PROFILES = """
 documents AS (
     SELECT *, if(json_valid(json_text), json_text, '{}')::JSON AS document,
@@ -66,7 +76,10 @@ WITH {CLEANED}
 SELECT team, count(agent) AS agents, assigned_tasks, unassigned_tasks, min(workload) AS min_load,
        max(workload) AS max_load, avg(workload) AS mean_load, stddev_pop(workload) AS load_std,
        count(*) FILTER (overloaded) AS overloaded_agents
-FROM (SELECT team, count(assignee) AS assigned_tasks, count(*) - count(assignee) AS unassigned_tasks FROM cleaned GROUP BY 1)
+FROM (
+    SELECT team, count(assignee) AS assigned_tasks, count(*) - count(assignee) AS unassigned_tasks
+    FROM cleaned GROUP BY team
+)
 LEFT JOIN ({AGENT_WORKLOAD}) USING (team)
 GROUP BY team, assigned_tasks, unassigned_tasks"""
 

@@ -1,4 +1,4 @@
-"""The input folder: one Parquet or CSV data set per table, named after it."""
+"""The input folder: one data set per table, named after it."""
 
 from collections.abc import Iterable, Sequence
 
@@ -14,15 +14,28 @@ from deskroute.sources.task_csv import typed_field
 
 SINGLE_TEAM = "all"
 
+# The tables that hold one whole file per row, as an id, a team, a time and the text.
+FILE_TABLES = ("task_exports", "profile_files")
+
 
 class MissingInputError(ValueError):
     """An input table is absent, or lacks columns that a job cannot do without."""
 
 
+def _files_as_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The files at ``<folder>/<team>/<name>``. The id is a hash of team and name, the time that of the last change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    team, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-2, -1))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    changed_at = F.timestamp_add("MILLISECOND", F.unix_millis("modificationTime"), epoch)
+    return files.select(F.xxhash64(team, name), team, changed_at, F.col("content").cast("string")).toDF(*schema.names)
+
+
 def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequence[str] = ()) -> DataFrame:
     """Read ``<table>.parquet``, or else ``<table>.csv``, with the declared types.
 
     Columns that the data lacks stay absent, except ``team``: data without one belongs to a single team.
+    A table of files may also be given as the files themselves, in a folder ``<table>`` with a subfolder per team.
     """
     declared = {field.name: field.dataType for field in INPUT_SCHEMAS[table]}
     parquet_path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
@@ -34,6 +47,8 @@ def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequen
         rows = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(csv_path)
         known = [name for name in rows.columns if name in declared]
         rows = rows.withColumns({name: typed_field(F.col(name), declared[name]) for name in known})
+    elif table in FILE_TABLES and exists(spark, f"{input_dir}/{table}"):
+        rows = _files_as_rows(spark, f"{input_dir}/{table}", INPUT_SCHEMAS[table])
     else:
         raise MissingInputError(f"There is neither {table}.parquet nor {table}.csv in {input_dir}.")
     if "team" in declared and "team" not in rows.columns:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +53,12 @@ def require_complete(spark: SparkSession, path: str, what: str, made_by: str) ->
         raise MissingResultError(f"No complete {what} at {path}; run {made_by} first.")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under the path, sorted."""
+    file_system, hadoop_path = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path) if entry.isDirectory())
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under the path whose write ran to its end."""
     file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
@@ -82,11 +90,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` exported."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
@@ -126,3 +129,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(_shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Unlike a scratch table, this leaves nothing behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -43,7 +43,7 @@ def _fields(record: Column) -> Column:
 
 
 def _with_header_and_records(exports: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A﻿", "")
+    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A\ufeff", "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
     records = F.transform(
         F.slice("lines", 2, F.size("lines")), lambda line: F.struct(line.alias("text"), _fields(line).alias("fields"))

@@ -1 +1,6 @@
-"""Structured Streaming jobs that can be stopped and restarted without losing or repeating rows."""
+"""Structured Streaming jobs that can be stopped and restarted without losing or repeating rows.
+
+Each ``*_job`` function describes a stream as a ``StreamJob``, which can run continuously. The functions of
+``(spark, input_dir)`` run it to its end and return what it has stored: over the files at ``inbox`` if one is
+given, and otherwise over the input table, in several batches.
+"""

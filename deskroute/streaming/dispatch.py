@@ -1,11 +1,9 @@
 """Triaging and assigning new tasks as they arrive."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from deskroute.models.triage import Triage
 from deskroute.operators.cleaning import blank_submissions
@@ -15,9 +13,9 @@ from deskroute.plans.triage import save_starter_models
 from deskroute.plans.workforce import history_profiles
 from deskroute.schemas import ARRIVAL_ORDER
 from deskroute.sources.layout import output_folder
-from deskroute.sources.storage import materialize
+from deskroute.sources.storage import materialize, persisted
 from deskroute.streaming.intake import first_deliveries, rejected_table
-from deskroute.streaming.runner import persisted, replay, start_batches
+from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
 __all__ = ["stream_assign_greedy", "stream_triage"]
@@ -46,21 +44,20 @@ def loads_table(folder: str) -> UpsertTable:
     return UpsertTable(f"{folder}/loads", "team string, agent string, new_tasks long", keys=AGENT)
 
 
-def start_triage(submissions: DataFrame, folder: str, model_dir: str) -> StreamingQuery:
-    """Triage a stream of submissions with the models and profiles that ``model_dir`` holds at the start."""
-    triage = Triage.load(submissions.sparkSession, model_dir)
+def triage_job(folder: str, triage: Triage) -> StreamJob:
+    """Triage a stream of submissions. The profiles are copied first, so rebuilding them does not disturb it."""
     profiles = materialize(triage.profiles)
 
-    def triage_batch(rows: DataFrame, batch: int) -> None:
+    def predict_and_route(rows: DataFrame, batch: int) -> None:
         for_these_teams = replace(triage, profiles=profiles.join(rows.select("team").distinct(), "team", "semi"))
         with persisted(triage.classify(rows)) as classified:
             predictions_table(folder).append(for_these_teams.route(classified), batch)
         rejected_table(folder).append(blank_submissions(rows), batch)
 
-    return start_batches(first_deliveries(submissions), folder, triage_batch)
+    return StreamJob("submissions", folder, first_deliveries, predict_and_route)
 
 
-def start_assignment(submissions: DataFrame, folder: str, profiles: DataFrame) -> StreamingQuery:
+def assignment_job(folder: str, profiles: DataFrame) -> StreamJob:
     """Hand out a stream of submissions in order of arrival, carrying every agent's load from batch to batch.
 
     The loads are a stored table and not streaming state, so that one team's share of a large batch can be cut
@@ -68,32 +65,38 @@ def start_assignment(submissions: DataFrame, folder: str, profiles: DataFrame) -
     """
     log, loads = assignment_log(folder), loads_table(folder)
 
-    def assign_batch(rows: DataFrame, batch: int) -> None:
+    def requests(submissions: DataFrame) -> DataFrame:
+        return first_deliveries(submissions.select("team", *ARRIVAL_ORDER, "category", "priority"))
+
+    def assign(rows: DataFrame, batch: int) -> None:
         spark, teams = rows.sparkSession, rows.select("team").distinct()
         earlier = loads.read(spark, before=batch, matching=teams)
         log.append(assign_in_order(rows, profiles.join(teams, "team", "semi"), ARRIVAL_ORDER, earlier), batch)
         received = tasks_received(log.read_batches(spark, [batch])).select(*earlier.columns)
         loads.upsert(received.union(earlier).groupBy(*AGENT).agg(F.sum("new_tasks").alias("new_tasks")), batch)
 
-    requests = submissions.select("team", *ARRIVAL_ORDER, "category", "priority")
-    return start_batches(first_deliveries(requests), folder, assign_batch)
+    return StreamJob("submissions", folder, requests, assign)
 
 
 def stream_triage(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stream the new tasks through triage. Without ``model_dir``, starter models are trained beforehand."""
     folder = f"{output_folder(spark, output_dir, 'stream_triage')}/live_triage"
-    model_dir = model_dir or save_starter_models(spark, input_dir, f"{folder}/starter_models")
-    start = partial(start_triage, folder=folder, model_dir=model_dir)
-    replay(spark, input_dir, "submissions", ARRIVAL_ORDER, folder, start)
+    triage = Triage.load(spark, model_dir or save_starter_models(spark, input_dir, f"{folder}/starter_models"))
+    triage_job(folder, triage).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     return predictions_table(folder).read(spark)
 
 
-def stream_assign_greedy(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_assign_greedy(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the new tasks to agents, from empty desks, keeping loads across batches and restarts."""
     folder = f"{output_folder(spark, output_dir, 'stream_assign_greedy')}/live_assignment"
     profiles = materialize(starting_idle(history_profiles(spark, input_dir)))
-    start = partial(start_assignment, folder=folder, profiles=profiles)
-    replay(spark, input_dir, "submissions", ARRIVAL_ORDER, folder, start)
+    assignment_job(folder, profiles).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     return assignment_log(folder).read(spark)

@@ -1,10 +1,7 @@
 """Keeping the stored task history and the agent profiles current as records and uploads arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from deskroute.functions.text import has_text
 from deskroute.operators.profiles import AGENT, count_by_category, with_workload_and_affinity
@@ -12,7 +9,7 @@ from deskroute.schemas import TASKS, ddl
 from deskroute.sources.inputs import read_tasks
 from deskroute.sources.layout import output_folder
 from deskroute.sources.task_csv import accepted_records, parse_exports, rejected_records
-from deskroute.streaming.runner import persisted, replay, start_batches
+from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable, newest_per_key
 
 __all__ = ["stream_agent_profiles", "task_exports_merge"]
@@ -37,43 +34,48 @@ def rejected_records_table(folder: str) -> AppendTable:
     return AppendTable(f"{folder}/rejected_records", schema)
 
 
-def start_profile_updates(tasks: DataFrame, folder: str) -> StreamingQuery:
+def profile_updates_job(folder: str) -> StreamJob:
     """Add a stream of task records to the stored profiles, rewriting only the agents that a batch touches."""
     table = profiles_table(folder)
 
-    def add_batch(rows: DataFrame, batch: int) -> None:
+    def once_each(tasks: DataFrame) -> DataFrame:
+        countable = tasks.where(F.col("assignee").isNotNull() & has_text("description"))
+        return countable.select("task_id", "team", "assignee", "category").dropDuplicates(["task_id"])
+
+    def add_to_profiles(rows: DataFrame, batch: int) -> None:
         added = count_by_category(rows)
         stored = table.read(rows.sparkSession, before=batch, matching=added.select(*AGENT).distinct())
         totals = added.union(stored.select(*added.columns)).groupBy(*table.keys)
         table.upsert(with_workload_and_affinity(totals.agg(F.sum("category_tasks").alias("category_tasks"))), batch)
 
-    countable = tasks.where(F.col("assignee").isNotNull() & has_text("description"))
-    once_each = countable.select("task_id", "team", "assignee", "category").dropDuplicates(["task_id"])
-    return start_batches(once_each, folder, add_batch)
+    return StreamJob("tasks", folder, once_each, add_to_profiles)
 
 
-def start_export_merge(exports: DataFrame, folder: str) -> StreamingQuery:
+def export_merge_job(folder: str) -> StreamJob:
     """Upsert a stream of uploaded CSV files into the stored tasks; the order in which files arrive is immaterial."""
     table = tasks_table(folder)
 
-    def merge_batch(files: DataFrame, batch: int) -> None:
-        with persisted(parse_exports(files)) as records:
-            rejected_records_table(folder).append(rejected_records(records), batch)
-            table.upsert(newest_per_key(accepted_records(records), table.keys, table.newest_by), batch)
+    def merge(records: DataFrame, batch: int) -> None:
+        rejected_records_table(folder).append(rejected_records(records), batch)
+        table.upsert(newest_per_key(accepted_records(records), table.keys, table.newest_by), batch)
 
-    return start_batches(exports, folder, merge_batch)
+    return StreamJob("task_exports", folder, parse_exports, merge)
 
 
-def stream_agent_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_agent_profiles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the task history into stored agent profiles, without ever rebuilding them."""
     folder = f"{output_folder(spark, output_dir, 'stream_agent_profiles')}/live_profiles"
-    replay(spark, input_dir, "tasks", ["task_id"], folder, partial(start_profile_updates, folder=folder))
+    profile_updates_job(folder).run(spark, input_dir, ["task_id"], inbox)
     return profiles_table(folder).read(spark).where(F.col("category").isNotNull())
 
 
-def task_exports_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def task_exports_merge(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Store the task history and upsert the uploaded files into it; the newest version of a task wins whole."""
     folder = f"{output_folder(spark, output_dir, 'task_exports_merge')}/live_tasks"
     tasks_table(folder).initialize(read_tasks(spark, input_dir).distinct())
-    replay(spark, input_dir, "task_exports", ["export_id"], folder, partial(start_export_merge, folder=folder))
+    export_merge_job(folder).run(spark, input_dir, ["export_id"], inbox)
     return tasks_table(folder).read(spark).select(*TASKS.names, "export_id")

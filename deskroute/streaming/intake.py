@@ -1,16 +1,13 @@
 """Taking in new tasks as they arrive, and counting them by day."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from deskroute.functions.text import has_text, title_from
 from deskroute.operators.cleaning import blank_submissions
 from deskroute.schemas import ARRIVAL_ORDER, SUBMISSIONS, ddl
 from deskroute.sources.layout import output_folder
-from deskroute.streaming.runner import replay, start_batches
+from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
 __all__ = ["stream_daily_breakdown", "stream_intake"]
@@ -39,7 +36,7 @@ def daily_counts_table(folder: str) -> UpsertTable:
     return UpsertTable(f"{folder}/daily_counts", schema, keys=("submitted_on", "category", "priority"))
 
 
-def start_intake(submissions: DataFrame, folder: str) -> StreamingQuery:
+def intake_job(folder: str) -> StreamJob:
     """Sort a stream of submissions into the accepted and the rejected table."""
 
     def take_in(rows: DataFrame, batch: int) -> None:
@@ -47,32 +44,39 @@ def start_intake(submissions: DataFrame, folder: str) -> StreamingQuery:
         accepted_table(folder).append(accepted, batch)
         rejected_table(folder).append(blank_submissions(rows), batch)
 
-    return start_batches(first_deliveries(submissions), folder, take_in)
+    return StreamJob("submissions", folder, first_deliveries, take_in)
 
 
-def start_daily_breakdown(submissions: DataFrame, folder: str) -> StreamingQuery:
+def daily_breakdown_job(folder: str) -> StreamJob:
     """Keep the daily counts current; a late submission corrects the day on which it was sent."""
-    countable = submissions.where(F.col("submitted_at").isNotNull() & has_text("description")).select(
-        "submission_id",
-        F.col("submitted_at").cast("date").alias("submitted_on"),
-        *(F.coalesce(label, F.lit(NO_LABEL)).alias(label) for label in ("category", "priority")),
-    )
     table = daily_counts_table(folder)
-    counts = first_deliveries(countable).groupBy(*table.keys).agg(F.count("*").alias("submission_count"))
-    return start_batches(counts, folder, table.upsert)
+
+    def count_by_day(submissions: DataFrame) -> DataFrame:
+        countable = submissions.where(F.col("submitted_at").isNotNull() & has_text("description")).select(
+            "submission_id",
+            F.col("submitted_at").cast("date").alias("submitted_on"),
+            *(F.coalesce(label, F.lit(NO_LABEL)).alias(label) for label in ("category", "priority")),
+        )
+        return first_deliveries(countable).groupBy(*table.keys).agg(F.count("*").alias("submission_count"))
+
+    return StreamJob("submissions", folder, count_by_day, table.upsert)
 
 
-def stream_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_intake(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the new tasks in: drop redeliveries, reject blank texts and give the rest a title."""
     folder = f"{output_folder(spark, output_dir, 'stream_intake')}/intake"
-    replay(spark, input_dir, "submissions", ARRIVAL_ORDER, folder, partial(start_intake, folder=folder))
+    intake_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     accepted = accepted_table(folder).read(spark).withColumn("status", F.lit("accepted"))
     rejected = rejected_table(folder).read(spark).withColumn("status", F.lit("rejected"))
     return accepted.unionByName(rejected, allowMissingColumns=True).select("submission_id", "team", "status", "title")
 
 
-def stream_daily_breakdown(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_breakdown(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream the new tasks into daily counts by category and priority, however late they arrive."""
     folder = f"{output_folder(spark, output_dir, 'stream_daily_breakdown')}/daily_breakdown"
-    replay(spark, input_dir, "submissions", ARRIVAL_ORDER, folder, partial(start_daily_breakdown, folder=folder))
+    daily_breakdown_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     return daily_counts_table(folder).read(spark)

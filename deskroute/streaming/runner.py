@@ -1,8 +1,9 @@
-"""Starting a streaming job, and feeding it a stored table to backfill or rehearse it."""
+"""Running a streaming job: continuously, until an inbox is worked off, or over a stored table as a backfill."""
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskroute.schemas import INPUT_SCHEMAS
 from deskroute.sources.inputs import read_input
-from deskroute.sources.storage import exists, is_complete, move, write_table
+from deskroute.sources.storage import is_complete, move, persisted, subfolders, write_table
 
-REPLAY_BATCHES = 3
+# A backfill has at least so many batches, and more where a batch would exceed so many input partitions.
+FEWEST_BACKFILL_BATCHES = 3
+MOST_PARTITIONS_PER_BATCH = 4000
 
 # A copy may arrive at any time, so every id stays in the state; RocksDB keeps that state on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -23,15 +26,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Unlike a scratch table, this leaves nothing behind after a batch."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -44,50 +38,64 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet files that appear at a path, as a stream with the declared schema of an input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).parquet(path)
+@dataclass(frozen=True)
+class StreamJob:
+    """Files with rows of the input ``table`` pass through ``prepare``; ``store(rows, batch)`` saves each micro-batch.
 
+    The checkpoint lies in ``folder``, so every way of running the job resumes where the last one stopped.
+    """
 
-def start_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Call ``handle(rows, batch)`` for every micro-batch, resuming from the checkpoint in the folder."""
+    table: str
+    folder: str
+    prepare: Callable[[DataFrame], DataFrame]
+    store: Callable[[DataFrame, int], None]
 
-    def handle_cached(rows: DataFrame, batch: int) -> None:
+    def _store_cached(self, rows: DataFrame, batch: int) -> None:
         with persisted(rows):
             # The state only moves on if the batch is read in full, also when its output exists already.
             rows.count()
-            handle(rows, batch)
-
-    writer = stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", f"{folder}/checkpoint")
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return writer.outputMode("update").start()
-
-
-def replay(
-    spark: SparkSession,
-    input_dir: str,
-    table: str,
-    order: Sequence[str],
-    folder: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    batches: int = REPLAY_BATCHES,
-) -> None:
-    """Deliver an input table, unchanged, to a streaming job in consecutive ranges of ``order``, then stop the job.
-
-    A replay into the same folder continues with the deliveries that are still outstanding.
-    """
-    pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    if not is_complete(spark, pending):
-        rows = read_input(spark, input_dir, table)
-        files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-        ranges = rows.repartitionByRange(batches * files_per_batch, *order)
-        delivery = F.floor(F.spark_partition_id() / files_per_batch)
-        write_table(ranges.withColumn("delivery", delivery), pending, partition_by="delivery")
-    query = start(read_stream(spark, f"{inbox}/*", table))
-    try:
-        for number in range(batches):
-            if exists(spark, f"{pending}/delivery={number}"):
-                move(spark, f"{pending}/delivery={number}", f"{inbox}/delivery-{number}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+            self.store(rows, batch)
+
+    def start(self, spark: SparkSession, inbox: str, **trigger: str | bool) -> StreamingQuery:
+        """Follow the Parquet files that appear at ``inbox``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        stream = self.prepare(spark.readStream.schema(INPUT_SCHEMAS[self.table]).parquet(inbox))
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._store_cached)
+        writer = writer.trigger(**trigger) if trigger else writer
+        with _defaults(spark, _STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def catch_up(self, spark: SparkSession, inbox: str) -> None:
+        """Process the files at ``inbox`` that are new since the last run, then stop."""
+        self.start(spark, inbox, availableNow=True).awaitTermination()
+
+    def backfill(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Deliver stored rows, unchanged, in consecutive ranges of ``order``, and catch up after each delivery.
+
+        Run again, it continues with the deliveries that are still outstanding.
+        """
+        spark, pending, inbox = rows.sparkSession, f"{self.folder}/pending", f"{self.folder}/inbox"
+        if not is_complete(spark, pending):
+            write_table(_with_delivery(rows, order), pending, partition_by="delivery")
+        outstanding = subfolders(spark, pending)
+        for name in outstanding:
+            move(spark, f"{pending}/{name}", f"{inbox}/{name.replace('=', '-')}")
+            self.catch_up(spark, f"{inbox}/*")
+        if not outstanding:
+            self.catch_up(spark, f"{inbox}/*")
+
+    def run(self, spark: SparkSession, input_dir: str, order: Sequence[str], inbox: str | None) -> None:
+        """Catch up with ``inbox`` if one is given, and otherwise backfill from the table in ``input_dir``."""
+        if inbox:
+            self.catch_up(spark, inbox)
+        else:
+            self.backfill(read_input(spark, input_dir, self.table), order)
+
+
+def _with_delivery(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``delivery``, a zero-padded number that rises with ``order``."""
+    partitions = max(rows.rdd.getNumPartitions(), 1)
+    deliveries = max(math.ceil(partitions / MOST_PARTITIONS_PER_BATCH), FEWEST_BACKFILL_BATCHES)
+    files_each = math.ceil(partitions / deliveries)
+    number = F.floor(F.spark_partition_id() / files_each)
+    ranges = rows.repartitionByRange(deliveries * files_each, *order)
+    return ranges.withColumn("delivery", F.format_string("%06d", number))

@@ -97,7 +97,8 @@ class UpsertTable:
         snapshot = self._snapshots.read_batches(spark, snapshot_batches)
         changes = self._changes.read_batches(spark, change_batches)
         if matching is not None:
-            snapshot, changes = (null_safe_join(part, matching, matching.columns, "semi") for part in (snapshot, changes))
+            snapshot = null_safe_join(snapshot, matching, matching.columns, "semi")
+            changes = null_safe_join(changes, matching, matching.columns, "semi")
         if not snapshot_batches:
             return newest_per_key(changes, self.keys, self.newest_by).select(*changes.columns).drop("batch")
         # Only the changed keys take part in the aggregation; the rest of a large snapshot passes straight through.

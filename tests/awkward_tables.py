@@ -12,7 +12,7 @@ from deskroute.sources.task_csv import FILE_COLUMNS
 from tests.support import write_inputs
 
 TEXTS = [
-    None, "", "  ", "\t\n", " 　", "​", "\x1f", "123 !!", "the of and", "数据库 错误", "ies ied oed",
+    None, "", "  ", "\t\n", " \u3000", "\u200b", "\x1f", "123 !!", "the of and", "数据库 错误", "ies ied oed",
     "Café2go crashes", "İSTANBUL Kelvin STRAẞE", 'She said "retry", twice\r\nthen left\\', " padded text ",
     "😀" * 45 + " emoji title", "queue queue queue queue", "dying skies agreed additionally", "log line\n" * 3000,
     "Index the billing tables", "icons lack contrast", "The export throws an exception", "None",
@@ -23,11 +23,12 @@ CATEGORY_VALUES = [*CATEGORIES, *CATEGORIES, None, "", "bug", "Bug ", "(unknown)
 PRIORITY_VALUES = [*PRIORITIES, *PRIORITIES, None, "urgent", " High", ""]
 DATES = [
     None, "", "tbd", "2026-02-30", "2024-02-29", "2026-3-8", " 2026-03-08", "2026-03-08\n", "0000-01-01", "0001-01-01",
-    "1582-10-10", "9999-12-31 23:59:59", "2026-03-08", "2026-03-07 23:00:00", "2026-03-08 02:30:00", "2026-03-09 01:00:00",
-    "2026-03-08 24:00:00", "2026-03-08 23:59:60", "2026-03-08T10:00:00", "2026", "２０２６-03-08",
+    "1582-10-10", "9999-12-31 23:59:59", "2026-03-08", "2026-03-07 23:00:00", "2026-03-08 02:30:00",
+    "2026-03-09 01:00:00", "2026-03-08 24:00:00", "2026-03-08 23:59:60", "2026-03-08T10:00:00", "2026", "２０２６-03-08",
 ]
-FLAGS = [None, "", " YES", "no ", "1", "0", "True", "\tFALSE\n", "1.0", "Y", "n o", "yes​"]
+FLAGS = [None, "", " YES", "no ", "1", "0", "True", "\tFALSE\n", "1.0", "Y", "n o", "yes\u200b"]
 HOURS = [None, math.nan, math.inf, -math.inf, 0.0, -999.0, 9999.0, 1.5, 2.0, 2.0, 3.25, 4.0, 7.5, 8.0, 12.0]
+HOURS_AS_TEXT = ["1e2", ".5", "5.", "-0.25", "3h", "1,5", "1d", " 2", "0x10", "Infinity"]
 
 BROKEN_PROFILES = [
     None, "", " ", "{}", "null", "[]", "7",
@@ -41,7 +42,10 @@ BROKEN_PROFILES = [
     *(f'{{"affinity": {{}}, "workload": {loads}}}' for loads in ("{}", "[1]", "null")),
     *(f'{{"affinity": {{}}, "workload": {{"a": 2, "b": {load}}}}}' for load in ("-1", "1.5", '"3"', "true", "null")),
     *(f'{{"affinity": {shares}, "workload": {{"a": 1}}}}' for shares in ("[]", "null", '{"a": null}', '{"a": 1}')),
-    *(f'{{"affinity": {{"x": {{"Bug": {share}}}}}, "workload": {{"a": 1}}}}' for share in ("null", '"0.5"', '"NaN"', "[]")),
+    *(
+        f'{{"affinity": {{"x": {{"Bug": {share}}}}}, "workload": {{"a": 1}}}}'
+        for share in ("null", '"0.5"', '"NaN"', "[]")
+    ),
 ]
 
 START = datetime(2026, 11, 1)
@@ -100,12 +104,12 @@ def csv_file(chance: random.Random) -> str:
     header = chance.sample([*FILE_COLUMNS, "sprint", "team", "Title", "a,b"], chance.randrange(9, 16))
     text, newline = io.StringIO(), chance.choice(["\n", "\r\n"])
     writer = csv.writer(text, lineterminator=newline, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    text.write(chance.choice(["", "﻿", "﻿" + newline]))
+    text.write(chance.choice(["", "\ufeff", "\ufeff" + newline]))
     writer.writerow(header)
     ids = [*range(395, 410), "", "NA", "T-1", "1.0", " 7", "+8", "-9", "007", 2**63 - 1, 2**63]
     for _ in range(chance.randrange(12)):
         task = _task(chance, chance.choice(ids))
-        task["estimated_hours"] = chance.choice(["1e2", ".5", "5.", "-0.25", "3h", "1,5", "1d", " 2", "0x10", "Infinity"])
+        task["estimated_hours"] = chance.choice(HOURS_AS_TEXT)
         fields = [task.get(name, "extra") for name in header] + ["surplus"]
         writer.writerows([fields[: len(header) + chance.choice([0, 0, 0, 1, -3])]] * chance.choice([1, 1, 2]))
         text.write(chance.choice(["", "", newline]))
@@ -113,7 +117,7 @@ def csv_file(chance: random.Random) -> str:
 
 
 def _exports(chance: random.Random) -> list[dict]:
-    files = [None, "", "﻿", "\n\n", "task_id", 'task_id\n""\n \n5', *(csv_file(chance) for _ in range(25))]
+    files = [None, "", "\ufeff", "\n\n", "task_id", 'task_id\n""\n \n5', *(csv_file(chance) for _ in range(25))]
     return [
         {
             "export_id": export_id,

@@ -1,12 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample tables at each scale."""
 
 import os
+import random
 
 import pytest
 
 from deskroute.session import get_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_inputs
+from tests.support import saved_rows, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,17 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def reshuffled_dir(tiny_dir, tmp_path_factory):
+    """The tiny tasks and submissions in another order and with many more copies."""
+    chance, tables = random.Random(5), {}
+    for name in ("tasks", "submissions"):
+        rows = saved_rows(f"{tiny_dir}/{name}.parquet")
+        rows += chance.choices(rows[:20], k=len(rows) // 2)
+        tables[name] = chance.sample(rows, len(rows))
+    return write_inputs(tmp_path_factory.mktemp("reshuffled"), **tables)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
@@ -44,3 +56,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def input_dir(request):
+    """Runs a test on ordinary and on awkward tables."""
+    return request.getfixturevalue(f"{request.param}_dir")

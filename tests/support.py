@@ -1,7 +1,10 @@
 """Helpers for building input folders and comparing results."""
 
 import csv
+import importlib
+import importlib.util
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,16 +13,28 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from deskroute.schemas import INPUT_SCHEMAS
+from deskroute.sources.inputs import small_table
+
+
+def write_rows(path, table: str, rows: list[dict]) -> None:
+    """Write one Parquet file with the schema of an input table; omitted columns are null."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_SCHEMAS[table])), path)
 
 
 def write_inputs(folder, **tables) -> str:
-    """Write an input folder from lists of dicts; omitted columns are null and omitted tables empty."""
-    Path(folder).mkdir(exist_ok=True)
-    for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), f"{folder}/{name}.parquet")
+    """Write an input folder from lists of dicts; omitted tables are empty."""
+    for name in INPUT_SCHEMAS:
+        write_rows(f"{folder}/{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def statement_of(job) -> str | None:
+    """The SQL beside a job that states its exact result, if it has one."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def sql_rows(input_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over an input folder."""
     with duckdb.connect() as connection:
@@ -33,6 +48,24 @@ def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def evaluate(spark, expression, values: list, data_type: str = "string") -> list:
+    """The result of an expression over the column ``value`` for each of the values."""
+    frame = small_table(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in frame.select(expression).collect()]
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def saved_rows(path) -> list[dict]:
     """The rows of a Parquet folder, read without Spark."""
     return pq.read_table(path).to_pylist()

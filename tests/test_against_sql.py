@@ -1,18 +1,9 @@
 """Every job that has an exact result agrees with its SQL statement, on ordinary, awkward and empty tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from deskroute.jobs import all_jobs
-from tests.support import assert_same_rows, rows_of, sql_rows
-
-
-def statement_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
-
+from tests.support import assert_same_rows, rows_of, sql_rows, statement_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
