@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from deskroute.jobs import all_jobs, summary
 from deskroute.models.training import NoTrainingTasksError
+from deskroute.models.tuning import FULL_GRID
 from deskroute.session import get_session
 from deskroute.sources.inputs import MissingInputError
 from deskroute.sources.storage import MissingResultError
@@ -25,9 +26,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in sorted(all_jobs().items()):
         command = commands.add_parser(name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
+        parameters = inspect.signature(job).parameters
         for option, meaning in _FOLDER_OPTIONS.items():
-            if option in inspect.signature(job).parameters:
+            if option in parameters:
                 command.add_argument(f"--{option.replace('_', '-')}", required=option == "input_dir", help=meaning)
+        if "tuning" in parameters:
+            command.add_argument("--tuning", action="store_const", const=FULL_GRID, help="also tune the forest")
         command.add_argument("--save-result", metavar="PATH", help="write the result to this new Parquet folder")
     return parser
 
@@ -35,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
-    job, result_path = options.pop("job"), options.pop("save_result")
+    job = options.pop("job")
+    result_path = options.pop("save_result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deskroute").setLevel(logging.INFO)
     try:

@@ -80,6 +80,6 @@ def stems_of(cleaned: Column | str) -> Column:
 
 def with_neighbour_pairs(stems: Column | str) -> Column:
     """An array of stems followed by each pair of neighbours, joined by a space."""
-    pair_count = F.greatest(F.size(stems) - 1, F.lit(0))
-    firsts, seconds = F.slice(stems, 1, pair_count), F.slice(stems, 2, pair_count)
-    return F.concat(stems, F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second)))
+    # The look-ahead captures two stems while the match consumes one, so that pairs overlap.
+    pairs = F.regexp_extract_all(F.array_join(stems, " "), F.lit("(?=([^ ]++ [^ ]++))[^ ]++ "), 1)
+    return F.concat(stems, pairs)

@@ -71,9 +71,12 @@ def _nodes_of(spark: SparkSession, forest: RandomForestClassificationModel) -> N
 
 def _without_small_leaves(nodes: Nodes, min_leaf_rows: int) -> Nodes:
     """Link past every split that has too small a side, to its larger side; with two such sides it becomes a leaf."""
-    left, right, rows = nodes["left"], nodes["right"], nodes["rows"]
+    left = nodes["left"]
+    right = nodes["right"]
+    rows = nodes["rows"]
     own = np.arange(len(rows))
-    small_left, small_right = rows[left] < min_leaf_rows, rows[right] < min_leaf_rows
+    small_left = rows[left] < min_leaf_rows
+    small_right = rows[right] < min_leaf_rows
     ends = small_left & small_right
     stand_in = np.select([ends, small_left, small_right], [own, right, left], own)
     while (stand_in != stand_in[stand_in]).any():
@@ -102,7 +105,8 @@ def _predict_pruned(
     forests = {size: _without_small_leaves(nodes, size) for size in grid["min_leaf_rows"]}
     chunks = (pa.table(batch).to_batches(_ROWS_AT_ONCE) for batch in batches)
     for rows in itertools.chain.from_iterable(chunks):
-        features, labels = np.zeros((len(rows), width)), rows["label"].to_numpy()
+        features = np.zeros((len(rows), width))
+        labels = rows["label"].to_numpy()
         row, index, value = entries(rows["vector"])
         features[row, index] = value
         predictions = [

@@ -82,7 +82,8 @@ def _descent_step(gradient: np.ndarray, curvature: np.ndarray, earlier: deque) -
 
 def _minimize(evaluate: Objective, planes: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     objectives, gradient = evaluate(planes)
-    earlier, recent = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=_PATIENCE)
+    earlier = deque(maxlen=_REMEMBERED_STEPS)
+    recent = deque([np.inf], maxlen=_PATIENCE)
     for _ in range(MAX_ITERATIONS):
         recent.append(objectives)
         step = _descent_step(gradient, curvature, earlier)
@@ -101,7 +102,8 @@ def fit_svm(tasks: DataFrame, vocabulary: Vocabulary, cost: float = COST) -> Cat
     sizes = dict(sorted(value_counts(labelled, "category").collect()))
     if not sizes:
         raise NoTrainingTasksError("category")
-    task_count, term_count = sum(sizes.values()), len(vocabulary.terms)
+    task_count = sum(sizes.values())
+    term_count = len(vocabulary.terms)
     rows = vocabulary.with_tfidf(labelled).select("task_id", label_index("category", sizes).alias("label"), "tfidf")
     planes = np.zeros((len(sizes), term_count + 1))
     planes[:, -1] = [2 * size / task_count - 1 for size in sizes.values()]

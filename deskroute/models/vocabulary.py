@@ -53,7 +53,8 @@ class Vocabulary:
 
     @cached_property
     def _vectorizer(self) -> PipelineModel:
-        terms, idf = self.terms or [""], Vectors.dense(self.idf or [0])
+        terms = self.terms or [""]
+        idf = Vectors.dense(self.idf or [0])
         return PipelineModel(
             [
                 CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="term_counts"),
@@ -68,7 +69,8 @@ class Vocabulary:
 
     def term_weights(self, texts: DataFrame, *keep: str) -> DataFrame:
         """The vectors in long form: the kept columns with ``term``, ``term_count`` and ``weight``."""
-        counts, weights = F.unwrap_udt("term_counts"), F.unwrap_udt("tfidf")
+        counts = F.unwrap_udt("term_counts")
+        weights = F.unwrap_udt("tfidf")
         entries = F.arrays_zip(
             counts["indices"].alias("term_index"), counts["values"].alias("count"), weights["values"].alias("weight")
         )

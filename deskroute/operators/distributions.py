@@ -23,8 +23,11 @@ def frequencies(tasks: DataFrame, measure: Column) -> DataFrame:
 
 def describe(counts: DataFrame) -> DataFrame:
     """One row: ``task_count``, ``mean``, sample ``std``, ``min``, exact ``q1``, ``median`` and ``q3``, ``max``."""
-    value, weight = F.col("value").cast("decimal(19,0)"), F.col("task_count")
-    n, total, squares = F.sum(weight), F.sum(value * weight), F.sum(value * value * weight)
+    value = F.col("value").cast("decimal(19,0)")
+    weight = F.col("task_count")
+    n = F.sum(weight)
+    total = F.sum(value * weight)
+    squares = F.sum(value * value * weight)
     variance = F.try_divide((n * squares - total * total).cast("double"), n.cast("double") * (n - 1))
     quartiles = F.percentile("value", [0.25, 0.5, 0.75], weight)
     return counts.agg(
@@ -51,7 +54,8 @@ def histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     placed = counts.withColumn("extent", extent).withColumn("own_bin", own_bin.cast("int"))
     weight = F.when(F.col("bin") == F.col("own_bin"), F.col("task_count")).otherwise(0)
     binned = placed.withColumn("bin", F.explode(listed_in)).groupBy("bin", "extent").agg(F.sum(weight).alias("tasks"))
-    start, width = F.when(span > 0, low).otherwise(low - 0.5), F.greatest(span, F.lit(1))
+    start = F.when(span > 0, low).otherwise(low - 0.5)
+    width = F.greatest(span, F.lit(1))
     return binned.select(
         "bin",
         (start + (F.col("bin") - 1) * width / bins).alias("lower_edge"),
@@ -66,7 +70,9 @@ def density_curve(counts: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     Fewer than two distinct values have no spread and give no rows.
     """
     summary = describe(counts).select(F.struct("task_count", "std", "min", "max")).scalar()
-    n, low, high = F.col("summary.task_count"), F.col("summary.min"), F.col("summary.max")
+    n = F.col("summary.task_count")
+    low = F.col("summary.min")
+    high = F.col("summary.max")
     bandwidth = F.col("summary.std") * F.pow(n, -0.2)
     grid = F.when(high > low, F.sequence(F.lit(0), F.lit(points - 1)))
     kernels = counts.withColumn("summary", summary).withColumn("grid_point", F.explode(grid))

@@ -33,7 +33,9 @@ def _hand_out(affinities: Sequence, loads: np.ndarray, categories: Sequence, urg
         for share in shares:
             if share["key"] in fits:
                 fits[share["key"]][agent] = rule["affinity_weight"] * share["value"]
-    weight, penalty, threshold = rule["workload_weight"], rule["urgency_penalty"], rule["overload_threshold"]
+    weight = rule["workload_weight"]
+    penalty = rule["urgency_penalty"]
+    threshold = rule["overload_threshold"]
     current, loads = loads.astype(float), loads.tolist()
     picks, best_scores, loads_after = [], [], []
     for total, (category, urgent) in enumerate(zip(categories, urgencies, strict=True), start=sum(loads)):
@@ -146,13 +148,15 @@ def assign_in_order(
     profile's ``workload``; ``earlier`` continues a previous call from the ``new_tasks`` it gave each agent.
     Requests of teams without agents are left out.
     """
-    requests, states = requests.select("team", *order, "category", "priority"), _team_states(profiles, earlier)
+    requests = requests.select("team", *order, "category", "priority")
+    states = _team_states(profiles, earlier)
     long_queues = requests.groupBy("team").count().where(F.col("count") > block_size)
     in_long_queues = long_queues.agg(F.sum("count")).first()[0]
     if not in_long_queues:
         return _decisions(_take_turn(requests, states, order, rule), order)
 
-    long_queues, states = materialize(long_queues), materialize(states)
+    long_queues = materialize(long_queues)
+    states = materialize(states)
     blocks = _with_turn(requests.join(long_queues, "team", "semi"), order, math.ceil(in_long_queues / block_size))
     in_one_turn = _take_turn(requests.join(long_queues, "team", "anti"), states, order, rule)
     return _decisions(in_one_turn.unionByName(_take_turns(blocks, states, order, rule)), order)

@@ -38,8 +38,10 @@ def _against_fences(tasks: DataFrame) -> DataFrame:
     quartiles = look_up("priority", {level: found.get(level) for level in PRIORITIES}).cast("array<double>")
     tasks = tasks.withColumns({name: quartiles[index] for index, name in enumerate(QUARTILES)})
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    low_fence, high_fence = F.col("q1") - reach, F.col("q3") + reach
-    is_low, is_high = F.col("hours") < low_fence - _TOLERANCE, F.col("hours") > high_fence + _TOLERANCE
+    low_fence = F.col("q1") - reach
+    high_fence = F.col("q3") + reach
+    is_low = F.col("hours") < low_fence - _TOLERANCE
+    is_high = F.col("hours") > high_fence + _TOLERANCE
     return tasks.withColumns(
         {
             "side": F.when(is_low, "low").when(is_high, "high"),

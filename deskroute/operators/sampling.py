@@ -31,7 +31,8 @@ def sample_per_team(tasks: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAU
 
 def _with_part(tasks: DataFrame, label: str, draw: Column, cuts: list[float]) -> DataFrame:
     """Keep the validly labelled tasks and add ``part``: how many of its label's cuts a task's draw exceeds."""
-    labelled, labels = tasks.where(has_valid_label(label)), VALID_LABELS[label]
+    labelled = tasks.where(has_valid_label(label))
+    labels = VALID_LABELS[label]
     found = exact_quantiles(labelled, label, labels, draw, cuts)
     limits = look_up(label, {name: found.get(name, cuts) for name in labels})
     return labelled.withColumn("part", sum((draw > limits[index]).cast("int") for index in range(len(cuts))))

@@ -45,7 +45,11 @@ def _requests(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
 
 
 def assign_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recommend an assignee for every new task from the history, with a sentence that explains the choice."""
+    """Recommend an assignee for every new task from the history, with a sentence that explains the choice.
+
+    One row per submission, routed by the reporter's category and priority. Workloads stay frozen, equal scores go
+    to the first name, and a team without agents gets nulls.
+    """
     return routing.recommend(_requests(spark, input_dir), history_profiles(spark, input_dir)).select(*_RECOMMENDATION)
 
 
@@ -54,41 +58,61 @@ def assign_by_open_tasks(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``assign_recommend`` counts the whole history, which steers work away from whoever has closed the most.
     """
-    tasks, is_open = read_tasks(spark, input_dir), F.col("resolution_hours").isNull()
+    tasks = read_tasks(spark, input_dir)
+    is_open = F.col("resolution_hours").isNull()
     profiles = with_workload_from(history_profiles(spark, input_dir), cleaned(tasks.where(is_open), "team", "assignee"))
     return routing.recommend(_requests(spark, input_dir), profiles).select(*_RECOMMENDATION)
 
 
 def assign_from_saved_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Recommend and explain an assignee for every new task from its team's saved profile."""
+    """Recommend and explain an assignee for every new task from its team's saved profile.
+
+    As ``assign_recommend``, except that equal scores go to whoever the profile lists first. A team without a valid
+    profile file gets nulls.
+    """
     profiles = saved_profiles(spark, input_dir)
     return routing.recommend(_requests(spark, input_dir), profiles, routing.SERVING).select(*_RECOMMENDATION)
 
 
 def agent_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every agent of the team for every new task, term by term, so that a recommendation can be audited."""
+    """Score every agent of the team for every new task, term by term, so that a recommendation can be audited.
+
+    One row per submission and agent, where ``score`` is ``affinity - normalized_load - penalty``.
+    """
     return routing.score_every_agent(_requests(spark, input_dir), history_profiles(spark, input_dir))
 
 
 def assignment_decision_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Publish each team's routing table, and where the urgency penalty changes the choice."""
+    """Publish each team's routing table, and where the urgency penalty changes the choice.
+
+    One row per team, category (or an unknown one) and priority level, with the first and the second choice. A
+    dispatcher can route by it without running anything.
+    """
     return routing.decision_table(history_profiles(spark, input_dir))
 
 
 def assignment_weight_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how the recommendations for the new tasks would shift under other scoring weights."""
+    """Show how the recommendations for the new tasks would shift under other scoring weights.
+
+    One row per combination of ``SWEEP_GRID``: how many tasks would go to someone else than under the standard
+    weights, how many urgent ones would reach an overloaded agent, and how well the winners fit.
+    """
     return routing.sweep_weights(_requests(spark, input_dir), history_profiles(spark, input_dir), SWEEP_GRID)
 
 
 def assign_random(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every new task to a random agent of its team, as the control policy."""
+    """Give every new task to a random agent of its team, as the control policy.
+
+    One row per submission; the draw follows from its id. The assignee is null if the team has no agents.
+    """
     return routing.assign_at_random(read_submissions(spark, input_dir, "team"), history_profiles(spark, input_dir))
 
 
 def assign_greedy(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand out the new tasks in order of arrival, from empty desks, each one raising the load the next one sees.
 
-    Saves ``assignment_log``, which it returns, and ``final_loads``.
+    Returns and saves the ``assignment_log``: a row per submission of a team that has agents, with its place in the
+    team's queue and the load it left. Affinities come from the history. ``final_loads`` lists every agent.
     """
     folder = layout.output_folder(spark, output_dir, "assign_greedy")
     profiles = materialize(starting_idle(history_profiles(spark, input_dir)))
@@ -99,7 +123,11 @@ def assign_greedy(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def assign_greedy_from_loads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand out the new tasks in order on top of each team's saved open tasks, and show where every agent ends up."""
+    """Hand out the new tasks in order on top of each team's saved open tasks, and show where every agent ends up.
+
+    One row per agent of a saved profile, also if nothing came their way. The single decisions are saved as
+    ``assignment_log_from_loads``.
+    """
     folder = layout.output_folder(spark, output_dir, "assign_greedy_from_loads")
     profiles = materialize(saved_profiles(spark, input_dir))
     log = assign_in_order(_requests(spark, input_dir, "received_at"), profiles, ARRIVAL_ORDER)
@@ -107,8 +135,13 @@ def assign_greedy_from_loads(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def policy_agent_loads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare what each agent receives when loads stay frozen and when they rise with every decision."""
-    requests, profiles = _requests(spark, input_dir, "received_at"), materialize(history_profiles(spark, input_dir))
+    """Compare what each agent receives when loads stay frozen and when they rise with every decision.
+
+    One row per agent, with all and with only the urgent tasks from ``assign_recommend`` (static) and from
+    ``assign_greedy``. It shows how frozen loads pile new work on a few agents.
+    """
+    requests = _requests(spark, input_dir, "received_at")
+    profiles = materialize(history_profiles(spark, input_dir))
     return side_by_side(
         profiles,
         static=routing.recommended_loads(requests, profiles),
@@ -121,7 +154,8 @@ def _history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _compare_with_random(tasks: DataFrame, history: DataFrame, folder: str) -> DataFrame:
-    requests, profiles = tasks.drop("assignee"), materialize(build_profiles(history))
+    requests = tasks.drop("assignee")
+    profiles = materialize(build_profiles(history))
     log = write_table(assign_in_order(requests, starting_idle(profiles), ["task_id"]), f"{folder}/scored_log")
     drawn = routing.assign_at_random(requests, profiles, row_id="task_id")
     agents = side_by_side(profiles, scored=tasks_received(log), random=tasks_received(drawn))
@@ -129,8 +163,13 @@ def _compare_with_random(tasks: DataFrame, history: DataFrame, folder: str) -> D
 
 
 def assignment_policy_balance(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand out each team's whole history again, by score and at random, and compare how evenly it spreads."""
-    folder, history = layout.output_folder(spark, output_dir, "assignment_policy_balance"), _history(spark, input_dir)
+    """Hand out each team's whole history again, by score and at random, and compare how evenly it spreads.
+
+    One row per team with agents: the standard deviation of tasks per agent under either policy, and by what
+    percentage scoring lowers it. The scored log and the tasks per agent are saved under ``policy_balance``.
+    """
+    folder = layout.output_folder(spark, output_dir, "assignment_policy_balance")
+    history = _history(spark, input_dir)
     return _compare_with_random(history, history, f"{folder}/policy_balance")
 
 
@@ -140,5 +179,6 @@ def assignment_policy_trial(spark: SparkSession, input_dir: str, output_dir: str
     Scored loads settle in proportion to the team average, so spreads from backlogs of very different sizes
     cannot be compared. Profiles still come from the whole history.
     """
-    folder, history = layout.output_folder(spark, output_dir, "assignment_policy_trial"), _history(spark, input_dir)
+    folder = layout.output_folder(spark, output_dir, "assignment_policy_trial")
+    history = _history(spark, input_dir)
     return _compare_with_random(materialize(sample_per_team(history)), history, f"{folder}/policy_trial")

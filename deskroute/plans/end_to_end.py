@@ -1,6 +1,7 @@
 """The whole chain from raw tasks to triaged submissions, resumable after a stop."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from deskroute.plans.training import train_category_models, train_priority_model
 from deskroute.plans.triage import triage_batch
 from deskroute.plans.workforce import save_profiles
 from deskroute.schemas import TASKS
+from deskroute.session import run_together
 from deskroute.sources import layout
 from deskroute.sources.inputs import read_input
 from deskroute.sources.profile_json import read_profiles
@@ -31,13 +33,14 @@ REQUIRED_SUBMISSION_COLUMNS = ("submission_id", "description")
 _PREPROCESSED = StructType([*TASKS, StructField("clean_text", StringType())])
 
 
-def _is_due(spark: SparkSession, folder: str, reads: list[str], writes: list[str]) -> bool:
-    """Whether a stage has to run: something it writes is missing, half-written or older than something it reads."""
+def _run_if_due(spark: SparkSession, folder: str, stage: Callable, reads: list[str], writes: list[str]) -> None:
+    """Run a stage if something that it writes is missing, half-written or older than something that it reads."""
     written = [completed_at(spark, f"{folder}/{name}") for name in writes]
     newest_input = max((completed_at(spark, f"{folder}/{name}") for name in reads), default=0)
     is_due = None in written or min(written) < newest_input
     log.info("%s %s", "Building" if is_due else "Keeping", writes[0])
-    return is_due
+    if is_due:
+        stage()
 
 
 def _ledger(raw: DataFrame, folder: str) -> DataFrame:
@@ -79,28 +82,36 @@ def triage_end_to_end(
     raw = read_input(spark, input_dir, "tasks", REQUIRED_TASK_COLUMNS)
     read_input(spark, input_dir, "submissions", REQUIRED_SUBMISSION_COLUMNS)
     folder = layout.output_folder(spark, output_dir, "triage_end_to_end")
-    is_due = partial(_is_due, spark, folder)
+    run = partial(_run_if_due, spark, folder)
 
-    if is_due([], [layout.CLEANED_TASKS, f"{layout.CLEANED_TASKS}_csv", "cleaning_counts"]):
-        save_cleaned(raw, folder)
+    run(
+        partial(save_cleaned, raw, folder),
+        reads=[],
+        writes=[layout.CLEANED_TASKS, f"{layout.CLEANED_TASKS}_csv", "cleaning_counts"],
+    )
     tasks = read_table(spark, f"{folder}/{layout.CLEANED_TASKS}", TASKS)
-
-    if is_due([layout.CLEANED_TASKS], [layout.PREPROCESSED_TASKS, "preprocessing_counts", "preprocessing_preview"]):
-        save_preprocessed(tasks, folder)
+    run(
+        partial(save_preprocessed, tasks, folder),
+        reads=[layout.CLEANED_TASKS],
+        writes=[layout.PREPROCESSED_TASKS, "preprocessing_counts", "preprocessing_preview"],
+    )
     texts = read_table(spark, f"{folder}/{layout.PREPROCESSED_TASKS}", _PREPROCESSED)
 
     priority_model = card_path(layout.PRIORITY_MODEL)
-    if is_due([layout.PREPROCESSED_TASKS], [layout.CATEGORY_MODEL, "category_comparison"]):
-        train_category_models(texts, folder)
-    if is_due([layout.PREPROCESSED_TASKS], [priority_model, "priority_comparison"]):
-        train_priority_models(texts, folder, forest, boosting)
-    if tuning and is_due(["priority_comparison"], ["tuning_comparison"]):
-        tune_priority_model(texts, folder, tuning, forest)
-    if is_due([layout.CLEANED_TASKS], [layout.AGENT_PROFILES]):
-        save_profiles(tasks, folder)
-
-    triaged = [layout.PREDICTIONS, f"{layout.PREDICTIONS}_csv", layout.REJECTED_SUBMISSIONS]
-    if is_due([layout.CATEGORY_MODEL, priority_model, layout.AGENT_PROFILES], triaged):
-        triage_batch(spark, input_dir, folder, model_dir=folder)
+    trainings = [
+        (partial(train_category_models, texts, folder), [layout.CATEGORY_MODEL, "category_comparison"]),
+        (partial(train_priority_models, texts, folder, forest, boosting), [priority_model, "priority_comparison"]),
+    ]
+    run_together(spark, [partial(run, train, [layout.PREPROCESSED_TASKS], writes) for train, writes in trainings])
+    if tuning:
+        tune = partial(tune_priority_model, texts, folder, tuning, forest)
+        run(tune, reads=["priority_comparison"], writes=["tuning_comparison"])
+
+    run(partial(save_profiles, tasks, folder), reads=[layout.CLEANED_TASKS], writes=[layout.AGENT_PROFILES])
+    run(
+        partial(triage_batch, spark, input_dir, folder, model_dir=folder),
+        reads=[layout.CATEGORY_MODEL, priority_model, layout.AGENT_PROFILES],
+        writes=[layout.PREDICTIONS, f"{layout.PREDICTIONS}_csv", layout.REJECTED_SUBMISSIONS],
+    )
     compile_report(spark, folder)
     return _ledger(raw, folder)

@@ -37,34 +37,55 @@ def _runs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give accuracy and support-weighted precision, recall and F1 for every run that logged predictions."""
+    """Give accuracy and support-weighted precision, recall and F1 for every run that logged predictions.
+
+    One row per run. Repeated log rows count once, those with a null label not at all, and a score whose denominator
+    is zero counts as 0.
+    """
     return _runs(spark, input_dir).join(evaluation.weighted_metrics(_confusion(spark, input_dir), ["run_id"]), "run_id")
 
 
 def run_class_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every run's precision, recall, F1 and support per label, with macro and weighted averages."""
+    """Give every run's precision, recall, F1 and support per label, with macro and weighted averages.
+
+    ``kind`` tells label rows from the two averages. A label that was only ever predicted lowers the macro average.
+    """
     return evaluation.class_report(_confusion(spark, input_dir), ["run_id"])
 
 
 def run_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every run's complete confusion matrix with the display position of each label."""
+    """Give every run's complete confusion matrix with the display position of each label.
+
+    One row per pair of the run's labels, zeros included. Priority levels come first, in their order, then other
+    labels by name.
+    """
     return evaluation.confusion_matrix(_confusion(spark, input_dir), ["run_id"])
 
 
 def best_model_per_experiment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Pick the best run of every experiment by weighted F1; the earlier run wins a tie."""
+    """Pick the best run of every experiment by weighted F1; the earlier run wins a tie.
+
+    Also gives the number of candidates and the runner-up's F1. A run that logged nothing is no candidate.
+    """
     return evaluation.best_runs(run_metrics(spark, input_dir))
 
 
 def tuned_model_promotion(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Decide for every tuning experiment whether the tuned forest replaces the baseline."""
+    """Decide for every tuning experiment whether the tuned forest replaces the baseline.
+
+    It does only if both logged predictions and its weighted F1 is strictly higher. Of several runs of one kind, the
+    first that logged any counts.
+    """
     scores = evaluation.weighted_metrics(_confusion(spark, input_dir), ["run_id"])
     runs = _runs(spark, input_dir).where(F.col("job") == "tuning").join(scores, "run_id", "left")
     return evaluation.promotions(runs, baseline="baseline_forest", challenger="tuned_forest")
 
 
 def metrics_percent_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Format every run's metrics in percent and export the table as CSV."""
+    """Format every run's metrics in percent and export the table as CSV.
+
+    One decimal is shown, with ties rounded to even: 0.7125 reads 71.2%.
+    """
     path = f"{layout.output_folder(spark, output_dir, 'metrics_percent_table')}/metrics_percent"
     table = run_metrics(spark, input_dir).select("run_id", "experiment_id", "model", *evaluation.percent_columns())
     table = materialize(table)
@@ -73,13 +94,19 @@ def metrics_percent_table(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def priority_error_distance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show by how many levels each priority model misses, and whether it over- or underrates urgency."""
+    """Show by how many levels each priority model misses, and whether it over- or underrates urgency.
+
+    Seven rows per model name, pooled over its runs, for a ``level_gap`` of -3 to 3; positive means too urgent.
+    """
     runs = _runs(spark, input_dir).where(F.col("job").isin(*PRIORITY_JOBS))
     return evaluation.level_gaps(_confusion(spark, input_dir).join(runs, "run_id"), "model")
 
 
 def team_model_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Set each model's held-out accuracy in every team against its accuracy over all teams."""
+    """Set each model's held-out accuracy in every team against its accuracy over all teams.
+
+    One row per team, job and model, pooled over runs. It finds the teams whose wording a model handles badly.
+    """
     teams = read_tasks(spark, input_dir).select("task_id", "team").distinct()
     scored = _scored_rows(spark, input_dir).join(_runs(spark, input_dir), "run_id").join(teams, "task_id")
     is_correct = F.col("true_label") == F.col("predicted_label")

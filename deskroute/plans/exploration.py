@@ -55,76 +55,123 @@ def _word_counts(raw: DataFrame) -> DataFrame:
 
 
 def team_dataset_overview(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise each team's history: its size, the labels in use and the number of members."""
+    """Summarise each team's history: its size, the labels in use and the number of members.
+
+    One row per team. Labels are listed as they were spelled, so stray spellings show up here.
+    """
     return dataset_overview(cleaned(read_tasks(spark, input_dir), "team", "category", "priority", "assignee"), "team")
 
 
 def category_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count and rank the categories, odd spellings included."""
+    """Count and rank the categories, odd spellings included.
+
+    One row per non-null category with its share of the categorised tasks. Equal counts are ranked by name.
+    """
     return ranked_label_counts(cleaned(read_tasks(spark, input_dir), "category"), "category")
 
 
 def priority_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each team's tasks per priority level; an absent level has a null count."""
+    """Count each team's tasks per priority level; an absent level has a null count.
+
+    Always four rows per team, so that charts of different teams line up. Misspelled priorities count nowhere.
+    """
     return priority_level_counts(cleaned(read_tasks(spark, input_dir), "team", "priority"), "team")
 
 
 def category_priority_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Break each category down by priority."""
+    """Break each category down by priority.
+
+    One row per category and a count for each level, with all other spellings in ``other_tasks``. Tasks that lack
+    either label are left out.
+    """
     return priority_crosstab(cleaned(read_tasks(spark, input_dir), "category", "priority"))
 
 
 def task_sample(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Draw a repeatable sample of up to 150 tasks from each team."""
+    """Draw a repeatable sample of up to 150 tasks from each team.
+
+    Every task of a team is equally likely, and a smaller team is taken whole. Meant for review by hand.
+    """
     return sample_per_team(cleaned(read_tasks(spark, input_dir), "team", "category", "priority"))
 
 
 def sla_breach_by_priority(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the service-level breach rate per priority, and count the flags that cannot be read."""
+    """Give the service-level breach rate per priority, and count the flags that cannot be read.
+
+    One row per level that occurs. Yes/no, true/false and 1/0 are read in any case and padding; other flags and
+    nulls stay out of the rate.
+    """
     return outcomes.breach_rates(cleaned(read_tasks(spark, input_dir), "priority", "sla_breached"))
 
 
 def resolution_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the exact box plot of resolution time for each priority."""
+    """Give the exact box plot of resolution time for each priority.
+
+    One row per level, over its finite hours. Quartiles are interpolated, fences lie 1.5 interquartile ranges beyond
+    them, and the whiskers end at the outermost values within the fences.
+    """
     return outcomes.resolution_boxes(materialize(cleaned(read_tasks(spark, input_dir), "priority", "resolution_hours")))
 
 
 def resolution_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the tasks whose resolution time lies beyond the box-plot fences of their priority."""
+    """List the tasks whose resolution time lies beyond the box-plot fences of their priority.
+
+    One row per task, with the ``side`` and the ``fence`` it passed. Placeholders such as -999 turn up here.
+    """
     tasks = cleaned(read_tasks(spark, input_dir), "team", "priority", "resolution_hours")
     return outcomes.outlying_tasks(materialize(tasks))
 
 
 def resolution_quartiles_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the quartiles of resolution time for every team and priority in one pass."""
+    """Estimate the quartiles of resolution time for every team and priority in one pass.
+
+    Counts and extremes are exact; a quartile is off by at most 0.1% in rank.
+    """
     tasks = cleaned(read_tasks(spark, input_dir), "team", "priority", "resolution_hours")
     return outcomes.sketched_quartiles(tasks, "team")
 
 
 def priority_outcome_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check per team whether priority labels relate to real outcomes, before training on them."""
+    """Check per team whether priority labels relate to real outcomes, before training on them.
+
+    Gives Pearson's r of the priority rank with resolution hours and with breaches, each over the tasks where that
+    outcome is readable. It is null where either side does not vary.
+    """
     tasks = cleaned(read_tasks(spark, input_dir), "team", "priority", "resolution_hours", "sla_breached")
     return outcomes.outcome_correlations(tasks, "team")
 
 
 def description_length_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Describe the distribution of description lengths in words."""
+    """Describe the distribution of description lengths in words.
+
+    A single row with mean, sample standard deviation, extremes and exact quartiles. Only white space separates
+    words.
+    """
     summary = describe(_word_counts(read_tasks(spark, input_dir)))
     return summary.withColumnsRenamed({name: f"{name}_words" for name in ("mean", "std", "min", "max")})
 
 
 def description_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count tasks in 30 equal-width bins of description length."""
+    """Count tasks in 30 equal-width bins of description length.
+
+    The bins span the shortest to the longest description, and empty bins are listed.
+    """
     return histogram(materialize(_word_counts(read_tasks(spark, input_dir))))
 
 
 def description_length_density(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate a smooth density curve of description length."""
+    """Estimate a smooth density curve of description length.
+
+    200 evenly spaced points from the shortest to the longest description; none if all are equally long.
+    """
     return density_curve(materialize(_word_counts(read_tasks(spark, input_dir)))).withColumnRenamed("at", "words")
 
 
 def task_deadline_days(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each task's creation date, due date and the whole days between them; null where unreadable."""
+    """Give each task's creation date, due date and the whole days between them; null where unreadable.
+
+    Days are elapsed time rounded down, so a deadline before the creation gives a negative number.
+    """
     return cleaned(read_tasks(spark, input_dir), "created_date", "deadline").select(
         "task_id",
         parse_moment("created_date").cast("date").alias("created_on"),
@@ -134,12 +181,19 @@ def task_deadline_days(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def deadline_days_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count tasks in 30 equal-width bins of the days they were given."""
+    """Count tasks in 30 equal-width bins of the days they were given.
+
+    Tasks with an unreadable date are left out, negative spans count, and empty bins are listed.
+    """
     return histogram(materialize(frequencies(task_deadline_days(spark, input_dir), F.col("days_given"))))
 
 
 def team_distinct_counts_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how varied each team's texts are: its distinct descriptions and distinct words."""
+    """Estimate how varied each team's texts are: its distinct descriptions and distinct words.
+
+    One row per team. The counts are exact up to several thousand and err by about 1% beyond. Few distinct texts
+    among many tasks point to generated tickets.
+    """
     return estimate_text_variety(cleaned(read_tasks(spark, input_dir), "team", "description"), "team")
 
 
@@ -183,10 +237,13 @@ def _headlines(name: str, table: DataFrame) -> DataFrame:
 def tasks_explore(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploratory analysis, save its tables and return the headline figures.
 
-    The tables go under ``exploration``. Those that need an absent column are left out and named in ``skipped``.
+    The result has one ``value`` per ``section`` and ``label``. The tables behind the charts go under
+    ``exploration``, next to the cleaned tasks. Those that need an absent column are left out and named in
+    ``skipped``.
     """
     root = layout.output_folder(spark, output_dir, "tasks_explore")
-    raw, folder = read_tasks(spark, input_dir), f"{root}/exploration"
+    raw = read_tasks(spark, input_dir)
+    folder = f"{root}/exploration"
     absent = {name: ", ".join(sorted(needed - set(raw.columns))) for name, (needed, _) in _ANALYSES.items()}
     skipped = [(name, columns) for name, columns in absent.items() if columns]
     for name, columns in skipped:

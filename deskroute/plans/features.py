@@ -41,50 +41,78 @@ def labelled_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def description_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each description into its content words, in order and before stemming."""
+    """Split each description into its content words, in order and before stemming.
+
+    One row per cleaned task. ``raw_token_count`` still includes short words and stop words, so it shows how much of
+    a text is lost.
+    """
     tasks = cleaned(read_tasks(spark, input_dir), "description").withColumn("tokens", content_words("description"))
     raw_token_count = F.size(letter_runs("description")).alias("raw_token_count")
     return tasks.select("task_id", raw_token_count, F.size("tokens").alias("token_count"), "tokens")
 
 
 def token_stems(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Map every distinct content word to its stem."""
+    """Map every distinct content word to its stem.
+
+    One row per word with its number of occurrences, which shows what the stemmer lumps together.
+    """
     return stem_table(cleaned(read_tasks(spark, input_dir), "description"))
 
 
 def term_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count every stem and every pair of neighbouring stems."""
+    """Count every stem and every pair of neighbouring stems.
+
+    One row per term, however rare, with its occurrences and the tasks that contain it. Stems are neighbours even if
+    stop words or a full stop lay between them.
+    """
     stem_count = F.when(F.col("term").contains(" "), 2).otherwise(1)
     counts = count_terms(preprocessed(read_tasks(spark, input_dir)))
     return counts.select("term", stem_count.alias("stem_count"), "occurrences", "task_count")
 
 
 def term_vocabulary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the category vocabulary: the 3000 most frequent terms with their IDF."""
+    """Fit and save the category vocabulary: the 3000 most frequent terms with their IDF.
+
+    Terms are numbered in code-point order, which also settles ties at the cut. The IDF is smoothed, and is 1 for a
+    term that every task contains.
+    """
     folder = layout.output_folder(spark, output_dir, "term_vocabulary")
     table = vocabulary_table(preprocessed(read_tasks(spark, input_dir)), CATEGORY_TERMS)
     return write_table(table, f"{folder}/{layout.VOCABULARY}")
 
 
 def term_vocabulary_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the 3000 most frequent terms approximately, without counting the long tail of rare ones."""
+    """Find the 3000 most frequent terms approximately, without counting the long tail of rare ones.
+
+    An estimate is never too high, and too low by at most one for every 500,000 term occurrences in the history.
+    """
     return estimate_frequent_terms(preprocessed(read_tasks(spark, input_dir)), CATEGORY_TERMS)
 
 
 def task_tfidf(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every task's unit-length TF-IDF vector, one row per term."""
+    """Give every task's unit-length TF-IDF vector, one row per term.
+
+    Terms outside the category vocabulary are ignored, also for the length, so a task may have no rows.
+    """
     texts = materialize(preprocessed(read_tasks(spark, input_dir)))
     return Vocabulary.fit(texts, CATEGORY_TERMS).term_weights(texts, "task_id")
 
 
 def submission_tfidf(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the TF-IDF vectors of new tasks under the vocabulary that was fitted on the history and saved."""
+    """Give the TF-IDF vectors of new tasks under the vocabulary that was fitted on the history and saved.
+
+    One row per submission and known term. Nothing is refitted, so submissions do not affect each other.
+    """
     vocabulary = Vocabulary.from_table(term_vocabulary(spark, input_dir, output_dir))
     return vocabulary.term_weights(with_clean_text(read_submissions(spark, input_dir, "description")), "submission_id")
 
 
 def priority_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the non-zero features of the priority classifiers by name: term weights and a one-hot category."""
+    """List the non-zero features of the priority classifiers by name: term weights and a one-hot category.
+
+    One row per task and feature. ``term:`` features are TF-IDF weights over 2000 terms; a ``category:`` feature is
+    1, and absent if the category is not a known one.
+    """
     texts = labelled_texts(spark, input_dir)
     terms = Vocabulary.fit(texts, PRIORITY_TERMS).term_weights(texts, "task_id")
     terms = terms.select("task_id", F.concat(F.lit("term:"), "term").alias("feature"), F.col("weight").alias("value"))
@@ -93,7 +121,10 @@ def priority_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def category_top_terms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the 20 terms with the highest mean TF-IDF weight in each category."""
+    """Show the 20 terms with the highest mean TF-IDF weight in each category.
+
+    The mean is over all tasks of the category, with the term or without. It explains what the classifiers go by.
+    """
     texts = labelled_texts(spark, input_dir)
     categorized = texts.where(has_valid_label("category"))
     weights = Vocabulary.fit(texts, CATEGORY_TERMS).term_weights(categorized, "category")
@@ -106,12 +137,19 @@ def category_top_terms(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def priority_class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode the priority labels and give the class weights that offset their unequal sizes."""
+    """Encode the priority labels and give the class weights that offset their unequal sizes.
+
+    One row per level that occurs. Codes are alphabetical, and size times weight is the same for every level.
+    """
     return class_weights(worded(read_tasks(spark, input_dir), "priority"), "priority")
 
 
 def stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which tasks each classifier trains on and which 20% per label it holds out."""
+    """Show which tasks each classifier trains on and which 20% per label it holds out.
+
+    One row per ``target`` (category or priority) and task that has usable text and a valid label for it. The choice
+    is random but follows from the task ids, and the training jobs make the same one.
+    """
     tasks = materialize(worded(read_tasks(spark, input_dir), *VALID_LABELS))
 
     def split_by(target: str) -> DataFrame:
@@ -122,5 +160,8 @@ def stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Deal the tasks into five cross-validation folds with equal priority shares."""
+    """Deal the tasks into five cross-validation folds with equal priority shares.
+
+    One row per task that has usable text and a valid priority, with its ``fold`` from 0 to 4.
+    """
     return with_fold(materialize(worded(read_tasks(spark, input_dir), "priority")), "priority")

@@ -17,7 +17,9 @@ __all__ = ["task_csv_ingest", "task_export_audit"]
 def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn uploaded CSV files into typed task records, setting bad records aside.
 
-    Replaces ``ingested_tasks`` and ``rejected_records``, so running it again adds nothing.
+    Fields are matched to columns by the file's own header, and what a file lacks is null. A record with too many
+    fields or without an integer id goes to ``rejected_records``; all others, repeats included, are returned and
+    saved as ``ingested_tasks``. Both tables are replaced, so running the job again adds nothing.
     """
     folder = layout.output_folder(spark, output_dir, "task_csv_ingest")
     records = materialize(parse_exports(read_input(spark, input_dir, "task_exports")))
@@ -33,5 +35,9 @@ def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def task_export_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell for each uploaded file how many records were accepted and rejected, and how its header is off."""
+    """Tell for each uploaded file how many records were accepted and rejected, and how its header is off.
+
+    One row per file, empty ones too, with the task columns that it lacks and the header names that mean nothing
+    here. Teams use it to repair their exports.
+    """
     return audit_exports(read_input(spark, input_dir, "task_exports"))

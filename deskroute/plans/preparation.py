@@ -54,36 +54,56 @@ def save_preprocessed(cleaned_tasks: DataFrame, folder: str) -> DataFrame:
 
 
 def tasks_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop repeated rows and tasks without text, and save the rest unchanged as a table and as CSV."""
+    """Drop repeated rows and tasks without text, and save the rest unchanged as a table and as CSV.
+
+    Nothing is trimmed or repaired, and different tasks with the same text all stay. These rows are what other jobs
+    call the cleaned tasks. The numbers of rows before and after go to ``cleaning_counts``.
+    """
     return save_cleaned(read_tasks(spark, input_dir), layout.output_folder(spark, output_dir, "tasks_clean"))
 
 
 def tasks_preprocess(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce each description to the stems of its content words and save the table that models train on."""
+    """Reduce each description to the stems of its content words and save the table that models train on.
+
+    Content words are the runs of three or more letters a-z in the lower-cased text that are not stop words. A task
+    without any is dropped. The saved table keeps all columns; ``preprocessing_counts`` and
+    ``preprocessing_preview`` show how many tasks were lost and what the first five texts became.
+    """
     folder = layout.output_folder(spark, output_dir, "tasks_preprocess")
     tasks = save_preprocessed(materialize(cleaned(read_tasks(spark, input_dir))), folder)
     return tasks.select("task_id", "team", "category", "priority", "clean_text")
 
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the type and the number of missing values of every column of the raw history."""
+    """Show the type and the number of missing values of every column of the raw history.
+
+    One row per column. Null and NaN are missing; blank text is not, and copies of a row all count.
+    """
     return profile_columns(read_tasks(spark, input_dir))
 
 
 def cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account per team for every row that cleaning and text preparation drop."""
+    """Account per team for every row that cleaning and text preparation drop.
+
+    A raw row is a repeat, has a blank description, has no content word, or is kept; the four counts add up.
+    """
     return audit_cleaning(read_tasks(spark, input_dir))
 
 
 def task_value_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the labels, dates and flags that no job can read, so that their teams can repair them."""
+    """List the labels, dates and flags that no job can read, so that their teams can repair them.
+
+    One row per task and offending column, with the text as it was entered. A null is an omission and not listed.
+    """
     return unusable_values(read_tasks(spark, input_dir))
 
 
 def synthetic_tasks_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Invent a stand-in for every task of the history, keeping only its id and team.
 
-    The table is saved under ``synthetic``, which can serve as the input folder of the other jobs.
+    Texts come from templates, priorities depend on the category and 8% of the categories are misfiled, so models
+    can learn the labels but not perfectly. The table is saved under ``synthetic``, which can serve as the input
+    folder of other jobs wherever real texts must not be used.
     """
     folder = layout.output_folder(spark, output_dir, "synthetic_tasks_build")
     slots = read_tasks(spark, input_dir).select("task_id", "team").distinct()

@@ -67,7 +67,8 @@ def compile_report(spark: SparkSession, folder: str) -> DataFrame:
         **{job: (f"{folder}/{layout.METRICS}/{job}", _comparison_items) for job in TRAINING_JOBS},
         "workload": (f"{folder}/{layout.AGENT_PROFILES}", _workload_items),
     }
-    sections, missing = [small_table(spark, [], _REPORT_SCHEMA)], []
+    sections = [small_table(spark, [], _REPORT_SCHEMA)]
+    missing = []
     for section, (path, items) in sources.items():
         if is_complete(spark, path):
             sections.append(items(spark, path).select(F.lit(section), "item", "value"))
@@ -82,7 +83,11 @@ def compile_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the cleaned tasks, the profiles and the metrics of the logged runs, and compile the report from them."""
+    """Save the cleaned tasks, the profiles and the metrics of the logged runs, and compile the report from them.
+
+    One text ``value`` per ``section`` and ``item``: facts about the data set, the latest comparison of each
+    training job with its best model, and the range of workloads.
+    """
     folder = layout.output_folder(spark, output_dir, "metrics_summary")
 
     def save_history() -> None:

@@ -47,8 +47,9 @@ def triage_batch(
 ) -> DataFrame:
     """Triage every new task with the models and profiles saved in ``model_dir``.
 
-    Without ``model_dir``, starter models are first trained on the history and saved in the output folder.
-    Saves the predictions as a table and as CSV, and sets submissions without text aside.
+    The category is predicted from the text, the priority from the text and that category, and the assignee from
+    both under frozen workloads; the reporter's labels are ignored. Saves ``predictions`` as a table and as CSV, and
+    sets submissions without text aside. Without ``model_dir``, starter models are first trained on the history.
     """
     folder = layout.output_folder(spark, output_dir, "triage_batch")
     triage = Triage.load(spark, model_dir or save_starter_models(spark, input_dir, f"{folder}/starter_models"))

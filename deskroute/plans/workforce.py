@@ -42,23 +42,39 @@ def save_profiles(cleaned_tasks: DataFrame, folder: str) -> DataFrame:
 
 
 def agent_profiles_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build every agent's workload and category affinities from the history, and save them as JSON per team."""
+    """Build every agent's workload and category affinities from the history, and save them as JSON per team.
+
+    Returns a row for each agent and each category that occurs in the team, zeros included. Workload is the number
+    of the agent's cleaned tasks, with or without category, and affinity is a category's share of it. The saved
+    ``agent_profiles`` list the busiest agent first and replace earlier ones.
+    """
     folder = layout.output_folder(spark, output_dir, "agent_profiles_build")
     return save_profiles(cleaned(read_tasks(spark, input_dir), "team", "assignee", "category"), folder)
 
 
 def agent_workload(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare every agent's workload with the team average and flag the overloaded."""
+    """Compare every agent's workload with the team average and flag the overloaded.
+
+    One row per agent. Overloaded means strictly above 1.15 times the average; unassigned tasks count for nobody.
+    """
     return workload_table(cleaned(read_tasks(spark, input_dir), "team", "assignee"))
 
 
 def team_load_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise how evenly work is spread within each team."""
+    """Summarise how evenly work is spread within each team.
+
+    One row per team with the range, mean and population standard deviation of its workloads, which are null if it
+    never assigns.
+    """
     return load_summary(cleaned(read_tasks(spark, input_dir), "team", "assignee"))
 
 
 def profile_files_read(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten each team's latest valid profile file; invalid files go to ``rejected_profile_files``."""
+    """Flatten each team's latest valid profile file; invalid files go to ``rejected_profile_files``.
+
+    One row per agent in the file's workload object and category that it lists for any of them; an affinity that is
+    not stored is 0. A broken newer file does not hide an older valid one.
+    """
     folder = layout.output_folder(spark, output_dir, "profile_files_read")
     write_table(profile_json.rejected_files(_parsed_files(spark, input_dir)), f"{folder}/rejected_profile_files")
     rows = profiles.affinity_rows(saved_profiles(spark, input_dir))
@@ -66,10 +82,16 @@ def profile_files_read(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def team_roster(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show each team's roster from its saved profile, busiest agent first."""
+    """Show each team's roster from its saved profile, busiest agent first.
+
+    One row per agent in the workload object, with the name in title case for display.
+    """
     return profiles.roster(saved_profiles(spark, input_dir))
 
 
 def agent_affinity_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show each team's saved affinities with agents as rows and categories as columns."""
+    """Show each team's saved affinities with agents as rows and categories as columns.
+
+    One row per agent in the affinity object. Values are shown as stored, and one that is not stored is null.
+    """
     return profiles.affinity_matrix(profile_json.current_documents(_parsed_files(spark, input_dir)))

@@ -2,7 +2,10 @@
 
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-_ID, _TEXT, _NUMBER, _TIME = LongType(), StringType(), DoubleType(), TimestampNTZType()
+_ID = LongType()
+_TEXT = StringType()
+_NUMBER = DoubleType()
+_TIME = TimestampNTZType()
 
 
 def _schema(**columns: DataType) -> StructType:

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Noting the Python call site of every expression costs several round trips to the JVM each time.
+_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The jobs themselves run on any session."""
-    builder = SparkSession.builder.appName("deskroute").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("deskroute").config(map=_SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=settings or {}).getOrCreate()

@@ -38,7 +38,8 @@ def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequen
     A table of files may also be given as the files themselves, in a folder ``<table>`` with a subfolder per team.
     """
     declared = {field.name: field.dataType for field in INPUT_SCHEMAS[table]}
-    parquet_path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
+    parquet_path = f"{input_dir}/{table}.parquet"
+    csv_path = f"{input_dir}/{table}.csv"
     if exists(spark, parquet_path):
         rows = spark.read.parquet(parquet_path)
         differing = [field.name for field in rows.schema if declared.get(field.name, field.dataType) != field.dataType]

@@ -14,7 +14,8 @@ from deskroute.plans.workforce import history_profiles
 from deskroute.schemas import ARRIVAL_ORDER
 from deskroute.sources.layout import output_folder
 from deskroute.sources.storage import materialize, persisted
-from deskroute.streaming.intake import first_deliveries, rejected_table
+from deskroute.streaming.copies import first_deliveries
+from deskroute.streaming.intake import rejected_table
 from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
@@ -69,7 +70,8 @@ def assignment_job(folder: str, profiles: DataFrame) -> StreamJob:
         return first_deliveries(submissions.select("team", *ARRIVAL_ORDER, "category", "priority"))
 
     def assign(rows: DataFrame, batch: int) -> None:
-        spark, teams = rows.sparkSession, rows.select("team").distinct()
+        spark = rows.sparkSession
+        teams = rows.select("team").distinct()
         earlier = loads.read(spark, before=batch, matching=teams)
         log.append(assign_in_order(rows, profiles.join(teams, "team", "semi"), ARRIVAL_ORDER, earlier), batch)
         received = tasks_received(log.read_batches(spark, [batch])).select(*earlier.columns)
@@ -85,7 +87,10 @@ def stream_triage(
     model_dir: str | None = None,
     inbox: str | None = None,
 ) -> DataFrame:
-    """Stream the new tasks through triage. Without ``model_dir``, starter models are trained beforehand."""
+    """Stream the new tasks through triage. Without ``model_dir``, starter models are trained beforehand.
+
+    The predictions equal those of ``triage_batch`` with the same models. Submissions without text are set aside.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_triage')}/live_triage"
     triage = Triage.load(spark, model_dir or save_starter_models(spark, input_dir, f"{folder}/starter_models"))
     triage_job(folder, triage).run(spark, input_dir, ARRIVAL_ORDER, inbox)
@@ -95,7 +100,11 @@ def stream_triage(
 def stream_assign_greedy(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Stream the new tasks to agents, from empty desks, keeping loads across batches and restarts."""
+    """Stream the new tasks to agents, from empty desks, keeping loads across batches and restarts.
+
+    As long as first deliveries come in order of arrival, the log equals that of ``assign_greedy``. A decision is
+    never revised, and a redelivery changes no load.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_assign_greedy')}/live_assignment"
     profiles = materialize(starting_idle(history_profiles(spark, input_dir)))
     assignment_job(folder, profiles).run(spark, input_dir, ARRIVAL_ORDER, inbox)

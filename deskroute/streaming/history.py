@@ -9,6 +9,7 @@ from deskroute.schemas import TASKS, ddl
 from deskroute.sources.inputs import read_tasks
 from deskroute.sources.layout import output_folder
 from deskroute.sources.task_csv import accepted_records, parse_exports, rejected_records
+from deskroute.streaming.copies import first_deliveries
 from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable, newest_per_key
 
@@ -40,7 +41,7 @@ def profile_updates_job(folder: str) -> StreamJob:
 
     def once_each(tasks: DataFrame) -> DataFrame:
         countable = tasks.where(F.col("assignee").isNotNull() & has_text("description"))
-        return countable.select("task_id", "team", "assignee", "category").dropDuplicates(["task_id"])
+        return first_deliveries(countable.select("task_id", "team", "assignee", "category"), "task_id")
 
     def add_to_profiles(rows: DataFrame, batch: int) -> None:
         added = count_by_category(rows)
@@ -65,7 +66,10 @@ def export_merge_job(folder: str) -> StreamJob:
 def stream_agent_profiles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Stream the task history into stored agent profiles, without ever rebuilding them."""
+    """Stream the task history into stored agent profiles, without ever rebuilding them.
+
+    Each assigned task with text counts once. The result has a row per agent and category that they have tasks in.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_agent_profiles')}/live_profiles"
     profile_updates_job(folder).run(spark, input_dir, ["task_id"], inbox)
     return profiles_table(folder).read(spark).where(F.col("category").isNotNull())
@@ -74,7 +78,12 @@ def stream_agent_profiles(
 def task_exports_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Store the task history and upsert the uploaded files into it; the newest version of a task wins whole."""
+    """Store the task history and upsert the uploaded files into it; the newest version of a task wins whole.
+
+    Newest means the latest export time, then the latest upload, then the last record of a file, so a late upload of
+    an old file undoes nothing. One row per task, with the winning ``export_id``, which is null if no file touched
+    it.
+    """
     folder = f"{output_folder(spark, output_dir, 'task_exports_merge')}/live_tasks"
     tasks_table(folder).initialize(read_tasks(spark, input_dir).distinct())
     export_merge_job(folder).run(spark, input_dir, ["export_id"], inbox)

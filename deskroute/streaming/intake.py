@@ -7,6 +7,7 @@ from deskroute.functions.text import has_text, title_from
 from deskroute.operators.cleaning import blank_submissions
 from deskroute.schemas import ARRIVAL_ORDER, SUBMISSIONS, ddl
 from deskroute.sources.layout import output_folder
+from deskroute.streaming.copies import first_deliveries
 from deskroute.streaming.runner import StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
@@ -15,11 +16,6 @@ __all__ = ["stream_daily_breakdown", "stream_intake"]
 NO_LABEL = "(none)"
 
 
-def first_deliveries(submissions: DataFrame) -> DataFrame:
-    """Each submission once. There is no watermark, because no delay makes a redelivery new or a row unwanted."""
-    return submissions.dropDuplicates(["submission_id"])
-
-
 def accepted_table(folder: str) -> AppendTable:
     """The submissions that have text, with their title."""
     return AppendTable(f"{folder}/accepted", f"{ddl(SUBMISSIONS)}, title string")
@@ -65,7 +61,11 @@ def daily_breakdown_job(folder: str) -> StreamJob:
 def stream_intake(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Stream the new tasks in: drop redeliveries, reject blank texts and give the rest a title."""
+    """Stream the new tasks in: drop redeliveries, reject blank texts and give the rest a title.
+
+    Submissions are appended to the ``accepted`` or, with a reason, to the ``rejected`` table. The result lists each
+    once with its status.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_intake')}/intake"
     intake_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     accepted = accepted_table(folder).read(spark).withColumn("status", F.lit("accepted"))
@@ -76,7 +76,10 @@ def stream_intake(
 def stream_daily_breakdown(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Stream the new tasks into daily counts by category and priority, however late they arrive."""
+    """Stream the new tasks into daily counts by category and priority, however late they arrive.
+
+    A submission with text counts once, on the day its sender gives. A missing label counts as ``(none)``.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream_daily_breakdown')}/daily_breakdown"
     daily_breakdown_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     return daily_counts_table(folder).read(spark)

@@ -73,7 +73,9 @@ class StreamJob:
 
         Run again, it continues with the deliveries that are still outstanding.
         """
-        spark, pending, inbox = rows.sparkSession, f"{self.folder}/pending", f"{self.folder}/inbox"
+        spark = rows.sparkSession
+        pending = f"{self.folder}/pending"
+        inbox = f"{self.folder}/inbox"
         if not is_complete(spark, pending):
             write_table(_with_delivery(rows, order), pending, partition_by="delivery")
         outstanding = subfolders(spark, pending)
@@ -92,10 +94,11 @@ class StreamJob:
 
 
 def _with_delivery(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``delivery``, a zero-padded number that rises with ``order``."""
+    """Add ``delivery``, a zero-padded number that rises with ``order``. Copies of a row may span several."""
     partitions = max(rows.rdd.getNumPartitions(), 1)
     deliveries = max(math.ceil(partitions / MOST_PARTITIONS_PER_BATCH), FEWEST_BACKFILL_BATCHES)
     files_each = math.ceil(partitions / deliveries)
     number = F.floor(F.spark_partition_id() / files_each)
-    ranges = rows.repartitionByRange(deliveries * files_each, *order)
-    return ranges.withColumn("delivery", F.format_string("%06d", number))
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(deliveries * files_each, *order, "place").drop("place")
+    return ranges.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))

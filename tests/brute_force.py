@@ -38,7 +38,8 @@ def desks(tasks: list[dict]) -> dict[str, dict[str, Counter]]:
 
 def ranking(request: dict, desk: dict[str, Counter], loads: dict[str, int]) -> list[tuple[str, float]]:
     """The agents with their scores, best first; equal scores keep the order of ``loads``."""
-    mean, pressing = sum(loads.values()) / len(loads), request["priority"] in {"High", "Urgent"}
+    mean = sum(loads.values()) / len(loads)
+    pressing = request["priority"] in {"High", "Urgent"}
     scored = []
     for name, load in loads.items():
         share = 0.0 if request["category"] is None else desk[name][request["category"]] / desk[name].total()
@@ -65,6 +66,7 @@ def accuracy(rows: list[dict], true: str, predicted: str) -> float:
 
 
 def weighted_f1(rows: list[dict], true: str, predicted: str) -> float:
-    support, guessed = Counter(row[true] for row in rows), Counter(row[predicted] for row in rows)
+    support = Counter(row[true] for row in rows)
+    guessed = Counter(row[predicted] for row in rows)
     hits = Counter(row[true] for row in rows if row[true] == row[predicted])
     return sum(size * 2 * hits[label] / (size + guessed[label]) for label, size in support.items()) / len(rows)

@@ -1,17 +1,21 @@
 """Every job that has an exact result agrees with its SQL statement, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from deskroute.jobs import all_jobs
+from deskroute.session import run_together
 from tests.support import assert_same_rows, rows_of, sql_rows, statement_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_job_agrees_with_sql(spark, request, tables, name):
-    job, input_dir = EXACT_JOBS[name], request.getfixturevalue(f"{tables}_dir")
-    expected = sql_rows(input_dir, statement_of(job))
-    assert expected or tables == "empty"
-    assert_same_rows(rows_of(job(spark, input_dir)), expected)
+@pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+def test_job_agrees_with_sql(spark, sample_dir, awkward_dir, empty_dir, job):
+    def compare(input_dir: str) -> None:
+        expected = sql_rows(input_dir, statement_of(job))
+        assert expected or input_dir == empty_dir
+        assert_same_rows(rows_of(job(spark, input_dir)), expected)
+
+    run_together(spark, [partial(compare, input_dir) for input_dir in (sample_dir, awkward_dir, empty_dir)])

@@ -77,19 +77,22 @@ def test_worked_example_in_order(spark):
         (None, "High", "arjun", -0.6),
         ("Backend", "Low", "priya", -0.368035),
     ]
-    requests, profiles = requests_for(spark, *(step[:2] for step in trace)), profiles_of(spark, EXAMPLE_TEAM)
+    requests = requests_for(spark, *(step[:2] for step in trace))
+    profiles = profiles_of(spark, EXAMPLE_TEAM)
     log = assign_in_order(requests, starting_idle(profiles), ["submission_id"]).orderBy("seq").collect()
     assert [(row.category, row.priority, row.assignee, round(row.score, 6)) for row in log] == trace
 
 
 def test_penalty_spares_an_overloaded_specialist(spark):
-    team, labels = {"a": (0, 12), "b": (6, 2)}, [("Bug", "Low"), ("Bug", "Urgent"), ("Bug", "urgent")]
+    team = {"a": (0, 12), "b": (6, 2)}
+    labels = [("Bug", "Low"), ("Bug", "Urgent"), ("Bug", "urgent")]
     assert [row.assignee for row in advice(spark, team, *labels)] == ["a", "b", "a"]
     assert [row.assignee for row in advice(spark, team, *labels, rule=ScoringRule(urgency_penalty=0.0))] == ["a"] * 3
 
 
 def test_ties_go_by_name_or_by_place_in_the_list(spark):
-    team, rule = {"a": (1,), "b": (3,)}, ScoringRule(workload_weight=0.0)
+    team = {"a": (1,), "b": (3,)}
+    rule = ScoringRule(workload_weight=0.0)
     assert advice(spark, team, ("Backend", "Low"), rule=rule, style=routing.PLANNING)[0].assignee == "a"
     assert advice(spark, team, ("Backend", "Low"), rule=rule, style=routing.SERVING)[0].assignee == "b"
 
@@ -97,14 +100,16 @@ def test_ties_go_by_name_or_by_place_in_the_list(spark):
 @pytest.fixture(scope="module")
 def backlog(spark):
     """Tasks and requests of which one team holds a third, with a team that has no agents."""
-    chance, teams = random.Random(8), ["hot"] * 4 + ["warm"] * 3 + ["a", "b", "c", "d", "nobody"]
+    chance = random.Random(8)
+    teams = ["hot"] * 4 + ["warm"] * 3 + ["a", "b", "c", "d", "nobody"]
 
     def row(number: int) -> dict:
         labels = {"category": chance.choice([*CATEGORIES, None]), "priority": chance.choice(["Low", "High", None])}
         return {"submission_id": number, "team": chance.choice(teams)} | labels
 
     tasks = [row(n) | {"assignee": chance.choice(["x", "Y", "é", "z", None])} for n in range(300)]
-    tasks, requests = [task for task in tasks if task["team"] != "nobody"], [row(n) for n in range(900)]
+    tasks = [task for task in tasks if task["team"] != "nobody"]
+    requests = [row(n) for n in range(900)]
     table = small_table(spark, [task.values() for task in tasks], f"{REQUESTS}, assignee string")
     frame = small_table(spark, [request.values() for request in chance.sample(requests, len(requests))], REQUESTS)
     return frame, starting_idle(build_profiles(table)), brute_force.hand_out(requests, tasks, "submission_id")
@@ -137,11 +142,14 @@ def test_final_loads_include_idle_agents(spark, tmp_path):
 
 def test_random_assignment_is_uniform_within_each_team(spark, input_dir):
     desks = brute_force.desks(brute_force.cleaned_tasks(input_dir))
-    drawn, statistic, freedom = rows_of(assignment.assign_random(spark, input_dir)), 0.0, 0
+    drawn = rows_of(assignment.assign_random(spark, input_dir))
+    statistic = 0.0
+    freedom = 0
     expected_ids = [row["submission_id"] for row in brute_force.submissions(input_dir)]
     assert sorted(row["submission_id"] for row in drawn) == sorted(expected_ids)
     for team, rows in brute_force.grouped(drawn, "team").items():
-        received, agents = Counter(row["assignee"] for row in rows), desks.get(team, [None])
+        received = Counter(row["assignee"] for row in rows)
+        agents = desks.get(team, [None])
         assert set(received) <= set(agents)
         fair_share = len(rows) / len(agents)
         statistic += sum((received[agent] - fair_share) ** 2 / fair_share for agent in agents)
@@ -150,9 +158,11 @@ def test_random_assignment_is_uniform_within_each_team(spark, input_dir):
 
 
 def assert_balance(teams: list[dict], backlog: list[dict], history: list[dict], folder) -> None:
-    log, desks = brute_force.hand_out(backlog, history, "task_id"), brute_force.desks(history)
+    log = brute_force.hand_out(backlog, history, "task_id")
+    desks = brute_force.desks(history)
     assert_same_rows(saved_rows(folder / "scored_log"), log)
-    scored, agents = Counter((row["team"], row["assignee"]) for row in log), saved_rows(folder / "tasks_per_agent")
+    scored = Counter((row["team"], row["assignee"]) for row in log)
+    agents = saved_rows(folder / "tasks_per_agent")
     assert sorted(row["team"] for row in teams) == sorted(desks)
     for row in teams:
         by_score = [scored[row["team"], agent] for agent in desks[row["team"]]]

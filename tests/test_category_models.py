@@ -25,7 +25,8 @@ def test_training_saves_the_better_model_and_its_reports(spark, sample_dir, tmp_
     labelled = [task for task in preprocessed_tasks(sample_dir) if task["category"] in CATEGORIES]
     assert bayes.train_rows + bayes.test_rows == svm.train_rows + svm.test_rows == len(labelled)
 
-    best, model = svm if svm.is_best else bayes, CategoryModel.load(spark, f"{tmp_path}/category_model")
+    best = svm if svm.is_best else bayes
+    model = CategoryModel.load(spark, f"{tmp_path}/category_model")
     again = rows_of(model.predict(held_out_part(with_subset(labelled_texts(spark, sample_dir), "category"))))
     assert (model.name, len(again)) == (best.model, best.test_rows)
     assert accuracy(again, "category", "predicted_category") == pytest.approx(best.accuracy, abs=1e-12)
@@ -37,8 +38,11 @@ def test_training_saves_the_better_model_and_its_reports(spark, sample_dir, tmp_
 
 def least_objective(vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, width: int) -> np.ndarray:
     """A lower bound on each category's objective: the value of a feasible point of its dual problem."""
-    alphas, weights = np.zeros(signs.shape), np.zeros((width, signs.shape[1]))
-    imbalance, offset, chance = np.zeros(signs.shape[1]), np.zeros(signs.shape[1]), random.Random(0)
+    alphas = np.zeros(signs.shape)
+    weights = np.zeros((width, signs.shape[1]))
+    imbalance = np.zeros(signs.shape[1])
+    offset = np.zeros(signs.shape[1])
+    chance = random.Random(0)
     for _ in range(60):
         for row in chance.sample(range(len(vectors)), len(vectors)):
             (terms, values), sign = vectors[row], signs[row]

@@ -16,7 +16,8 @@ from tests.support import rows_of, session_settings, sql_rows
 
 
 def assert_frequent_terms(estimates, counts: dict[str, int], size: int, per_error: int) -> None:
-    estimated, error = dict(estimates.collect()), math.ceil(sum(counts.values()) / per_error)
+    estimated = dict(estimates.collect())
+    error = math.ceil(sum(counts.values()) / per_error)
     cut = sorted(counts.values(), reverse=True)[size - 1] if len(counts) >= size else 0
     assert len(estimated) == min(size, len(counts))
     assert all(0 <= counts[term] - estimate <= error for term, estimate in estimated.items())
@@ -50,7 +51,8 @@ def test_sketched_quartiles_are_close_in_rank(spark, input_dir):
         [row], hours = found.pop(key), sorted(task["resolution_hours"] for task in tasks)
         assert (row["value_count"], row["min_hours"], row["max_hours"]) == (len(hours), hours[0], hours[-1])
         for name, fraction in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]:
-            first, last = math.floor((fraction - 0.01) * len(hours)) - 1, math.ceil((fraction + 0.01) * len(hours))
+            first = math.floor((fraction - 0.01) * len(hours)) - 1
+            last = math.ceil((fraction + 0.01) * len(hours))
             assert hours[max(first, 0)] <= row[name] <= hours[min(last, len(hours) - 1)]
     assert not found
 

@@ -26,7 +26,8 @@ def test_cleaning_replaces_its_table_and_exports_texts_intact(spark, tiny_dir, a
 
 def test_preprocessing_reports_losses_and_a_preview(spark, awkward_dir, tmp_path):
     preparation.tasks_preprocess(spark, awkward_dir, str(tmp_path))
-    cleaned, kept = brute_force.cleaned_tasks(awkward_dir), brute_force.preprocessed_tasks(awkward_dir)
+    cleaned = brute_force.cleaned_tasks(awkward_dir)
+    kept = brute_force.preprocessed_tasks(awkward_dir)
     assert list(saved_rows(tmp_path / "preprocessed_tasks")[0]) == [*cleaned[0], "clean_text"]
     assert int(exported_rows(tmp_path / "preprocessing_counts")[0]["rows_dropped"]) == len(cleaned) - len(kept) > 0
     preview = [(int(row["task_id"]), row["clean_text"]) for row in exported_rows(tmp_path / "preprocessing_preview")]

@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, rows_of, sql_rows, write_inputs
 def test_uploads_are_cut_as_the_csv_module_cuts_them(spark, tmp_path):
     chance = random.Random(11)
     files = [{"export_id": n, "team": "t", "exported_at": START, "csv_text": csv_file(chance)} for n in range(60)]
-    texts, expected = ["title", "description", "assignee", "deadline"], []
+    texts = ["title", "description", "assignee", "deadline"]
+    expected = []
     for file in files:
         header, *records = filter(None, csv.reader(io.StringIO(file["csv_text"].removeprefix("\N{BOM}"), newline="")))
         for number, record in enumerate(records, start=1):
@@ -100,7 +101,8 @@ def test_synthetic_labels_follow_their_mix_and_noise(invented):
     misfiled = [(topic, task["category"]) for topic, task in zip(topics, invented) if topic != task["category"]]
     assert len(misfiled) / len(invented) == pytest.approx(synthetic.MISFILED_SHARE, abs=0.006)
     assert all(category in synthetic.MISFILED_AS[topic] for topic, category in misfiled)
-    sizes, mix = Counter(topics), Counter(zip(topics, (task["priority"] for task in invented)))
+    sizes = Counter(topics)
+    mix = Counter(zip(topics, (task["priority"] for task in invented)))
     for topic in CATEGORIES:
         assert sizes[topic] / len(invented) == pytest.approx(1 / 7, abs=0.01)
         shares = [100 * mix[topic, level] / sizes[topic] for level in PRIORITIES]
@@ -109,7 +111,8 @@ def test_synthetic_labels_follow_their_mix_and_noise(invented):
 
 def test_synthetic_dates_hours_and_titles(invented):
     for task in invented:
-        created, due = date.fromisoformat(task["created_date"]), date.fromisoformat(task["deadline"])
+        created = date.fromisoformat(task["created_date"])
+        due = date.fromisoformat(task["deadline"])
         assert 0 <= (created - synthetic.FIRST_DAY).days < synthetic.CALENDAR_DAYS
         assert (due - created).days - synthetic.DAYS_ALLOWED[task["priority"]] in synthetic.DAYS_JITTER
         assert task["title"] == task["description"][:40]

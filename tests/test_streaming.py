@@ -44,10 +44,12 @@ def failing_last_write(write_table):
 
 @pytest.mark.parametrize("job, statement, table, order", STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
 def test_late_copies_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, job, statement, table, order):
-    chance, rows = random.Random(9), sql_rows(awkward_dir, f"FROM (SELECT DISTINCT * FROM {table}) ORDER BY {order}")
+    chance = random.Random(9)
+    rows = sql_rows(awkward_dir, f"FROM (SELECT DISTINCT * FROM {table}) ORDER BY {order}")
 
     def deliver(number: int) -> None:
-        start, end = number * len(rows) // 3, (number + 1) * len(rows) // 3
+        start = number * len(rows) // 3
+        end = (number + 1) * len(rows) // 3
         delivery = rows[start:end] + chance.choices(rows[:end], k=len(rows) // 4)
         write_rows(tmp_path / f"inbox/{number}.parquet", table, chance.sample(delivery, len(delivery)))
 
@@ -66,7 +68,8 @@ def test_late_copies_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, jo
 
 def test_backfill_resumes_after_a_batch_that_was_stored_but_not_committed(spark, awkward_dir, tmp_path):
     job = dispatch.assignment_job(str(tmp_path), starting_idle(history_profiles(spark, awkward_dir)))
-    submissions, log = read_input(spark, awkward_dir, "submissions"), dispatch.assignment_log(str(tmp_path))
+    submissions = read_input(spark, awkward_dir, "submissions")
+    log = dispatch.assignment_log(str(tmp_path))
 
     def store_then_fail(rows, batch):
         job.store(rows, batch)
@@ -82,7 +85,8 @@ def test_backfill_resumes_after_a_batch_that_was_stored_but_not_committed(spark,
 
 
 def test_a_running_stream_follows_its_inbox(spark, awkward_dir, tmp_path):
-    rows, folder = brute_force.submissions(awkward_dir), f"{tmp_path}/out"
+    rows = brute_force.submissions(awkward_dir)
+    folder = f"{tmp_path}/out"
     write_rows(tmp_path / "inbox/0.parquet", "submissions", rows[:100])
     write_rows(tmp_path / "1.parquet", "submissions", rows[50:])
     query = intake.daily_breakdown_job(folder).start(spark, f"{tmp_path}/inbox")

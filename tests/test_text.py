@@ -19,7 +19,8 @@ STEMS = {
     "dies": "die", "dying": "die", "skies": "sky", "news": "news", "proceed": "proceed", "additionally": "addit",
     "geology": "geolog", "hopefully": "hope", "using": "use", "delay": "delay", "cried": "cri",
 }
-NO_BREAK_SPACE, ZERO_WIDTH_SPACE = "\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}"
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 
 def test_published_stems():
@@ -60,7 +61,8 @@ def test_a_long_text_is_read_to_its_end(spark):
 
 
 def test_cheap_filter_agrees_with_the_word_list(spark):
-    chance, pieces = random.Random(3), ["the", "THE", "re", "a", "n", "d", "where", "by", " ", " ", "1", "é", "İ", "\n"]
+    chance = random.Random(3)
+    pieces = ["the", "THE", "re", "a", "n", "d", "where", "by", " ", " ", "1", "é", "İ", "\n"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(500)]
     pairs = evaluate(spark, F.struct(text.has_content_word("value"), F.size(text.content_words("value")) > 0), texts)
     assert {tuple(pair) for pair in pairs} == {(True, True), (False, False)}

@@ -100,7 +100,8 @@ def test_chain_resumes_to_the_ledger_of_an_unbroken_run(spark, awkward_dir, tmp_
     sections = {row["section"] for row in saved_rows(tmp_path / "report/summary")}
     assert sections == {"dataset", "category", "priority", "workload"}
 
-    cleaned, intake = brute_force.cleaned_tasks(awkward_dir), grouped(sql_rows(awkward_dir, STREAM_INTAKE), "status")
+    cleaned = brute_force.cleaned_tasks(awkward_dir)
+    intake = grouped(sql_rows(awkward_dir, STREAM_INTAKE), "status")
     members = {
         "raw_rows": grouped(saved_rows(f"{awkward_dir}/tasks.parquet"), "team"),
         "cleaned_tasks": grouped(cleaned, "team"),
