@@ -8,8 +8,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.operators.profiling import value_counts
-
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 
@@ -18,7 +16,9 @@ _NEGLIGIBLE_DENSITY = 1e-12
 
 def frequencies(tasks: DataFrame, measure: Column) -> DataFrame:
     """Each non-null ``value`` of the measure with its ``task_count``."""
-    return value_counts(tasks.select(measure.cast("long").alias("value")), "value")
+    values = tasks.select(measure.cast("long").alias("value"))
+    # A filter on the value itself would be pushed down and compute the measure a second time.
+    return values.groupBy("value").agg(F.count("value").alias("task_count")).where(F.col("task_count") > 0)
 
 
 def describe(counts: DataFrame) -> DataFrame:

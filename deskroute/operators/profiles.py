@@ -30,34 +30,30 @@ def affinity_for(category: str) -> Column:
     return F.coalesce(F.try_element_at("affinities", F.col(category)), F.lit(0.0))
 
 
-def count_by_category(tasks: DataFrame) -> DataFrame:
+def count_by_category(tasks: DataFrame, *more_counts: Column) -> DataFrame:
     """The ``category_tasks`` of every agent and category, the null category included."""
     assigned = tasks.where(F.col("assignee").isNotNull()).withColumnRenamed("assignee", "agent")
-    return assigned.groupBy(*AGENT, "category").agg(F.count("*").alias("category_tasks"))
+    return assigned.groupBy(*AGENT, "category").agg(F.count("*").alias("category_tasks"), *more_counts)
 
 
-def profiles_from_counts(counts: DataFrame) -> DataFrame:
-    """Profiles from the ``category_tasks`` per agent and category, listed busiest first."""
+def profiles_from_counts(counts: DataFrame, load: str = "category_tasks") -> DataFrame:
+    """Profiles from the counts per agent and category, listed busiest first. ``load`` adds up to the workload."""
     labelled = F.when(F.col("category").isNotNull(), F.struct("category", "category_tasks"))
     # The counts are small enough to gather by team, which later windows and joins on the team reuse.
     agents = counts.repartition("team").groupBy(*AGENT).agg(
-        F.sum("category_tasks").alias("workload"),
+        F.sum("category_tasks").alias("all_tasks"),
+        F.sum(load).alias("workload"),
         F.map_from_entries(F.sort_array(F.collect_list(labelled))).alias("counts"),
     )
-    shares = F.transform_values("counts", lambda _, count: count / F.col("workload"))
+    shares = F.transform_values("counts", lambda _, count: count / F.col("all_tasks"))
     return agents.select(*AGENT, "workload", shares.alias("affinities"), _busiest_first().alias("list_position"))
 
 
-def build_profiles(tasks: DataFrame) -> DataFrame:
-    """Profiles from cleaned tasks, taking each agent's whole history as their workload."""
-    return profiles_from_counts(count_by_category(tasks))
-
-
-def with_workload_from(profiles: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The same agents and affinities, with only the given tasks as their workload."""
-    held = tasks.groupBy("team", F.col("assignee").alias("agent")).agg(F.count("*").alias("workload"))
-    reloaded = profiles.drop("workload").join(held, AGENT, "left").fillna(0, "workload")
-    return reloaded.withColumn("list_position", _busiest_first())
+def build_profiles(tasks: DataFrame, is_open: Column | None = None) -> DataFrame:
+    """Profiles from cleaned tasks. The workload is the agent's whole history, or else the tasks that are open."""
+    if is_open is None:
+        return profiles_from_counts(count_by_category(tasks))
+    return profiles_from_counts(count_by_category(tasks, F.count_if(is_open).alias("open_tasks")), "open_tasks")
 
 
 def with_workload_and_affinity(counts: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskroute.functions.draws import DEFAULT_SEED, pick, uniform
 from deskroute.labels import CATEGORIES, PRIORITIES, is_urgent
 from deskroute.operators.scoring import DEFAULT_RULE, ScoringRule, explanation, with_score, with_team_average
 from deskroute.operators.skew import salted_lookup
+from deskroute.sources.inputs import small_table
 
 KIND = ["team", "category", "urgent"]
 UNKNOWN_CATEGORY = "(unknown)"
@@ -108,33 +109,32 @@ def sweep_weights(
 ) -> DataFrame:
     """How the recommendations under ``rule`` shift for each combination of the grid's values for its fields.
 
-    The grid must include the rule's own values. Overload is always judged by the rule's own threshold.
+    One aggregation finds the winners under all combinations. Overload is always judged by the rule's own threshold.
     """
-    if any(getattr(rule, name) not in values for name, values in grid.items()):
-        raise ValueError("The grid must include the values of the rule that it is compared with.")
-    settings = F.array(
-        *(
-            F.struct(*(F.lit(float(value)).alias(name) for name, value in zip(grid, values, strict=True)))
-            for values in itertools.product(*grid.values())
-        )
+    combinations = list(itertools.product(*grid.values()))
+
+    def winner(variant: ScoringRule) -> Column:
+        return F.min(F.struct(-variant.score(), "agent", "affinity", "overloaded"))
+
+    candidates = with_score(_candidates(_with_urgency(requests).groupBy(*KIND).count(), profiles), rule)
+    variants = [replace(rule, **dict(zip(grid, values, strict=True))) for values in combinations]
+    kinds = candidates.withColumn("overloaded", rule.is_overloaded()).groupBy(*KIND, "count").agg(
+        winner(rule)["agent"].alias("usual_agent"), F.array(*map(winner, variants)).alias("winners")
     )
-    candidates = _candidates(_with_urgency(requests).groupBy(*KIND).count(), profiles).select("*", F.inline(settings))
-    scored = with_score(candidates, replace(rule, **{name: F.col(name) for name in grid}))
-    is_own_setting = F.array(*grid) == F.lit([float(getattr(rule, name)) for name in grid])
-    own_choice = F.max(F.when(is_own_setting, F.col("agent"))).over(Window.partitionBy(*KIND))
     count = F.col("count")
-    outcomes = _winners(scored, _best_first("agent", *KIND, *grid)).select(
-        *grid,
-        count.alias("assigned"),
-        F.when(F.col("agent") != own_choice, count).alias("changed"),
-        F.when(F.col("urgent") & rule.is_overloaded(), count).alias("urgent_to_overloaded"),
-        (count * F.col("affinity")).alias("affinity_sum"),
+    totals = kinds.select("*", F.posexplode_outer("winners").alias("combination", "winner")).groupBy("combination").agg(
+        F.sum(count).alias("assigned"),
+        F.sum(F.when(F.col("winner.agent") != F.col("usual_agent"), count)).alias("changed"),
+        F.sum(F.when(F.col("urgent") & F.col("winner.overloaded"), count)).alias("urgent_to_overloaded"),
+        (F.sum(count * F.col("winner.affinity")) / F.sum(count)).alias("mean_affinity"),
     )
-    every_setting = requests.sparkSession.range(0, 1, numPartitions=1).select(F.inline(settings))
-    return outcomes.unionByName(every_setting, allowMissingColumns=True).groupBy(*grid).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("assigned", "changed", "urgent_to_overloaded")),
-        (F.sum("affinity_sum") / F.sum("assigned")).alias("mean_affinity"),
+    settings = small_table(
+        requests.sparkSession,
+        [(number, *values) for number, values in enumerate(combinations)],
+        ", ".join(["combination int", *(f"{name} double" for name in grid)]),
     )
+    swept = settings.join(totals, "combination", "left").drop("combination")
+    return swept.fillna(0, ["assigned", "changed", "urgent_to_overloaded"])
 
 
 def assign_at_random(

@@ -18,15 +18,24 @@ from deskroute.operators.profiles import AGENT, affinity_for
 class ScoringRule:
     """The weights of the score. An agent is overloaded above ``overload_threshold`` times the team average."""
 
-    affinity_weight: float | Column = 1.0
-    workload_weight: float | Column = 1.0
-    urgency_penalty: float | Column = 0.6
-    overload_threshold: float | Column = 1.15
+    affinity_weight: float = 1.0
+    workload_weight: float = 1.0
+    urgency_penalty: float = 0.6
+    overload_threshold: float = 1.15
 
     def is_overloaded(self) -> Column:
         """Whether ``workload`` is strictly above the threshold for the ``team_average``."""
         return F.col("workload") > F.col("team_average") * self.overload_threshold
 
+    def penalty(self) -> Column:
+        """What an ``urgent`` task costs an overloaded agent, and 0 for everyone else."""
+        return F.when(F.col("urgent") & self.is_overloaded(), self.urgency_penalty).otherwise(0.0)
+
+    def score(self) -> Column:
+        """The score from ``affinity``, ``normalized_load`` and the penalty."""
+        fit = F.col("affinity") * self.affinity_weight - F.col("normalized_load") * self.workload_weight
+        return fit - self.penalty()
+
 
 DEFAULT_RULE = ScoringRule()
 
@@ -39,10 +48,8 @@ def with_team_average(profiles: DataFrame) -> DataFrame:
 
 def with_score(candidates: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     """Add ``affinity``, ``penalty`` and ``score`` to pairs of a task (``category``, ``urgent``) and an agent."""
-    penalty = F.when(F.col("urgent") & rule.is_overloaded(), rule.urgency_penalty).otherwise(0.0)
-    fit = F.col("affinity") * rule.affinity_weight - F.col("normalized_load") * rule.workload_weight
-    terms = candidates.withColumns({"affinity": affinity_for("category"), "penalty": penalty})
-    return terms.withColumn("score", fit - F.col("penalty"))
+    pairs = candidates.withColumn("affinity", affinity_for("category"))
+    return pairs.withColumns({"penalty": rule.penalty(), "score": rule.score()})
 
 
 def versus_average() -> Column:

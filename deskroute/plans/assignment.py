@@ -7,7 +7,7 @@ from deskroute.operators import routing
 from deskroute.operators.cleaning import cleaned
 from deskroute.operators.greedy import assign_in_order, final_loads, starting_idle, tasks_received
 from deskroute.operators.policies import side_by_side, spread_reduction
-from deskroute.operators.profiles import build_profiles, with_workload_from
+from deskroute.operators.profiles import build_profiles
 from deskroute.operators.sampling import sample_per_team
 from deskroute.plans.workforce import history_profiles, saved_profiles
 from deskroute.schemas import ARRIVAL_ORDER
@@ -58,9 +58,8 @@ def assign_by_open_tasks(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``assign_recommend`` counts the whole history, which steers work away from whoever has closed the most.
     """
-    tasks = read_tasks(spark, input_dir)
-    is_open = F.col("resolution_hours").isNull()
-    profiles = with_workload_from(history_profiles(spark, input_dir), cleaned(tasks.where(is_open), "team", "assignee"))
+    tasks = cleaned(read_tasks(spark, input_dir), "team", "assignee", "category", "resolution_hours")
+    profiles = build_profiles(tasks, is_open=F.col("resolution_hours").isNull())
     return routing.recommend(_requests(spark, input_dir), profiles).select(*_RECOMMENDATION)
 
 

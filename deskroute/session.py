@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Noting the Python call site of every expression costs several round trips to the JVM each time.
-_SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression costs several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

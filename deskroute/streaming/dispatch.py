@@ -13,7 +13,7 @@ from deskroute.plans.triage import save_starter_models
 from deskroute.plans.workforce import history_profiles
 from deskroute.schemas import ARRIVAL_ORDER
 from deskroute.sources.layout import output_folder
-from deskroute.sources.storage import materialize, persisted
+from deskroute.sources.storage import MissingResultError, materialize, persisted
 from deskroute.streaming.copies import first_deliveries
 from deskroute.streaming.intake import rejected_table
 from deskroute.streaming.runner import StreamJob
@@ -72,14 +72,22 @@ def assignment_job(folder: str, profiles: DataFrame) -> StreamJob:
     def assign(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
         teams = rows.select("team").distinct()
-        earlier = loads.read(spark, before=batch, matching=teams)
-        log.append(assign_in_order(rows, profiles.join(teams, "team", "semi"), ARRIVAL_ORDER, earlier), batch)
-        received = tasks_received(log.read_batches(spark, [batch])).select(*earlier.columns)
-        loads.upsert(received.union(earlier).groupBy(*AGENT).agg(F.sum("new_tasks").alias("new_tasks")), batch)
+        with persisted(loads.read(spark, before=batch, matching=teams)) as earlier:
+            log.append(assign_in_order(rows, profiles.join(teams, "team", "semi"), ARRIVAL_ORDER, earlier), batch)
+            received = tasks_received(log.read_batches(spark, [batch])).select(*earlier.columns)
+            loads.upsert(received.union(earlier).groupBy(*AGENT).agg(F.sum("new_tasks").alias("new_tasks")), batch)
 
     return StreamJob("submissions", folder, requests, assign)
 
 
+def _starter_triage(spark: SparkSession, input_dir: str, model_dir: str) -> Triage:
+    """Train starter models when the stream first starts; a restart must go on with the same ones."""
+    try:
+        return Triage.load(spark, model_dir)
+    except MissingResultError:
+        return Triage.load(spark, save_starter_models(spark, input_dir, model_dir))
+
+
 def stream_triage(
     spark: SparkSession,
     input_dir: str,
@@ -92,7 +100,10 @@ def stream_triage(
     The predictions equal those of ``triage_batch`` with the same models. Submissions without text are set aside.
     """
     folder = f"{output_folder(spark, output_dir, 'stream_triage')}/live_triage"
-    triage = Triage.load(spark, model_dir or save_starter_models(spark, input_dir, f"{folder}/starter_models"))
+    if model_dir:
+        triage = Triage.load(spark, model_dir)
+    else:
+        triage = _starter_triage(spark, input_dir, f"{folder}/starter_models")
     triage_job(folder, triage).run(spark, input_dir, ARRIVAL_ORDER, inbox)
     return predictions_table(folder).read(spark)
 

@@ -84,6 +84,14 @@ def test_backfill_resumes_after_a_batch_that_was_stored_but_not_committed(spark,
     assert_same_rows(rows_of(log.read(spark)), sql_rows(awkward_dir, dispatch_sql.STREAM_ASSIGN_GREEDY))
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_with_the_same_rows(spark, awkward_dir, tmp_path):
+    job = intake.daily_breakdown_job(str(tmp_path))
+    forgetful = replace(job, store=lambda rows, batch: job.store(rows.unpersist(blocking=True), batch))
+    forgetful.backfill(read_input(spark, awkward_dir, "submissions"), ARRIVAL_ORDER)
+    counts = rows_of(intake.daily_counts_table(str(tmp_path)).read(spark))
+    assert_same_rows(counts, sql_rows(awkward_dir, intake_sql.STREAM_DAILY_BREAKDOWN))
+
+
 def test_a_running_stream_follows_its_inbox(spark, awkward_dir, tmp_path):
     rows = brute_force.submissions(awkward_dir)
     folder = f"{tmp_path}/out"

@@ -40,6 +40,7 @@ def test_blank_means_unicode_white_space(spark):
 def test_words_are_separated_by_white_space_only(spark):
     texts = ["", " one ", f"one{NO_BREAK_SPACE}two\tthree\nfour", "one,two", f"one{ZERO_WIDTH_SPACE}two"]
     assert evaluate(spark, text.word_count("value"), texts) == [0, 1, 4, 1, 1]
+    assert evaluate(spark, text.word_count("value"), ["a\tb\nc\vd\fe\r\n  f\x1fg", None]) == [6, None]
 
 
 @pytest.mark.parametrize("rows_per_batch", ["1", "10000"])
