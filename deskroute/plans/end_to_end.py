@@ -87,31 +87,39 @@ def triage_end_to_end(
     run(
         partial(save_cleaned, raw, folder),
         reads=[],
-        writes=[layout.CLEANED_TASKS, f"{layout.CLEANED_TASKS}_csv", "cleaning_counts"],
+        writes=[layout.CLEANED_TASKS, layout.CLEANED_TASKS_CSV, layout.CLEANING_COUNTS],
     )
     tasks = read_table(spark, f"{folder}/{layout.CLEANED_TASKS}", TASKS)
     run(
         partial(save_preprocessed, tasks, folder),
         reads=[layout.CLEANED_TASKS],
-        writes=[layout.PREPROCESSED_TASKS, "preprocessing_counts", "preprocessing_preview"],
+        writes=[layout.PREPROCESSED_TASKS, layout.PREPROCESSING_COUNTS, layout.PREPROCESSING_PREVIEW],
     )
     texts = read_table(spark, f"{folder}/{layout.PREPROCESSED_TASKS}", _PREPROCESSED)
 
     priority_model = card_path(layout.PRIORITY_MODEL)
-    trainings = [
-        (partial(train_category_models, texts, folder), [layout.CATEGORY_MODEL, "category_comparison"]),
-        (partial(train_priority_models, texts, folder, forest, boosting), [priority_model, "priority_comparison"]),
-    ]
-    run_together(spark, [partial(run, train, [layout.PREPROCESSED_TASKS], writes) for train, writes in trainings])
+    train_category = partial(
+        run,
+        partial(train_category_models, texts, folder),
+        reads=[layout.PREPROCESSED_TASKS],
+        writes=[layout.CATEGORY_MODEL, layout.CATEGORY_COMPARISON],
+    )
+    train_priority = partial(
+        run,
+        partial(train_priority_models, texts, folder, forest, boosting),
+        reads=[layout.PREPROCESSED_TASKS],
+        writes=[priority_model, layout.PRIORITY_COMPARISON],
+    )
+    run_together(spark, [train_category, train_priority])
     if tuning:
         tune = partial(tune_priority_model, texts, folder, tuning, forest)
-        run(tune, reads=["priority_comparison"], writes=["tuning_comparison"])
+        run(tune, reads=[layout.PRIORITY_COMPARISON], writes=[layout.TUNING_COMPARISON])
 
     run(partial(save_profiles, tasks, folder), reads=[layout.CLEANED_TASKS], writes=[layout.AGENT_PROFILES])
     run(
         partial(triage_batch, spark, input_dir, folder, model_dir=folder),
         reads=[layout.CATEGORY_MODEL, priority_model, layout.AGENT_PROFILES],
-        writes=[layout.PREDICTIONS, f"{layout.PREDICTIONS}_csv", layout.REJECTED_SUBMISSIONS],
+        writes=[layout.PREDICTIONS, layout.PREDICTIONS_CSV, layout.REJECTED_SUBMISSIONS],
     )
     compile_report(spark, folder)
     return _ledger(raw, folder)

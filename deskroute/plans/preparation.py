@@ -38,8 +38,9 @@ def _report_row_counts(before: DataFrame, after: DataFrame, path: str) -> None:
 def save_cleaned(raw: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned table, its CSV export and the row counts, and return the table."""
     tasks = write_table(cleaned(raw), f"{folder}/{layout.CLEANED_TASKS}")
-    export = partial(write_csv, tasks, f"{folder}/{layout.CLEANED_TASKS}_csv")
-    run_together(raw.sparkSession, [export, partial(_report_row_counts, raw, tasks, f"{folder}/cleaning_counts")])
+    export = partial(write_csv, tasks, f"{folder}/{layout.CLEANED_TASKS_CSV}")
+    count_rows = partial(_report_row_counts, raw, tasks, f"{folder}/{layout.CLEANING_COUNTS}")
+    run_together(raw.sparkSession, [export, count_rows])
     return tasks
 
 
@@ -48,8 +49,9 @@ def save_preprocessed(cleaned_tasks: DataFrame, folder: str) -> DataFrame:
     tasks = with_clean_text(cleaned_tasks.where(has_content_word("description")))
     tasks = write_table(tasks, f"{folder}/{layout.PREPROCESSED_TASKS}")
     preview = tasks.select("task_id", "description", "clean_text").orderBy("task_id").limit(PREVIEW_TASKS)
-    count_rows = partial(_report_row_counts, cleaned_tasks, tasks, f"{folder}/preprocessing_counts")
-    run_together(tasks.sparkSession, [count_rows, partial(write_csv, preview, f"{folder}/preprocessing_preview")])
+    count_rows = partial(_report_row_counts, cleaned_tasks, tasks, f"{folder}/{layout.PREPROCESSING_COUNTS}")
+    export_preview = partial(write_csv, preview, f"{folder}/{layout.PREPROCESSING_PREVIEW}")
+    run_together(tasks.sparkSession, [count_rows, export_preview])
     return tasks
 
 

@@ -62,5 +62,5 @@ def triage_batch(
         ],
     )
     predictions = write_table(triage.route(classified), f"{folder}/{layout.PREDICTIONS}")
-    write_csv(predictions, f"{folder}/{layout.PREDICTIONS}_csv")
+    write_csv(predictions, f"{folder}/{layout.PREDICTIONS_CSV}")
     return predictions

@@ -1,17 +1,28 @@
-"""Where jobs put the results that other jobs read, relative to a common output folder."""
+"""Where jobs put the results that other jobs read or wait for, relative to a common output folder."""
 
 from pyspark.sql import SparkSession
 
 from deskroute.sources.storage import new_folder
 
 CLEANED_TASKS = "cleaned_tasks"
+CLEANED_TASKS_CSV = "cleaned_tasks_csv"
+CLEANING_COUNTS = "cleaning_counts"
+
 PREPROCESSED_TASKS = "preprocessed_tasks"
+PREPROCESSING_COUNTS = "preprocessing_counts"
+PREPROCESSING_PREVIEW = "preprocessing_preview"
+
 VOCABULARY = "vocabulary"
 CATEGORY_MODEL = "category_model"
 PRIORITY_MODEL = "priority_model"
-AGENT_PROFILES = "agent_profiles"
 METRICS = "metrics"
+CATEGORY_COMPARISON = "category_comparison"
+PRIORITY_COMPARISON = "priority_comparison"
+TUNING_COMPARISON = "tuning_comparison"
+
+AGENT_PROFILES = "agent_profiles"
 PREDICTIONS = "predictions"
+PREDICTIONS_CSV = "predictions_csv"
 REJECTED_SUBMISSIONS = "rejected_submissions"
 REPORT = "report"
 

@@ -90,7 +90,7 @@ class StreamJob:
         if inbox:
             self.catch_up(spark, inbox)
         else:
-            self.backfill(read_input(spark, input_dir, self.table), order)
+            self.backfill(read_input(spark, input_dir, self.table, required=order), order)
 
 
 def _with_delivery(rows: DataFrame, order: Sequence[str]) -> DataFrame:

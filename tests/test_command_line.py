@@ -21,6 +21,12 @@ def test_a_job_saves_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
     assert_same_rows(saved_rows(tmp_path / "result"), sql_rows(tiny_dir, AGENT_PROFILES_BUILD))
 
 
+def test_a_stream_names_the_column_that_it_cannot_do_without(spark, tmp_path):
+    (tmp_path / "submissions.csv").write_text("submission_id,description\n1,text\n")
+    with pytest.raises(SystemExit, match="lacks the columns: received_at"):
+        main(["stream_intake", "--input-dir", str(tmp_path)])
+
+
 def test_a_missing_result_names_the_job_to_run_first(spark, tiny_dir, tmp_path):
     with pytest.raises(SystemExit, match="run agent_profiles_build first"):
         main(["triage_batch", "--input-dir", tiny_dir, "--model-dir", str(tmp_path)])
