@@ -38,13 +38,5 @@ class Triage:
 
     def route(self, classified: DataFrame) -> DataFrame:
         """Recommend an assignee for the rows of ``classify``, which are read several times."""
-        routed = recommend(classified, self.profiles, SERVING)
-        return routed.select(
-            "submission_id",
-            "team",
-            "description",
-            routed["category"].alias("predicted_category"),
-            routed["priority"].alias("predicted_priority"),
-            routed["assignee"].alias("recommended_assignee"),
-            "reasoning",
-        )
+        names = {"category": "predicted_category", "priority": "predicted_priority", "assignee": "recommended_assignee"}
+        return recommend(classified, self.profiles, SERVING).drop("score").withColumnsRenamed(names)

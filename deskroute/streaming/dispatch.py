@@ -22,6 +22,11 @@ from deskroute.streaming.tables import AppendTable, UpsertTable
 __all__ = ["stream_assign_greedy", "stream_triage"]
 
 
+def labels_table(folder: str) -> AppendTable:
+    """The predicted labels. Routing reads them from here, so that its stages do not each carry the models along."""
+    return AppendTable(f"{folder}/labels", "submission_id long, team string, category string, priority string")
+
+
 def predictions_table(folder: str) -> AppendTable:
     """The triage result of every submission that has text."""
     return AppendTable(
@@ -51,8 +56,9 @@ def triage_job(folder: str, triage: Triage) -> StreamJob:
 
     def predict_and_route(rows: DataFrame, batch: int) -> None:
         for_these_teams = replace(triage, profiles=profiles.join(rows.select("team").distinct(), "team", "semi"))
-        with persisted(triage.classify(rows)) as classified:
-            predictions_table(folder).append(for_these_teams.route(classified), batch)
+        labels_table(folder).append(triage.classify(rows), batch)
+        classified = labels_table(folder).read_batches(rows.sparkSession, [batch])
+        predictions_table(folder).append(for_these_teams.route(classified), batch)
         rejected_table(folder).append(blank_submissions(rows), batch)
 
     return StreamJob("submissions", folder, first_deliveries, predict_and_route)
