@@ -3,7 +3,8 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deskroute.functions.text import has_content_word
 from deskroute.operators.cleaning import audit_cleaning, cleaned, unusable_values, with_clean_text
@@ -11,7 +12,7 @@ from deskroute.operators.profiling import profile_columns
 from deskroute.session import run_together
 from deskroute.sources import layout
 from deskroute.sources.inputs import read_tasks, small_table
-from deskroute.sources.storage import materialize, write_csv, write_table
+from deskroute.sources.storage import write_csv, write_table
 from deskroute.sources.synthetic import synthetic_tasks
 
 __all__ = [
@@ -28,28 +29,29 @@ log = logging.getLogger(__name__)
 PREVIEW_TASKS = 5
 
 
-def _report_row_counts(before: DataFrame, after: DataFrame, path: str) -> None:
-    rows_before, rows_after = before.count(), after.count()
+def _report_row_counts(rows_before: int, saved: DataFrame, path: str) -> None:
+    rows_after = saved.count()
     log.info("%d rows before and %d after; see %s", rows_before, rows_after, path)
     counts = [(rows_before, rows_after, rows_before - rows_after)]
-    write_csv(small_table(before.sparkSession, counts, "rows_before long, rows_after long, rows_dropped long"), path)
+    write_csv(small_table(saved.sparkSession, counts, "rows_before long, rows_after long, rows_dropped long"), path)
 
 
 def save_cleaned(raw: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned table, its CSV export and the row counts, and return the table."""
     tasks = write_table(cleaned(raw), f"{folder}/{layout.CLEANED_TASKS}")
     export = partial(write_csv, tasks, f"{folder}/{layout.CLEANED_TASKS_CSV}")
-    count_rows = partial(_report_row_counts, raw, tasks, f"{folder}/{layout.CLEANING_COUNTS}")
+    count_rows = partial(_report_row_counts, raw.count(), tasks, f"{folder}/{layout.CLEANING_COUNTS}")
     run_together(raw.sparkSession, [export, count_rows])
     return tasks
 
 
 def save_preprocessed(cleaned_tasks: DataFrame, folder: str) -> DataFrame:
-    """Write the stored cleaned tasks with their ``clean_text``, the row counts and a preview; return the table."""
-    tasks = with_clean_text(cleaned_tasks.where(has_content_word("description")))
-    tasks = write_table(tasks, f"{folder}/{layout.PREPROCESSED_TASKS}")
+    """Write the cleaned tasks with their ``clean_text``, the row counts and a preview; return the table."""
+    seen = Observation()
+    tasks = cleaned_tasks.observe(seen, F.count("*").alias("rows")).where(has_content_word("description"))
+    tasks = write_table(with_clean_text(tasks), f"{folder}/{layout.PREPROCESSED_TASKS}")
     preview = tasks.select("task_id", "description", "clean_text").orderBy("task_id").limit(PREVIEW_TASKS)
-    count_rows = partial(_report_row_counts, cleaned_tasks, tasks, f"{folder}/{layout.PREPROCESSING_COUNTS}")
+    count_rows = partial(_report_row_counts, seen.get["rows"], tasks, f"{folder}/{layout.PREPROCESSING_COUNTS}")
     export_preview = partial(write_csv, preview, f"{folder}/{layout.PREPROCESSING_PREVIEW}")
     run_together(tasks.sparkSession, [count_rows, export_preview])
     return tasks
@@ -72,7 +74,7 @@ def tasks_preprocess(spark: SparkSession, input_dir: str, output_dir: str | None
     ``preprocessing_preview`` show how many tasks were lost and what the first five texts became.
     """
     folder = layout.output_folder(spark, output_dir, "tasks_preprocess")
-    tasks = save_preprocessed(materialize(cleaned(read_tasks(spark, input_dir))), folder)
+    tasks = save_preprocessed(cleaned(read_tasks(spark, input_dir)), folder)
     return tasks.select("task_id", "team", "category", "priority", "clean_text")
 
 

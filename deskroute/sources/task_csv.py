@@ -63,16 +63,16 @@ def _rejection(fields: Column, header_width: Column, id_position: Column) -> Col
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
-    """One row per record: its file, ``record_number``, ``record_text``, the task columns and a ``rejection``.
+    """One row per record: its file, its ``record_number`` and the task columns.
 
-    ``rejection`` gives the reason for setting the record aside and is null for a good one.
+    A bad record also has its ``record_text`` and, as ``rejection``, the reason for setting it aside.
     """
     records = _with_header_and_records(exports).withColumns(
         {"header_width": F.size("header"), "at": F.struct(*(_position_of(name).alias(name) for name in FILE_COLUMNS))}
     )
     records = records.select("*", F.posexplode_outer("records").alias("index", "record")).where("record IS NOT NULL")
     fields = F.col("record.fields")
-    return records.select(
+    parsed = records.select(
         "export_id",
         "exported_at",
         (F.col("index") + 1).alias("record_number"),
@@ -81,6 +81,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "team",
         _rejection(fields, F.col("header_width"), F.col("at.task_id")).alias("rejection"),
     )
+    return parsed.withColumn("record_text", F.when(F.col("rejection").isNotNull(), F.col("record_text")))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from deskroute.plans.features_sql import TASK_TFIDF
 from deskroute.plans.training import category_training, split_with_vocabulary
 from deskroute.sources.inputs import small_table
 from tests.brute_force import accuracy, grouped, preprocessed_tasks, weighted_f1
-from tests.support import exported_rows, rows_of, saved_rows, sql_rows
+from tests.support import exported_rows, rows_of, saved_rows, sql_rows, write_inputs
 
 
 def test_training_saves_the_better_model_and_its_reports(spark, sample_dir, tmp_path):
@@ -96,6 +96,13 @@ def test_vocabulary_can_be_kept_from_held_out_texts(spark):
     assert [len(split_with_vocabulary(texts, scope)[1].terms) for scope in ("all", "train")] == [10, 8]
 
 
+@pytest.mark.parametrize("description", ["plain words", "ies"], ids=["with terms", "without terms"])
+def test_training_on_a_single_category(spark, tmp_path, description):
+    tasks = [{"task_id": number, "team": "t", "category": "Bug", "description": description} for number in range(10)]
+    rows = category_training(spark, write_inputs(tmp_path, tasks=tasks)).collect()
+    assert {row.model: (row.accuracy, row.is_best) for row in rows} == {"naive_bayes": (1, True), "svm": (1, False)}
+
+
 def test_training_without_tasks_says_so(spark, empty_dir):
     with pytest.raises(NoTrainingTasksError, match="valid category"):
         category_training(spark, empty_dir)

@@ -41,8 +41,9 @@ def test_ingestion_quarantines_records_and_adds_nothing_on_a_rerun(spark, awkwar
     for table, count in [("ingested_tasks", "accepted_records"), ("rejected_records", "rejected_records")]:
         per_file = Counter(row["export_id"] for row in saved_rows(tmp_path / table))
         assert per_file == {file["export_id"]: file[count] for file in audit if file[count]}
-    reasons = {row["reason"] for row in saved_rows(tmp_path / "rejected_records")}
-    assert reasons == {"more fields than the header", "no integer task_id"}
+    rejected = saved_rows(tmp_path / "rejected_records")
+    assert {row["reason"] for row in rejected} == {"more fields than the header", "no integer task_id"}
+    assert all(row["record_text"] for row in rejected)
 
 
 def test_exploration_saves_the_numbers_behind_each_chart(spark, awkward_dir, tmp_path):

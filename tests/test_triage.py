@@ -3,7 +3,8 @@
 import pytest
 
 from deskroute.labels import VALID_LABELS
-from deskroute.models.priority import BoostingSettings, ForestSettings
+from deskroute.models.priority import BoostingSettings, ForestSettings, PriorityModel
+from deskroute.models.tuning import ForestGrid
 from deskroute.plans import end_to_end
 from deskroute.plans.triage import triage_batch
 from deskroute.plans.workforce import agent_profiles_build
@@ -115,3 +116,17 @@ def test_chain_resumes_to_the_ledger_of_an_unbroken_run(spark, awkward_dir, tmp_
         assert all(row[name] == len(teams.get(row["team"], ())) for name, teams in members.items())
         assert row["assigned"] == (row["triaged"] if row["agents"] else 0)
         assert row["predicted_urgent"] <= row["triaged"]
+
+
+def test_tuning_a_finished_chain_redoes_only_what_depends_on_it(spark, awkward_dir, tmp_path):
+    def finished_at() -> dict[str, int]:
+        return {marker.parent.name: marker.stat().st_mtime_ns for marker in tmp_path.glob("*/_SUCCESS")}
+
+    end_to_end.triage_end_to_end(spark, awkward_dir, str(tmp_path), **SMALL_MODELS)
+    before = finished_at()
+    grid = ForestGrid(trees=(3, 6), max_depth=(2,), min_split_rows=(2,), min_leaf_rows=(1,))
+    end_to_end.triage_end_to_end(spark, awkward_dir, str(tmp_path), tuning=grid, **SMALL_MODELS)
+    redone = {name for name, moment in finished_at().items() if before.get(name, moment) != moment}
+    assert redone == {"predictions", "predictions_csv", "rejected_submissions"}
+    assert PriorityModel.load(spark, f"{tmp_path}/priority_model").name in ("baseline_forest", "tuned_forest")
+    assert "tuning" in {row["section"] for row in saved_rows(tmp_path / "report/summary")}
