@@ -78,6 +78,9 @@ def triage_end_to_end(
 
     Each stage saves its result for the next to read. Run again on the same output folder, it keeps finished
     stages, so new input needs a new folder. With a ``tuning`` grid the priority forest is also tuned.
+
+    The ledger counts a team's rows in the raw table and in each saved output, and how many of its triaged
+    submissions got an assignee or were judged High or Urgent, so that a loss can be traced to its stage.
     """
     raw = read_input(spark, input_dir, "tasks", REQUIRED_TASK_COLUMNS)
     read_input(spark, input_dir, "submissions", REQUIRED_SUBMISSION_COLUMNS)
