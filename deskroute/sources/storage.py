@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place to other libraries and on other machines."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist yet, so that all its files appear there at once."""
     file_system, target_path = _locate(spark, target)
