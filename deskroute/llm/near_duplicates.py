@@ -145,7 +145,7 @@ def _close_pairs_of_tile(tile: pa.RecordBatch, most_bits: int) -> np.ndarray:
     sketch, earlier = (tile[name].flatten().to_numpy().reshape(len(node), -1) for name in ("sketch", "earlier"))
     faces = side[:, None] < side if side.any() else node[:, None] < node
     one, other = np.nonzero(faces & (component[:, None] != component))
-    close = np.bitwise_count(sketch[one] ^ sketch[other]).sum(axis=1) <= most_bits
+    close = np.bitwise_count((sketch[one] ^ sketch[other]).view(np.uint64)).sum(axis=1) <= most_bits
     one, other = one[close], other[close]
     first_meeting = ~(earlier[one] == earlier[other]).any(axis=1)
     return np.sort([node[one[first_meeting]], node[other[first_meeting]]], axis=0)
