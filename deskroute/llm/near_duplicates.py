@@ -8,7 +8,7 @@ No bucket is ever expanded into all its pairs, and none is capped:
    size. Pairs within a component cannot change the grouping.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from deskroute.llm.corpus import broadcast_if_small, texts_of
 from deskroute.llm.odd_sketch import band_keys, banding_for, minhash, most_differing_bits, odd_sketches, shingle_sets
 from deskroute.sources.storage import materialize
 
+_PAIRS_PER_SLICE = 32
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -77,16 +79,27 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return materialize(spokes.where("node <> hub").select(*pair).distinct())
 
 
-def _with_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    for side in ("right", "left"):
-        pairs = pairs.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+def _with_both_sides(pairs: DataFrame, column: str, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give stored pairs the ``column`` of both nodes, which ``look_up`` adds to a table of ``node`` and ``slices``.
+
+    A node with many pairs is copied to several slices of them, so a hub is no hot key.
+    """
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("node")).groupBy("node")
+    nodes = broadcast_if_small(materialize(ends.agg(F.ceil(F.count("*") / _PAIRS_PER_SLICE).alias("slices"))))
+    copies = look_up(nodes).select("node", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), column)
+    for side in ("left", "right"):
+        pairs = pairs.join(nodes.toDF(side, "slices"), side)
+        pairs = pairs.withColumn(f"{side}_slice", F.pmod(F.xxhash64("left", "right"), "slices")).drop("slices")
+    for side in ("left", "right"):
+        pairs = pairs.join(copies.toDF(side, f"{side}_slice", f"{side}_{column}"), [side, f"{side}_slice"])
     return pairs
 
 
 def _sift(pairs: DataFrame, classes: DataFrame, most_bits: int) -> DataFrame:
     bits = F.zip_with("left_sketch", "right_sketch", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
     differing = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
-    return _with_both_sides(pairs, classes, "sketch").where(differing <= most_bits).select("left", "right")
+    sketched = _with_both_sides(pairs, "sketch", lambda nodes: classes.join(nodes, "node"))
+    return sketched.where(differing <= most_bits).select("left", "right")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -98,14 +111,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = long_lists(shingle_sets(chunk["text"], shingle_words))
-            yield pa.record_batch({"node": chunk["doc_id"], "set": sets})
+            yield chunk.select(["node", "slices"]).append_column("set", sets)
+
+    def with_sets(nodes: DataFrame) -> DataFrame:
+        paired = texts.withColumnRenamed("doc_id", "node").join(nodes, "node").distinct()
+        return paired.mapInArrow(rebuild, "node long, slices long, set array<long>")
 
-    paired = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-    sets = _with_lookup(texts, paired, "doc_id").distinct().mapInArrow(rebuild, "node long, set array<long>")
     # With |union| = |left| + |right| - |common|, the test needs the intersection only once.
     common, sizes = F.size(F.array_intersect("left_set", "right_set")), F.size("left_set") + F.size("right_set")
     alike = (100 + likeness.percent) * common.cast("long") >= likeness.percent * sizes.cast("long")
-    return _with_both_sides(pairs, sets, "set").where(alike).select("left", "right")
+    return _with_both_sides(pairs, "set", with_sets).where(alike).select("left", "right")
 
 
 def _tiles(members: DataFrame, classes: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
