@@ -177,12 +177,20 @@ def _count_trigrams(texts: DataFrame, classes: WordClasses) -> DataFrame:
 def _train(trigrams: DataFrame, class_totals: np.ndarray, settings: ModelSettings) -> Parameters:
     """In each epoch every shard of the trigrams trains a copy of the model, and the copies are averaged.
 
-    The number of classes bounds that of the shards. Shards are fixed by hash and sorted, so a repeated task, or
+    The count of a frequent trigram is divided among many rows, so that every shard and every batch resembles the whole
+    corpus. The number of classes bounds that of the shards. Shards are fixed by hash and sorted, so a repeated task, or
     another partitioning of the input, gives the same model.
     """
     shares, decay = class_totals / class_totals.sum(), float(_PRIOR_STRENGTH / class_totals.sum())
-    shards = max(_LEAST_SHARDS, math.ceil(trigrams.count() / _TRIGRAMS_PER_SHARD))
-    dealt = trigrams.withColumn("shard", F.pmod(F.xxhash64("trigram"), F.lit(shards)).cast("int"))
+    distinct, total = trigrams.agg(F.count("*"), F.sum("count")).first()
+    parameters = initial_parameters(shares, settings.dimensions, settings.seed)
+    if not distinct:
+        return parameters
+    shards = max(_LEAST_SHARDS, math.ceil(distinct / _TRIGRAMS_PER_SHARD))
+    portions = F.ceil(F.col("count") / (2 * total / distinct))
+    divided = trigrams.select("*", F.explode(F.sequence(F.lit(1), portions)).alias("portion"))
+    in_turn = F.pmod(F.hash("trigram") + F.col("portion"), F.lit(shards)).cast("int")
+    dealt = divided.select("trigram", (F.col("count") / portions).alias("count"), in_turn.alias("shard"))
     by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
 
     def run_epoch(model: Parameters, seed: list[int]) -> Parameters:
@@ -193,15 +201,12 @@ def _train(trigrams: DataFrame, class_totals: np.ndarray, settings: ModelSetting
             trained = train_pass(model, rows, counts, shares, decay, chance)
             return pa.table({"tokens": [counts.sum()], "parts": [[part.tobytes() for part in trained]]})
 
-        copies = sorted(by_shard.applyInArrow(train, "tokens long, parts array<binary>").collect())
-        if not copies:
-            return model
+        copies = sorted(by_shard.applyInArrow(train, "tokens double, parts array<binary>").collect())
         tokens, parts = zip(*copies, strict=True)
         versions = (np.stack([np.frombuffer(part, np.float32) for part in same]) for same in zip(*parts, strict=True))
         averages = (np.average(stack, axis=0, weights=tokens).astype(np.float32) for stack in versions)
         return Parameters(*(average.reshape(part.shape) for average, part in zip(averages, model, strict=True)))
 
-    parameters = initial_parameters(shares, settings.dimensions, settings.seed)
     for epoch in range(settings.epochs):
         parameters = run_epoch(parameters, [settings.seed, epoch])
     return parameters

@@ -77,13 +77,8 @@ def train_pass(
     decay: float,
     chance: np.random.Generator,
 ) -> Parameters:
-    """Adam steps over every given trigram, with a learning rate that falls to zero and weight ``decay``.
-
-    A frequent trigram is spread over many batches, so that no batch hangs on a single row.
-    """
-    repeats = np.ceil(counts / (2 * counts.mean())).astype(np.int64)
-    weights = (counts / repeats * repeats.sum() / counts.sum()).astype(np.float32)
-    rows = chance.permutation(np.repeat(np.arange(len(counts)), repeats))
+    """Adam steps over every given trigram, with a learning rate that falls to zero and weight ``decay``."""
+    weights, rows = (counts / counts.mean()).astype(np.float32), chance.permutation(len(counts))
     batches = np.array_split(rows, min(len(rows), max(_LEAST_STEPS, len(rows) // _MOST_BATCH_ROWS)))
     model = Parameters(*(part.copy() for part in model))
     means, squares = ([np.zeros_like(part) for part in model] for _ in range(2))
