@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 LEAST_PRECISION = 0.8
 LEAST_COVERED = 4
 
+# A cut through a wide gap holds better on new examples, so it wins against one with about the same gain.
+_WIDTH_BONUS = 0.5
+
 
 class Condition(NamedTuple):
     """A statistic lies above a threshold, or does not."""
@@ -71,8 +74,9 @@ def _best_condition(values: Mapping[str, np.ndarray], target: np.ndarray, rows:
         ordered = column[order]
         gaps = np.flatnonzero(np.diff(ordered) > 0)
         below = np.cumsum(target[order])[gaps]
+        widths = np.diff(ordered)[gaps] / (np.ptp(ordered) or 1)
         for above, hits, covered in ((False, below, gaps + 1), (True, targets - below, total - gaps - 1)):
-            gain = hits * np.log(np.maximum(hits, 1) * total / (covered * targets))
+            gain = hits * np.log(np.maximum(hits, 1) * total / (covered * targets)) * (1 + _WIDTH_BONUS * widths)
             if gain.max(initial=0) > best_gain:
                 gap = gaps[gain.argmax()]
                 best, best_gain = Condition(name, above, _round_between(ordered[gap], ordered[gap + 1])), gain.max()
