@@ -23,19 +23,21 @@ class TemplateTree:
 
     ``leading_tokens`` choose the leaf. ``constant_percent`` of a line's tokens must be common in its leaf for the
     line to follow a template. A template recurs if ``least_documents`` different texts have a line that follows it.
+    With ``keep_first``, the text with the smallest id keeps such lines, so that a much-quoted passage survives once.
     """
 
     leading_tokens: int = 2
     constant_percent: int = 70
     least_documents: int = 5
+    keep_first: bool = False
 
 
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
 
 
-def _in_enough_texts(lines: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
-    counted = lines.groupBy(key).agg(F.count_distinct("text_key").alias("n_documents"))
+def _in_enough_texts(lines: DataFrame, key: str, tree: TemplateTree, *more: Column) -> DataFrame:
+    counted = lines.groupBy(key).agg(F.count_distinct("text_key").alias("n_documents"), *more)
     return counted.where(F.col("n_documents") >= tree.least_documents)
 
 
@@ -78,13 +80,15 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines that follow a recurring template, and those templates."""
+    """The lines to drop, and the recurring templates."""
     lines = _lines_of_busy_leaves(docs, tree)
     templates = materialize(_generalise(lines, tree).withColumn("template_id", F.xxhash64("template")))
     lines = lines.join(broadcast_if_small(templates.select("shape_id", "template_id")), "shape_id")
-    recurring = materialize(_in_enough_texts(lines, "template_id", tree))
-    described = templates.select("template_id", "template").distinct().join(recurring, "template_id")
-    return lines.join(broadcast_if_small(recurring), "template_id", "semi"), described
+    first_text = F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text")
+    recurring = materialize(_in_enough_texts(lines, "template_id", tree, first_text))
+    described = templates.select("template_id", "template").distinct().join(recurring.drop("first_text"), "template_id")
+    lines = lines.join(broadcast_if_small(recurring), "template_id")
+    return lines.where("text_key <> first_text") if tree.keep_first else lines, described
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -104,23 +108,27 @@ def _rewrite(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, Column, Co
         return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
     text = F.when(dropped.isNull(), docs["text"]).otherwise(let(F.split(docs["text"], "\n"), remaining))
-    return docs.join(drops, same_document(docs, drops), "left"), text.alias("text"), F.coalesce(dropped, F.array())
+    return docs.join(drops, same_document(docs, drops), "left"), text, F.coalesce(dropped, F.array())
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Every row with all its columns, and ``text`` without the lines that follow a recurring template.
+    """The rows with all their columns, and ``text`` without the lines that follow a recurring template.
 
-    Such lines go from every document, so there are no ties to break; a text of nothing else becomes empty. Blank
-    lines and lines of only variable tokens stay. Null and empty texts stay as they are, and long ones are parsed
-    whole. Repeated rows and null ids are all rewritten alike. An empty table gives no rows. Other columns pass
-    through, whatever their names.
+    A row goes only if that takes its last word. Blank lines and lines of only variable tokens stay. Null and empty
+    texts stay as they are, and long ones are parsed whole. Equal texts are rewritten alike, whatever their ids; where
+    the first text keeps its lines, a null id is the smallest and the text's hash breaks a tie. An empty table gives no
+    rows. Other columns pass through, whatever their names.
     """
-    joined, text, _ = _rewrite(docs, tree)
-    return joined.select(*(text if name == "text" else docs[f"`{name}`"] for name in docs.columns))
+    joined, text, dropped = _rewrite(docs, tree)
+    joined = joined.where((F.size(dropped) == 0) | text.rlike(r"\S"))
+    return joined.select(*(text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns))
 
 
 def report_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Like ``drop_template_lines``, as ``doc_id``, ``text``, ``n_dropped`` and the ``dropped_lines``, counted from 0."""
+    """What ``drop_template_lines`` does to every row, also to one that is left without words.
+
+    Returns ``doc_id``, the remaining ``text``, ``n_dropped`` and the ``dropped_lines``, counted from 0.
+    """
     joined, text, dropped = _rewrite(docs, tree)
     n_dropped = F.size(dropped).cast("long").alias("n_dropped")
-    return joined.select(docs["doc_id"], text, n_dropped, dropped.alias("dropped_lines"))
+    return joined.select(docs["doc_id"], text.alias("text"), n_dropped, dropped.alias("dropped_lines"))
