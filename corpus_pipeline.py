@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskroute.llm.corpus import read_corpus_table
 from deskroute.llm.decontamination import drop_contaminated
-from deskroute.llm.line_templates import drop_template_lines
+from deskroute.llm.line_templates import TemplateTree, drop_template_lines
 from deskroute.llm.near_duplicates import drop_near_duplicates
 from deskroute.llm.packing import pack_documents
 from deskroute.llm.queries import learned_lexicon, packing_encoder
@@ -26,11 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that follow a recurring template out of every text, and bring ``n_chars`` up to date.
+    """Take the lines that follow a recurring template out of all texts but the first, and update ``n_chars``.
 
-    Every row stays, also a repeated one or one that is left empty. A null text stays null and keeps its ``n_chars``.
+    Sparing the first keeps a text with many near copies from vanishing before the next stage can choose one. A row
+    goes only if it loses its last word. Repeated rows, and null and empty texts, stay as they are.
     """
-    cleaned = drop_template_lines(docs)
+    cleaned = drop_template_lines(docs, TemplateTree(keep_first=True))
     if "n_chars" not in docs.columns:
         return cleaned
     n_chars = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
