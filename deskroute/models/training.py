@@ -12,6 +12,7 @@ from deskroute.operators.evaluation import confusion_counts
 from deskroute.sources.storage import checkpointed
 
 _TIED_WITHIN = 1e-9
+_USUAL_PARTITIONS = 8
 
 
 class NoTrainingTasksError(ValueError):
@@ -41,16 +42,18 @@ def best_label(scores: str, labels: Sequence[str]) -> Column:
     return F.get(F.lit(list(labels)).cast("array<string>"), (F.array_position(is_best, True) - 1).cast("int"))
 
 
-def laid_out_for_training(
-    rows: DataFrame, row_count: int, rows_per_partition: tuple[int, int], partitions: int = 8
-) -> DataFrame:
+def partition_count(row_count: int, rows_per_partition: tuple[int, int]) -> int:
+    """A few partitions, or as many as keep their rows between the least and the greatest number."""
+    least, greatest = rows_per_partition
+    return max(min(_USUAL_PARTITIONS, row_count // least), math.ceil(row_count / greatest), 1)
+
+
+def laid_out_for_training(rows: DataFrame, row_count: int, rows_per_partition: tuple[int, int]) -> DataFrame:
     """Checkpoint rows in partitions and an order that follow from the task ids alone.
 
     MLlib seeds its draws by partition and position, so this is what makes a fit repeatable on any cluster.
-    There are as many ``partitions`` as asked for unless they would be outside the least and greatest size.
     """
-    least, greatest = rows_per_partition
-    partitions = max(min(partitions, row_count // least), math.ceil(row_count / greatest), 1)
+    partitions = partition_count(row_count, rows_per_partition)
     return checkpointed(rows.repartition(partitions, "task_id").sortWithinPartitions("task_id").drop("task_id"))
 
 

@@ -4,6 +4,9 @@ Every task has a seeded draw that follows from its id. Splits cut each label's d
 which keeps the label shares to within one task without sorting a label's rows in one place.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,21 @@ def sample_per_team(tasks: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAU
     return lowest_draws(lowest_draws(tasks, "team", salt(tasks, "task_id")), "team")
 
 
+def sample_per_label(
+    tasks: DataFrame, label: str, sizes: Mapping[str, int], most_rows: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Up to ``most_rows`` tasks: of each label, in proportion to its size and at least one, those drawn lowest."""
+    total = sum(sizes.values())
+    if total <= most_rows:
+        return tasks
+    by_draw = uniform("task_id", f"{label} sample", seed), "task_id"
+    parts = (
+        tasks.where(F.col(label) == name).orderBy(*by_draw).limit(max(1, most_rows * size // total))
+        for name, size in sizes.items()
+    )
+    return reduce(DataFrame.union, parts)
+
+
 def _with_part(tasks: DataFrame, label: str, draw: Column, cuts: list[float]) -> DataFrame:
     """Keep the validly labelled tasks and add ``part``: how many of its label's cuts a task's draw exceeds."""
     labelled = tasks.where(has_valid_label(label))
