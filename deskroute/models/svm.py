@@ -11,18 +11,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.functions.vectors import entries, sparse_parts
 from deskroute.labels import has_valid_label, label_index
 from deskroute.models.category import CategoryModel
-from deskroute.models.training import NoTrainingTasksError, laid_out_for_training
+from deskroute.models.training import NoTrainingTasksError, partition_count
 from deskroute.models.vocabulary import Vocabulary
 from deskroute.operators.profiling import value_counts
 from deskroute.session import ship_with_tasks
-from deskroute.sources.storage import persisted
+from deskroute.sources.storage import checkpointed, persisted
 
 ship_with_tasks(__name__)
 
@@ -33,34 +32,66 @@ MAX_ITERATIONS = 5000
 # The fit has converged when so many iterations changed no category's objective by more than this share.
 _PATIENCE, _TOLERANCE = 5, 0.003
 _REMEMBERED_STEPS = 20
-_ROWS_PER_PARTITION = (5_000, 500_000)
+_ROWS_PER_PARTITION = (10_000, 500_000)
+_MOST_SUMS_COLLECTED = 64
+
+# The arrays of a block of tasks: row, term and weight of each entry, then label and copies of each row.
+_BLOCK = {"task": np.int32, "terms": np.int32, "values": np.float64, "label": np.int8, "copies": np.float64}
 
 # From planes, which have a row per category of term weights and then the intercept, to objectives and gradient.
 Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _partition_sums(batches: Iterator[pa.RecordBatch], planes: np.ndarray, names: list) -> Iterator[pa.RecordBatch]:
-    """For each plane a column with the gradient of the loss, slot by slot, and in a last slot the loss itself."""
-    sums = np.zeros((len(planes), planes.shape[1] + 1))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a whole batch of sparse vectors, so that a pass moves a few byte arrays and converts nothing."""
     for batch in batches:
         task, terms, values = entries(batch["vector"])
-        for label, plane in enumerate(planes):
-            side = np.where(batch["label"].to_numpy() == label, 1, -1)
-            margin = side * (np.bincount(task, plane[terms] * values, len(batch)) + plane[-1])
-            shortfall = (1 - margin).clip(min=0)
-            slope = -2 * side * shortfall
-            sums[label, :-2] += np.bincount(terms, slope[task] * values, len(plane) - 1)
-            sums[label, -2:] += slope.sum(), np.square(shortfall).sum()
-    yield pa.record_batch([np.arange(sums.shape[1]), *sums], names=["slot", *names])
-
-
-def _evaluate(vectors: DataFrame, cost: float, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass over the tasks. The intercept is not regularised."""
-    names = [f"plane_{label}" for label in range(len(planes))]
-    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
-    parts = vectors.mapInArrow(partial(_partition_sums, planes=planes, names=names), schema)
-    by_slot = parts.groupBy("slot").sum(*names).toArrow().sort_by("slot")
-    sums = cost * np.array([column.to_numpy() for column in by_slot.drop_columns("slot").columns])
+        arrays = (task, terms, values, batch["label"].to_numpy(), batch["copies"].to_numpy())
+        yield pa.record_batch(
+            {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_BLOCK.items(), arrays, strict=True)}
+        )
+
+
+def _loss_sums(block: dict[str, np.ndarray], planes: np.ndarray) -> np.ndarray:
+    """For each plane the gradient of the loss, slot by slot, and in a last slot the loss itself."""
+    task, terms, values = block["task"].astype(np.intp), block["terms"].astype(np.intp), block["values"]
+    sums = np.zeros((len(planes), planes.shape[1] + 1))
+    for label, plane in enumerate(planes):
+        side = np.where(block["label"] == label, 1, -1)
+        margin = side * (np.bincount(task, plane[terms] * values, len(side)) + plane[-1])
+        shortfall = (1 - margin).clip(min=0)
+        slope = -2 * side * shortfall * block["copies"]
+        sums[label, :-2] = np.bincount(terms, slope[task] * values, len(plane) - 1)
+        sums[label, -2:] = slope.sum(), (np.square(shortfall) * block["copies"]).sum()
+    return sums
+
+
+def _squared_norms(block: dict[str, np.ndarray], term_count: int) -> np.ndarray:
+    return np.bincount(block["terms"], block["copies"][block["task"]] * np.square(block["values"]), term_count)
+
+
+def _sum_over(blocks: DataFrame, partitions: int, shape: tuple[int, ...], of_block: Callable) -> np.ndarray:
+    """One pass over the tasks. Many partitions first add up their sums in groups, so few reach the application."""
+
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            total += of_block({name: np.frombuffer(row[name], kind) for name, kind in _BLOCK.items()})
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+    def add_sums(parts: pa.Table) -> pa.Table:
+        return pa.table({"sums": [sum(map(np.frombuffer, sorted(parts["sums"].to_pylist()))).tobytes()]})
+
+    parts = blocks.mapInArrow(add_blocks, "sums binary")
+    if partitions > _MOST_SUMS_COLLECTED:
+        parts = parts.withColumn("group", F.spark_partition_id() % _MOST_SUMS_COLLECTED)
+        parts = parts.groupBy("group").applyInArrow(add_sums, "sums binary")
+    return sum(np.frombuffer(row.sums) for row in parts.collect()).reshape(shape)
+
+
+def _evaluate(sum_over: Callable, cost: float, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The objectives and the gradient. The intercept is not regularised."""
+    sums = cost * sum_over((len(planes), planes.shape[1] + 1), partial(_loss_sums, planes=planes))
     weights = np.pad(planes[:, :-1], [(0, 0), (0, 1)])
     return np.square(weights).sum(axis=1) / 2 + sums[:, -1], weights + sums[:, :-1]
 
@@ -104,12 +135,17 @@ def fit_svm(tasks: DataFrame, vocabulary: Vocabulary, cost: float = COST) -> Cat
         raise NoTrainingTasksError("category")
     task_count = sum(sizes.values())
     term_count = len(vocabulary.terms)
-    rows = vocabulary.with_tfidf(labelled).select("task_id", label_index("category", sizes).alias("label"), "tfidf")
     planes = np.zeros((len(sizes), term_count + 1))
     planes[:, -1] = [2 * size / task_count - 1 for size in sizes.values()]
-    with persisted(laid_out_for_training(rows, task_count, _ROWS_PER_PARTITION)) as rows:
-        norms = rows.agg(Summarizer.normL2(F.col("tfidf"))).first()[0].toArray()[:term_count]
-        curvature = np.append(1 + 2 * cost * norms**2, 2 * cost * task_count)
-        vectors = rows.select("label", sparse_parts("tfidf").alias("vector"))
-        planes = _minimize(partial(_evaluate, vectors, cost), planes, curvature)
+    # Equal texts with one label are a single weighted row, and a fixed layout makes the sums repeatable.
+    label = label_index("category", sizes).alias("label")
+    texts = labelled.groupBy("clean_text", label).agg(F.count("*").alias("copies"))
+    partitions = partition_count(task_count, _ROWS_PER_PARTITION)
+    texts = texts.repartition(partitions, "clean_text").sortWithinPartitions("clean_text", "label")
+    vectors = vocabulary.with_tfidf(texts).select("label", "copies", sparse_parts("tfidf").alias("vector"))
+    with persisted(checkpointed(vectors.mapInArrow(_pack, ", ".join(f"{name} binary" for name in _BLOCK)))) as blocks:
+        sum_over = partial(_sum_over, blocks, partitions)
+        squared_norms = sum_over((term_count,), partial(_squared_norms, term_count=term_count))
+        curvature = np.append(1 + 2 * cost * squared_norms, 2 * cost * task_count)
+        planes = _minimize(partial(_evaluate, sum_over, cost), planes, curvature)
     return CategoryModel("svm", vocabulary, list(sizes), planes[:, :-1].tolist(), planes[:, -1].tolist())

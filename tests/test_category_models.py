@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from deskroute.labels import CATEGORIES
+from deskroute.models import svm as svm_fitting
 from deskroute.models.category import CategoryModel
 from deskroute.models.training import NoTrainingTasksError
+from deskroute.models.vocabulary import Vocabulary
 from deskroute.operators.sampling import held_out_part, with_subset
 from deskroute.plans.diagnostics import category_svm_holdout, category_svm_weights
 from deskroute.plans.features import labelled_texts, stratified_split
@@ -90,6 +92,20 @@ def test_svm_holdout_answers_every_labelled_task_by_its_text_alone(spark, awkwar
     assert len(answers) == len(dict(answers)) and set(dict(answers).values()) <= set(CATEGORIES)
 
 
+def test_svm_predicts_held_out_tasks(spark, sample_dir):
+    held_out = grouped(rows_of(category_svm_holdout(spark, sample_dir)), "subset")["test"]
+    assert accuracy(held_out, "category", "predicted_category") >= 0.75
+
+
+def test_svm_sums_may_be_added_up_in_groups(spark, monkeypatch):
+    rows = [("Bug", "aa bb"), ("Bug", "aa bb"), ("Bug", "aa"), ("Testing", "bb"), ("Testing", "cc")]
+    tasks, vocabulary = small_table(spark, rows, "category string, clean_text string"), Vocabulary(["aa"], [1.0])
+    direct = svm_fitting.fit_svm(tasks, vocabulary)
+    monkeypatch.setattr(svm_fitting, "_ROWS_PER_PARTITION", (1, 2))
+    monkeypatch.setattr(svm_fitting, "_MOST_SUMS_COLLECTED", 2)
+    assert np.allclose(svm_fitting.fit_svm(tasks, vocabulary).weights, direct.weights)
+
+
 def test_vocabulary_can_be_kept_from_held_out_texts(spark):
     rows = [(number, "Bug", f"word{number}") for number in range(10)]
     texts = small_table(spark, rows, "task_id long, category string, clean_text string")
