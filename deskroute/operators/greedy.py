@@ -1,67 +1,33 @@
 """Handing out tasks one after another, so that every decision sees the loads that earlier ones left.
 
-Teams are independent and run in parallel. Within a team the rule is a recurrence with no exact shortcut, so a
-long queue is sorted and cut into blocks in parallel and then worked off in turns: turn k takes the k-th block of
-every team and saves the loads for the next. No task holds more than a block, and a failure repeats one block.
+Teams are independent and run in parallel. Within a team the rule is a recurrence with no exact shortcut, so only
+that is left serial: a long queue is sorted and packed into blocks in parallel, one task streams through the labels
+of its blocks with nothing but the load vector as state, and the decisions are spread out again in parallel.
+The loads are saved after each turn of many blocks, which is all that a failure can cost.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import asdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from deskroute.labels import is_urgent
 from deskroute.operators.profiles import AGENT
+from deskroute.operators.recurrence import OUTCOME, hand_out
 from deskroute.operators.scoring import DEFAULT_RULE, ScoringRule
 from deskroute.session import ship_with_tasks
 from deskroute.sources.storage import materialize, read_table, scratch_folder, write_table
 
 ship_with_tasks(__name__)
 
-BLOCK_SIZE = 250_000
-
-
-def _hand_out(affinities: Sequence, loads: np.ndarray, categories: Sequence, urgencies: Sequence, rule: dict) -> dict:
-    """Work off one block. Agents are in name order, so the first of the highest scores wins a tie."""
-    fits = {category: np.zeros(len(loads)) for category in set(categories)}
-    for agent, shares in enumerate(affinities):
-        for share in shares:
-            if share["key"] in fits:
-                fits[share["key"]][agent] = rule["affinity_weight"] * share["value"]
-    weight = rule["workload_weight"]
-    penalty = rule["urgency_penalty"]
-    threshold = rule["overload_threshold"]
-    current, loads = loads.astype(float), loads.tolist()
-    picks, best_scores, loads_after = [], [], []
-    for total, (category, urgent) in enumerate(zip(categories, urgencies, strict=True), start=sum(loads)):
-        average = total / len(loads)
-        scores = fits[category] - weight * (current / average) if total else fits[category]
-        if urgent:
-            scores = scores - penalty * (current > average * threshold)
-        best = int(scores.argmax())
-        loads[best] += 1
-        current[best] = loads[best]
-        picks.append(best)
-        best_scores.append(scores.item(best))
-        loads_after.append(loads[best])
-    return {"picks": picks, "scores": best_scores, "loads_after": loads_after, "loads": loads}
-
-
-def _outcome_of(block: Column, rule: ScoringRule) -> Column:
-    weights = asdict(rule)
-    types = {"picks": pa.int32(), "scores": pa.float64(), "loads_after": pa.int64(), "loads": pa.int64()}
-    outcome = pa.struct({name: pa.list_(element) for name, element in types.items()})
-
-    @F.arrow_udf(from_arrow_type(outcome))
-    def hand_out(blocks: pa.Array) -> pa.Array:
-        return pa.array([_hand_out(**block, rule=weights) for block in blocks.to_numpy(zero_copy_only=False)], outcome)
-
-    return hand_out(block)
+BLOCK_SIZE = 100_000
+BLOCKS_PER_TURN = 1_000
+
+_WORKED_BLOCK = pa.schema({"team": pa.string(), "block": pa.int32(), "handed_out": pa.int64(), "outcome": OUTCOME})
 
 
 def _team_states(profiles: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -85,19 +51,57 @@ def _team_states(profiles: DataFrame, earlier: DataFrame | None) -> DataFrame:
     )
 
 
-def _take_turn(requests: DataFrame, states: DataFrame, order: list[str], rule: ScoringRule) -> DataFrame:
-    """Each team's state with the ``queue`` of its requests, at most a block, and the ``outcome`` of working it off."""
+def _queues(requests: DataFrame, order: list[str], *keys: str) -> DataFrame:
     request = F.struct(*order, "category", "priority", is_urgent("priority").alias("urgent"))
-    queues = requests.groupBy("team").agg(F.sort_array(F.collect_list(request)).alias("queue"))
-    block = F.struct(
-        "affinities", "loads", F.col("queue.category").alias("categories"), F.col("queue.urgent").alias("urgencies")
-    )
-    return queues.join(states, "team").withColumn("outcome", _outcome_of(block, rule))
+    return requests.groupBy(*keys).agg(F.sort_array(F.collect_list(request)).alias("queue"))
+
+
+def _labels() -> list[Column]:
+    return [F.col("queue.category").alias("categories"), F.col("queue.urgent").alias("urgencies")]
+
+
+def _work_off_short(requests: DataFrame, states: DataFrame, order: list[str], weights: dict) -> DataFrame:
+    """Each team's state with the ``queue`` of its requests, at most a block, and the ``outcome`` of working it off."""
+
+    @F.arrow_udf(from_arrow_type(OUTCOME))
+    def work_off(teams: pa.Array) -> pa.Array:
+        return pa.array([hand_out(team, team["loads"].as_py(), weights) for team in teams], OUTCOME)
+
+    queues = _queues(requests, order, "team").join(states, "team")
+    return queues.withColumn("outcome", work_off(F.struct("affinities", "loads", *_labels())))
 
 
-def _states_after(turn: DataFrame) -> DataFrame:
-    handed_out = F.col("handed_out") + F.size("outcome.picks")
-    return turn.select("team", "agents", "affinities", "outcome.loads", handed_out.alias("handed_out"))
+def _take_turn(blocks: DataFrame, states: DataFrame, weights: dict) -> DataFrame:
+    """Each block's ``outcome`` and the tasks ``handed_out`` before it, carrying loads from one block to the next."""
+
+    def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        team, loads, handed_out = None, [], 0
+        for block in (row for batch in batches for row in batch.to_struct_array()):
+            if block["team"].as_py() != team:
+                team, loads, handed_out = (block[name].as_py() for name in ("team", "loads", "handed_out"))
+            outcome = hand_out(block, loads, weights)
+            yield pa.record_batch([[team], [block["block"].as_py()], [handed_out], [outcome]], schema=_WORKED_BLOCK)
+            loads, handed_out = outcome["loads"], handed_out + len(outcome["picks"])
+
+    labels = blocks.select("team", "block", *_labels()).join(states.drop("agents"), "team")
+    in_order = labels.repartition("team").sortWithinPartitions("team", "block")
+    return in_order.mapInArrow(work_off, from_arrow_schema(_WORKED_BLOCK))
+
+
+def _work_off_long(blocks: DataFrame, states: DataFrame, weights: dict, blocks_per_turn: int) -> DataFrame:
+    """Like ``_work_off_short`` for stored blocks. A turn is saved before the next one starts from it."""
+    spark, keys = blocks.sparkSession, ["team", "block"]
+    place = F.row_number().over(Window.partitionBy("team").orderBy("block"))
+    turns = materialize(blocks.select(*keys, F.ceil(place / blocks_per_turn).alias("turn")))
+    folder, current = scratch_folder(spark), states
+    for number in range(1, turns.agg(F.max("turn")).first()[0] + 1):
+        due = blocks.join(turns.where(F.col("turn") == number), keys, "semi")
+        worked = write_table(_take_turn(due, current, weights), f"{folder}/turn={number}")
+        after = F.struct("outcome.loads", (F.col("handed_out") + F.size("outcome.picks")).alias("handed_out"))
+        latest = worked.groupBy("team").agg(F.max_by(after, "block").alias("after")).select("team", "after.*")
+        current = states.drop("loads", "handed_out").join(latest, "team")
+    outcomes = read_table(spark, folder, from_arrow_schema(_WORKED_BLOCK)).drop("turn")
+    return blocks.join(outcomes.join(states.select("team", "agents"), "team"), keys)
 
 
 def _decisions(turns: DataFrame, order: list[str]) -> DataFrame:
@@ -114,26 +118,6 @@ def _decisions(turns: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def _with_turn(requests: DataFrame, order: list[str], block_count: int) -> DataFrame:
-    """Cut all queues into consecutive blocks and add ``turn``, which numbers a team's blocks from 1."""
-    # The range bounds are sampled, so the cut is saved before anything relies on it twice.
-    cut = requests.repartitionByRange(block_count, "team", *order).withColumn("block", F.spark_partition_id())
-    cut = materialize(cut)
-    turn = F.row_number().over(Window.partitionBy("team").orderBy("block"))
-    blocks = cut.select("team", "block").distinct().withColumn("turn", turn)
-    return materialize(cut.join(blocks, ["team", "block"]), partition_by="turn")
-
-
-def _take_turns(requests: DataFrame, states: DataFrame, order: list[str], rule: ScoringRule) -> DataFrame:
-    """Like ``_take_turn`` for each ``turn`` of the requests. A turn is saved before the next one starts from it."""
-    folder = scratch_folder(requests.sparkSession)
-    for number in range(1, requests.agg(F.max("turn")).first()[0] + 1):
-        turn = _take_turn(requests.where(F.col("turn") == number), states, order, rule)
-        turn = write_table(turn, f"{folder}/turn={number}")
-        states = _states_after(turn)
-    return read_table(requests.sparkSession, folder, turn.schema).drop("turn")
-
-
 def assign_in_order(
     requests: DataFrame,
     profiles: DataFrame,
@@ -141,25 +125,30 @@ def assign_in_order(
     earlier: DataFrame | None = None,
     rule: ScoringRule = DEFAULT_RULE,
     block_size: int = BLOCK_SIZE,
+    blocks_per_turn: int = BLOCKS_PER_TURN,
 ) -> DataFrame:
     """The log of giving each request, in turn, to the agent of its team with the best score at that moment.
 
     ``order`` names the columns that order a team's requests and ends with their id. Agents start at their
     profile's ``workload``; ``earlier`` continues a previous call from the ``new_tasks`` it gave each agent.
-    Requests of teams without agents are left out.
+    Requests of teams without agents are left out. They are counted before they are queued, so pass a stored or
+    cached table if they are costly to compute. Neither ``block_size`` nor ``blocks_per_turn`` changes a decision.
     """
     requests = requests.select("team", *order, "category", "priority")
-    states = _team_states(profiles, earlier)
+    states, weights = _team_states(profiles, earlier), asdict(rule)
     long_queues = requests.groupBy("team").count().where(F.col("count") > block_size)
     in_long_queues = long_queues.agg(F.sum("count")).first()[0]
     if not in_long_queues:
-        return _decisions(_take_turn(requests, states, order, rule), order)
+        return _decisions(_work_off_short(requests, states, order, weights), order)
 
-    long_queues = materialize(long_queues)
-    states = materialize(states)
-    blocks = _with_turn(requests.join(long_queues, "team", "semi"), order, math.ceil(in_long_queues / block_size))
-    in_one_turn = _take_turn(requests.join(long_queues, "team", "anti"), states, order, rule)
-    return _decisions(in_one_turn.unionByName(_take_turns(blocks, states, order, rule)), order)
+    long_queues, states = materialize(long_queues), materialize(states)
+    cut = requests.join(long_queues, "team", "semi").repartitionByRange(
+        math.ceil(in_long_queues / block_size), "team", *order
+    )
+    # The range bounds are sampled, so the blocks are saved before anything relies on them twice.
+    blocks = materialize(_queues(cut.withColumn("block", F.spark_partition_id()), order, "team", "block"))
+    short = _work_off_short(requests.join(long_queues, "team", "anti"), states, order, weights)
+    return _decisions(short, order).union(_decisions(_work_off_long(blocks, states, weights, blocks_per_turn), order))
 
 
 def starting_idle(profiles: DataFrame) -> DataFrame:

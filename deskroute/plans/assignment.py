@@ -1,5 +1,7 @@
 """Giving new tasks to agents, and comparing the policies for doing so."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from deskroute.operators.profiles import build_profiles
 from deskroute.operators.sampling import sample_per_team
 from deskroute.plans.workforce import history_profiles, saved_profiles
 from deskroute.schemas import ARRIVAL_ORDER
+from deskroute.session import run_together
 from deskroute.sources import layout
 from deskroute.sources.inputs import read_submissions, read_tasks
 from deskroute.sources.storage import materialize, write_table
@@ -44,6 +47,12 @@ def _requests(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     return read_submissions(spark, input_dir, "team", "category", "priority", *columns)
 
 
+def _stored_for_queueing(spark: SparkSession, input_dir: str, profiles: DataFrame) -> list[DataFrame]:
+    """The requests with their arrival times, and the profiles, each computed once."""
+    tables = _requests(spark, input_dir, "received_at"), profiles
+    return run_together(spark, [partial(materialize, table) for table in tables])
+
+
 def assign_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recommend an assignee for every new task from the history, with a sentence that explains the choice.
 
@@ -57,9 +66,10 @@ def assign_by_open_tasks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recommend and explain an assignee for every new task, counting only unresolved tasks as workload.
 
     ``assign_recommend`` counts the whole history, which steers work away from whoever has closed the most.
+    A task is unresolved while its resolution time is missing, that is null or NaN.
     """
     tasks = cleaned(read_tasks(spark, input_dir), "team", "assignee", "category", "resolution_hours")
-    profiles = build_profiles(tasks, is_open=F.col("resolution_hours").isNull())
+    profiles = build_profiles(tasks, is_open=F.isnull("resolution_hours") | F.isnan("resolution_hours"))
     return routing.recommend(_requests(spark, input_dir), profiles).select(*_RECOMMENDATION)
 
 
@@ -114,8 +124,8 @@ def assign_greedy(spark: SparkSession, input_dir: str, output_dir: str | None =
     team's queue and the load it left. Affinities come from the history. ``final_loads`` lists every agent.
     """
     folder = layout.output_folder(spark, output_dir, "assign_greedy")
-    profiles = materialize(starting_idle(history_profiles(spark, input_dir)))
-    log = assign_in_order(_requests(spark, input_dir, "received_at"), profiles, ARRIVAL_ORDER)
+    requests, profiles = _stored_for_queueing(spark, input_dir, starting_idle(history_profiles(spark, input_dir)))
+    log = assign_in_order(requests, profiles, ARRIVAL_ORDER)
     log = write_table(log, f"{folder}/assignment_log")
     write_table(final_loads(profiles, log), f"{folder}/final_loads")
     return log
@@ -128,8 +138,8 @@ def assign_greedy_from_loads(spark: SparkSession, input_dir: str, output_dir: st
     ``assignment_log_from_loads``.
     """
     folder = layout.output_folder(spark, output_dir, "assign_greedy_from_loads")
-    profiles = materialize(saved_profiles(spark, input_dir))
-    log = assign_in_order(_requests(spark, input_dir, "received_at"), profiles, ARRIVAL_ORDER)
+    requests, profiles = _stored_for_queueing(spark, input_dir, saved_profiles(spark, input_dir))
+    log = assign_in_order(requests, profiles, ARRIVAL_ORDER)
     return final_loads(profiles, write_table(log, f"{folder}/assignment_log_from_loads"))
 
 
@@ -139,8 +149,7 @@ def policy_agent_loads(spark: SparkSession, input_dir: str) -> DataFrame:
     One row per agent, with all and with only the urgent tasks from ``assign_recommend`` (static) and from
     ``assign_greedy``. It shows how frozen loads pile new work on a few agents.
     """
-    requests = _requests(spark, input_dir, "received_at")
-    profiles = materialize(history_profiles(spark, input_dir))
+    requests, profiles = _stored_for_queueing(spark, input_dir, history_profiles(spark, input_dir))
     return side_by_side(
         profiles,
         static=routing.recommended_loads(requests, profiles),
@@ -152,13 +161,14 @@ def _history(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialize(cleaned(read_tasks(spark, input_dir), "team", "assignee", "category", "priority"))
 
 
-def _compare_with_random(tasks: DataFrame, history: DataFrame, folder: str) -> DataFrame:
+def compare_with_random(tasks: DataFrame, history: DataFrame, folder: str) -> DataFrame:
+    """Hand out stored tasks by score and at random, save the log and the tasks per agent, and compare the spreads."""
     requests = tasks.drop("assignee")
     profiles = materialize(build_profiles(history))
     log = write_table(assign_in_order(requests, starting_idle(profiles), ["task_id"]), f"{folder}/scored_log")
     drawn = routing.assign_at_random(requests, profiles, row_id="task_id")
     agents = side_by_side(profiles, scored=tasks_received(log), random=tasks_received(drawn))
-    return spread_reduction(write_table(agents, f"{folder}/tasks_per_agent"))
+    return spread_reduction(write_table(agents, f"{folder}/{layout.TASKS_PER_AGENT}"))
 
 
 def assignment_policy_balance(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,7 +179,7 @@ def assignment_policy_balance(spark: SparkSession, input_dir: str, output_dir: s
     """
     folder = layout.output_folder(spark, output_dir, "assignment_policy_balance")
     history = _history(spark, input_dir)
-    return _compare_with_random(history, history, f"{folder}/policy_balance")
+    return compare_with_random(history, history, f"{folder}/{layout.POLICY_BALANCE}")
 
 
 def assignment_policy_trial(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -180,4 +190,4 @@ def assignment_policy_trial(spark: SparkSession, input_dir: str, output_dir: str
     """
     folder = layout.output_folder(spark, output_dir, "assignment_policy_trial")
     history = _history(spark, input_dir)
-    return _compare_with_random(materialize(sample_per_team(history)), history, f"{folder}/policy_trial")
+    return compare_with_random(materialize(sample_per_team(history)), history, f"{folder}/policy_trial")

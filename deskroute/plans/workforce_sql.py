@@ -16,7 +16,8 @@ shares AS (
 
 OPEN_TASK_PROFILES = f"""{CLEANED},
 agents AS (
-    SELECT team, assignee AS agent, count(*) - count(resolution_hours) AS workload, assignee AS tie_break
+    SELECT team, assignee AS agent, count(*) FILTER (coalesce(isnan(resolution_hours), true)) AS workload,
+           assignee AS tie_break
     FROM cleaned WHERE assignee IS NOT NULL GROUP BY team, assignee
 ),
 shares AS (

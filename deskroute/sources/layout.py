@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 from deskroute.sources.storage import new_folder
 
+IMPORTED = "imported"
+
 CLEANED_TASKS = "cleaned_tasks"
 CLEANED_TASKS_CSV = "cleaned_tasks_csv"
 CLEANING_COUNTS = "cleaning_counts"
@@ -21,6 +23,8 @@ PRIORITY_COMPARISON = "priority_comparison"
 TUNING_COMPARISON = "tuning_comparison"
 
 AGENT_PROFILES = "agent_profiles"
+POLICY_BALANCE = "policy_balance"
+TASKS_PER_AGENT = "tasks_per_agent"
 PREDICTIONS = "predictions"
 PREDICTIONS_CSV = "predictions_csv"
 REJECTED_SUBMISSIONS = "rejected_submissions"

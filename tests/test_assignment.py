@@ -115,10 +115,25 @@ def backlog(spark):
     return frame, starting_idle(build_profiles(table)), brute_force.hand_out(requests, tasks, "submission_id")
 
 
-@pytest.mark.parametrize("block_size", [100, 250_000])
-def test_cutting_long_queues_into_blocks_changes_no_decision(backlog, block_size):
+@pytest.mark.parametrize("block_size, blocks_per_turn", [(40, 3), (100, 1000), (250_000, 1000)])
+def test_cutting_long_queues_into_blocks_changes_no_decision(backlog, block_size, blocks_per_turn):
     requests, profiles, expected = backlog
-    assert_same_rows(rows_of(assign_in_order(requests, profiles, ["submission_id"], block_size=block_size)), expected)
+    log = assign_in_order(requests, profiles, ["submission_id"], block_size=block_size, blocks_per_turn=blocks_per_turn)
+    assert_same_rows(rows_of(log), expected)
+
+
+def test_ruling_out_agents_in_a_long_queue_changes_no_decision(spark):
+    chance = random.Random(2)
+
+    def row(number: int) -> dict:
+        category = chance.choices([*CATEGORIES, None], range(8, 0, -1))[0]
+        return {"submission_id": number, "team": "t", "category": category, "priority": chance.choice(["Low", "High"])}
+
+    tasks, requests = [row(n) | {"assignee": f"agent{n % 9}"} for n in range(25)], [row(n) for n in range(20_000)]
+    profiles = build_profiles(small_table(spark, [task.values() for task in tasks], f"{REQUESTS}, assignee string"))
+    frame = small_table(spark, [request.values() for request in requests], REQUESTS)
+    log = assign_in_order(frame, starting_idle(profiles), ["submission_id"])
+    assert sorted(rows_of(log), key=lambda row: row["seq"]) == brute_force.hand_out(requests, tasks, "submission_id")
 
 
 def test_a_later_call_continues_an_earlier_one(backlog):
