@@ -18,6 +18,7 @@ def all_jobs() -> dict[str, Job]:
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith("_sql")
     )
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 

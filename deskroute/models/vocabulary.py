@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskroute.operators.terms import count_terms, most_frequent, with_terms
+from deskroute.operators.terms import count_terms, with_terms
 from deskroute.sources.inputs import small_table
 
 CATEGORY_TERMS = 3000
@@ -18,8 +18,11 @@ PRIORITY_TERMS = 2000
 
 def vocabulary_table(texts: DataFrame, size: int) -> DataFrame:
     """The ``size`` most frequent terms of ``clean_text``, numbered in code-point order, with their smoothed IDF."""
-    text_count = texts.agg(F.count("*")).scalar()
-    return most_frequent(count_terms(texts), size).select(
+    # No term is empty, so an empty one in every text counts the texts in the same pass.
+    counts, is_term = count_terms(texts, ""), F.col("term") != ""
+    leading = counts.orderBy(is_term, F.desc("occurrences"), "term").limit(size + 1)
+    text_count = F.col("text_count")
+    return leading.withColumn("text_count", F.max("task_count").over(Window.partitionBy())).where(is_term).select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
         "occurrences",
@@ -67,6 +70,13 @@ class Vocabulary:
         """Add ``tfidf``, the sparse unit-length vector of ``clean_text``. Needs no shuffle and works on streams."""
         return self._vectorizer.transform(with_terms(texts)).drop("terms", "term_counts", "scaled")
 
+    def with_coverage(self, texts: DataFrame) -> DataFrame:
+        """Add how many ``term_uses`` the ``clean_text`` has, repeats included, and how many are ``known_uses``."""
+        counted = self._vectorizer.stages[0].transform(with_terms(texts))
+        known = F.aggregate(F.unwrap_udt("term_counts")["values"], F.lit(0.0), lambda total, count: total + count)
+        uses = {"term_uses": F.size("terms").cast("long"), "known_uses": known.cast("long")}
+        return counted.withColumns(uses).drop("terms", "term_counts")
+
     def term_weights(self, texts: DataFrame, *keep: str) -> DataFrame:
         """The vectors in long form: the kept columns with ``term``, ``term_count`` and ``weight``."""
         counts = F.unwrap_udt("term_counts")

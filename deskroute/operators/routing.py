@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deskroute.functions.draws import DEFAULT_SEED, pick, uniform
 from deskroute.labels import CATEGORIES, PRIORITIES, is_urgent
 from deskroute.operators.scoring import DEFAULT_RULE, ScoringRule, explanation, with_score, with_team_average
-from deskroute.operators.skew import salted_lookup
+from deskroute.operators.skew import null_safe_join, salt, salted_lookup
 from deskroute.sources.inputs import small_table
 
 KIND = ["team", "category", "urgent"]
@@ -57,12 +57,14 @@ def recommend(
     row_id: str = "submission_id",
 ) -> DataFrame:
     """Add the best ``assignee``, their ``score`` and the ``reasoning``; all null where a team has no agents."""
-    requests = _with_urgency(requests)
-    scored = with_score(_candidates(requests.select(*KIND).distinct(), profiles), rule)
-    choices = _winners(scored, _best_first(style.tie_break, *KIND)).select(
-        *KIND, F.col("agent").alias("assignee"), "score", explanation(style.opening).alias("reasoning")
+    requests = _with_urgency(requests).withColumn("salt", salt(requests, row_id))
+    # One aggregation finds the kinds and, for each, the slices of a salted join that need a copy of its winner.
+    kinds = requests.groupBy(*KIND).agg(F.collect_set("salt").alias("salts"))
+    choices = _winners(with_score(_candidates(kinds, profiles), rule), _best_first(style.tie_break, *KIND)).select(
+        *KIND, "salts", F.col("agent").alias("assignee"), "score", explanation(style.opening).alias("reasoning")
     )
-    return salted_lookup(requests, choices, KIND, row_id).drop("urgent")
+    copies = choices.withColumn("salt", F.explode("salts")).drop("salts")
+    return null_safe_join(requests, copies, [*KIND, "salt"], "left").drop("urgent", "salt")
 
 
 def score_every_agent(

@@ -1,7 +1,7 @@
 """Counting the words and terms of task texts, exactly and approximately."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,13 +34,15 @@ def stem_table(tasks: DataFrame) -> DataFrame:
     return counts.select("token", joined_stems(F.array("token")).alias("stem"), "occurrences")
 
 
-def count_terms(texts: DataFrame) -> DataFrame:
+def count_terms(texts: DataFrame, *in_every_text: str) -> DataFrame:
     """Every term with its ``occurrences`` and the ``task_count`` of texts that contain it.
 
+    The terms ``in_every_text`` are added to each text first.
+
     With a text's terms in sorted order, the last of equal neighbours stands for the text. Both counts are
     then plain sums that combine before the shuffle, which a distinct count of task ids would not.
     """
-    ordered = with_terms(texts).select(F.sort_array("terms").alias("term"))
+    ordered = with_terms(texts).select(F.sort_array(reduce(F.array_append, in_every_text, "terms")).alias("term"))
     pairs = ordered.select(F.inline(F.arrays_zip("term", F.slice("term", 2, F.size("term")).alias("following"))))
     return pairs.groupBy("term").agg(
         F.count("*").alias("occurrences"),
