@@ -42,6 +42,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}.")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote earlier in this run."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -10,7 +10,7 @@ from deskroute.sources.inputs import read_tasks
 from deskroute.sources.layout import output_folder
 from deskroute.sources.task_csv import accepted_records, parse_exports, rejected_records
 from deskroute.streaming.copies import first_deliveries
-from deskroute.streaming.runner import StreamJob
+from deskroute.streaming.runner import ANY_ORDER, StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable, newest_per_key
 
 __all__ = ["stream_agent_profiles", "task_exports_merge"]
@@ -71,7 +71,7 @@ def stream_agent_profiles(
     Each assigned task with text counts once. The result has a row per agent and category that they have tasks in.
     """
     folder = f"{output_folder(spark, output_dir, 'stream_agent_profiles')}/live_profiles"
-    profile_updates_job(folder).run(spark, input_dir, ["task_id"], inbox)
+    profile_updates_job(folder).run(spark, input_dir, ANY_ORDER, inbox)
     return profiles_table(folder).read(spark).where(F.col("category").isNotNull())
 
 
@@ -86,5 +86,5 @@ def task_exports_merge(
     """
     folder = f"{output_folder(spark, output_dir, 'task_exports_merge')}/live_tasks"
     tasks_table(folder).initialize(read_tasks(spark, input_dir).distinct())
-    export_merge_job(folder).run(spark, input_dir, ["export_id"], inbox)
+    export_merge_job(folder).run(spark, input_dir, ANY_ORDER, inbox)
     return tasks_table(folder).read(spark).select(*TASKS.names, "export_id")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.text import has_text, title_from
 from deskroute.operators.cleaning import blank_submissions
-from deskroute.schemas import ARRIVAL_ORDER, SUBMISSIONS, ddl
+from deskroute.schemas import SUBMISSIONS, ddl
 from deskroute.sources.layout import output_folder
 from deskroute.streaming.copies import first_deliveries
-from deskroute.streaming.runner import StreamJob
+from deskroute.streaming.runner import ANY_ORDER, StreamJob
 from deskroute.streaming.tables import AppendTable, UpsertTable
 
 __all__ = ["stream_daily_breakdown", "stream_intake"]
@@ -67,7 +67,7 @@ def stream_intake(
     once with its status.
     """
     folder = f"{output_folder(spark, output_dir, 'stream_intake')}/intake"
-    intake_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
+    intake_job(folder).run(spark, input_dir, ANY_ORDER, inbox)
     accepted = accepted_table(folder).read(spark).withColumn("status", F.lit("accepted"))
     rejected = rejected_table(folder).read(spark).withColumn("status", F.lit("rejected"))
     return accepted.unionByName(rejected, allowMissingColumns=True).select("submission_id", "team", "status", "title")
@@ -81,5 +81,5 @@ def stream_daily_breakdown(
     A submission with text counts once, on the day its sender gives. A missing label counts as ``(none)``.
     """
     folder = f"{output_folder(spark, output_dir, 'stream_daily_breakdown')}/daily_breakdown"
-    daily_breakdown_job(folder).run(spark, input_dir, ARRIVAL_ORDER, inbox)
+    daily_breakdown_job(folder).run(spark, input_dir, ANY_ORDER, inbox)
     return daily_counts_table(folder).read(spark)

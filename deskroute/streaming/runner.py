@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskroute.schemas import INPUT_SCHEMAS
 from deskroute.sources.inputs import read_input
-from deskroute.sources.storage import is_complete, move, persisted, subfolders, write_table
+from deskroute.sources.storage import exists, is_complete, move, persisted, subfolders, write_table
 
-# A backfill has at least so many batches, and more where a batch would exceed so many input partitions.
 FEWEST_BACKFILL_BATCHES = 3
-MOST_PARTITIONS_PER_BATCH = 4000
+FILES_PER_BATCH = 1000
+
+# The order of a job whose result does not depend on when rows arrive.
+ANY_ORDER = ()
 
 # A copy may arrive at any time, so every id stays in the state; RocksDB keeps that state on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -43,12 +45,14 @@ class StreamJob:
     """Files with rows of the input ``table`` pass through ``prepare``; ``store(rows, batch)`` saves each micro-batch.
 
     The checkpoint lies in ``folder``, so every way of running the job resumes where the last one stopped.
+    A micro-batch takes at most ``files_per_batch`` files, the oldest first, however large the backlog is.
     """
 
     table: str
     folder: str
     prepare: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame, int], None]
+    files_per_batch: int = FILES_PER_BATCH
 
     def _store_cached(self, rows: DataFrame, batch: int) -> None:
         with persisted(rows):
@@ -58,7 +62,8 @@ class StreamJob:
 
     def start(self, spark: SparkSession, inbox: str, **trigger: str | bool) -> StreamingQuery:
         """Follow the Parquet files that appear at ``inbox``; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        stream = self.prepare(spark.readStream.schema(INPUT_SCHEMAS[self.table]).parquet(inbox))
+        reader = spark.readStream.schema(INPUT_SCHEMAS[self.table]).option("maxFilesPerTrigger", self.files_per_batch)
+        stream = self.prepare(reader.parquet(inbox))
         writer = stream.writeStream.outputMode("update").foreachBatch(self._store_cached)
         writer = writer.trigger(**trigger) if trigger else writer
         with _defaults(spark, _STATE_SETTINGS):
@@ -71,19 +76,20 @@ class StreamJob:
     def backfill(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Deliver stored rows, unchanged, in consecutive ranges of ``order``, and catch up after each delivery.
 
-        Run again, it continues with the deliveries that are still outstanding.
+        Without an order, nothing is shuffled. Run again, it continues with the deliveries that are still outstanding.
         """
         spark = rows.sparkSession
         pending = f"{self.folder}/pending"
         inbox = f"{self.folder}/inbox"
         if not is_complete(spark, pending):
-            write_table(_with_delivery(rows, order), pending, partition_by="delivery")
+            write_table(_with_delivery(rows, order, self.files_per_batch), pending, partition_by="delivery")
         outstanding = subfolders(spark, pending)
+        if exists(spark, inbox) or not outstanding:
+            # A delivery that a stop left in the inbox must not share its batch with part of the next one.
+            self.catch_up(spark, f"{inbox}/*")
         for name in outstanding:
             move(spark, f"{pending}/{name}", f"{inbox}/{name.replace('=', '-')}")
             self.catch_up(spark, f"{inbox}/*")
-        if not outstanding:
-            self.catch_up(spark, f"{inbox}/*")
 
     def run(self, spark: SparkSession, input_dir: str, order: Sequence[str], inbox: str | None) -> None:
         """Catch up with ``inbox`` if one is given, and otherwise backfill from the table in ``input_dir``."""
@@ -93,10 +99,15 @@ class StreamJob:
             self.backfill(read_input(spark, input_dir, self.table, required=order), order)
 
 
-def _with_delivery(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``delivery``, a zero-padded number that rises with ``order``. Copies of a row may span several."""
+def _with_delivery(rows: DataFrame, order: Sequence[str], files_per_batch: int) -> DataFrame:
+    """Add ``delivery``, a zero-padded number that rises with ``order``. Copies of a row may span several.
+
+    An ordered delivery fits into one batch, as its files are in no order among themselves.
+    """
+    if not order:
+        return rows.withColumn("delivery", F.pmod(F.xxhash64(rows.columns[0]), F.lit(FEWEST_BACKFILL_BATCHES)))
     partitions = max(rows.rdd.getNumPartitions(), 1)
-    deliveries = max(math.ceil(partitions / MOST_PARTITIONS_PER_BATCH), FEWEST_BACKFILL_BATCHES)
+    deliveries = max(math.ceil(partitions / files_per_batch), FEWEST_BACKFILL_BATCHES)
     files_each = math.ceil(partitions / deliveries)
     number = F.floor(F.spark_partition_id() / files_each)
     placed = rows.withColumn("place", F.monotonically_increasing_id())

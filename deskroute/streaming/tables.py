@@ -5,14 +5,14 @@ finds its folder finished or writes it anew, and readers see the table as of the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskroute.operators.skew import null_safe_join
-from deskroute.sources.storage import complete_subfolders, is_complete, write_table
+from deskroute.sources.storage import complete_subfolders, is_complete, remove_own_folder, write_table
 
 BEFORE_FIRST_BATCH = -1
 
@@ -23,23 +23,29 @@ class AppendTable:
 
     path: str
     schema: str
+    partition_by: str | None = None
+
+    def folder_of(self, batch: int) -> str:
+        """Where the batch's rows lie."""
+        return f"{self.path}/batch={batch}"
 
     def batches(self, spark: SparkSession) -> list[int]:
         """The finished batches, in order."""
         return sorted(int(name.removeprefix("batch=")) for name in complete_subfolders(spark, self.path))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the batch's rows, unless an earlier attempt already did."""
-        folder = f"{self.path}/batch={batch}"
-        if not is_complete(rows.sparkSession, folder):
-            write_table(rows.to(StructType.fromDDL(self.schema)), folder)
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Add the batch's rows, unless an earlier attempt already did; return whether this call wrote them."""
+        if is_complete(rows.sparkSession, self.folder_of(batch)):
+            return False
+        write_table(rows.to(StructType.fromDDL(self.schema)), self.folder_of(batch), self.partition_by)
+        return True
 
     def read_batches(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:
         """The rows of some finished batches, with their ``batch``."""
         reader = spark.read.schema(f"{self.schema}, batch long")
         if not batches:
             return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.option("basePath", self.path).parquet(*map(self.folder_of, batches))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows so far."""
@@ -57,6 +63,9 @@ class UpsertTable:
     """One row per key. A batch writes only the rows it changes, and every so often these go into a new snapshot.
 
     Of the versions of a key, the one that is greatest in the ``newest_by`` columns counts; null is least.
+    A snapshot is split into ``buckets`` by the hash of the first key, so a lookup reads only those that it needs.
+    Once two newer snapshots exist, the snapshots and changes that this object wrote are deleted. What an earlier
+    run wrote is left alone.
     """
 
     path: str
@@ -64,10 +73,12 @@ class UpsertTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ("batch",)
     changes_per_snapshot: int = 20
+    buckets: int = 16
+    _written: list[tuple[AppendTable, int]] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @property
     def _snapshots(self) -> AppendTable:
-        return AppendTable(f"{self.path}/snapshots", self.schema)
+        return AppendTable(f"{self.path}/snapshots", f"{self.schema}, bucket int", partition_by="bucket")
 
     @property
     def _changes(self) -> AppendTable:
@@ -79,23 +90,48 @@ class UpsertTable:
         covered = max(snapshot, default=BEFORE_FIRST_BATCH)
         return snapshot, [batch for batch in self._changes.batches(spark) if covered < batch < before]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(self.buckets)).cast("int")
+
+    def _append(self, part: AppendTable, rows: DataFrame, batch: int) -> None:
+        if part.append(rows, batch):
+            self._written.append((part, batch))
+
+    def _save_snapshot(self, rows: DataFrame, batch: int) -> None:
+        self._append(self._snapshots, rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), batch)
+
+    def _expire(self, spark: SparkSession, kept_snapshot: int) -> None:
+        """Delete what this object wrote and what no read as of the kept snapshot or later needs."""
+        for part, batch in list(self._written):
+            if batch <= kept_snapshot and (part, batch) != (self._snapshots, kept_snapshot):
+                remove_own_folder(spark, part.folder_of(batch))
+                self._written.remove((part, batch))
+
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table has been started before."""
         if not self._snapshots.batches(rows.sparkSession):
-            self._snapshots.append(rows, BEFORE_FIRST_BATCH)
+            self._save_snapshot(rows, BEFORE_FIRST_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the batch's new and changed rows."""
         spark = rows.sparkSession
-        self._changes.append(rows, batch)
-        if len(self._parts(spark, batch + 1)[1]) >= self.changes_per_snapshot:
-            self._snapshots.append(self.read(spark, before=batch + 1), batch)
+        self._append(self._changes, rows, batch)
+        previous, changes = self._parts(spark, batch + 1)
+        if len(changes) >= self.changes_per_snapshot:
+            self._save_snapshot(self.read(spark, before=batch + 1), batch)
+            # A repeat of this batch, and any reader that is under way, still starts from the previous snapshot.
+            if previous:
+                self._expire(spark, *previous)
 
     def read(self, spark: SparkSession, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that a batch started from; ``matching`` keeps only some values of key columns."""
         snapshot_batches, change_batches = self._parts(spark, before)
         snapshot = self._snapshots.read_batches(spark, snapshot_batches)
         changes = self._changes.read_batches(spark, change_batches)
+        if matching is not None and snapshot_batches and self.keys[0] in matching.columns:
+            needed = [row[0] for row in matching.select(self._bucket()).distinct().collect()]
+            snapshot = snapshot.where(F.col("bucket").isin(needed))
+        snapshot = snapshot.select(*changes.columns)
         if matching is not None:
             snapshot = null_safe_join(snapshot, matching, matching.columns, "semi")
             changes = null_safe_join(changes, matching, matching.columns, "semi")

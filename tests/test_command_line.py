@@ -23,8 +23,9 @@ def test_a_job_saves_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
 
 def test_a_stream_names_the_column_that_it_cannot_do_without(spark, tmp_path):
     (tmp_path / "submissions.csv").write_text("submission_id,description\n1,text\n")
+    (tmp_path / "tasks.csv").write_text("task_id,description,category,assignee\n1,text,Bug,ash\n")
     with pytest.raises(SystemExit, match="lacks the columns: received_at"):
-        main(["stream_intake", "--input-dir", str(tmp_path)])
+        main(["stream_assign_greedy", "--input-dir", str(tmp_path)])
 
 
 def test_a_missing_result_names_the_job_to_run_first(spark, tiny_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Streams give the batch answer despite late copies, restarts and batches that fail half-way."""
 
+import os
 import random
 from dataclasses import replace
 
@@ -13,7 +14,7 @@ from deskroute.sources.inputs import read_input, small_table
 from deskroute.streaming import dispatch, dispatch_sql, history, history_sql, intake, intake_sql, tables
 from deskroute.streaming.tables import UpsertTable
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, sql_rows, write_rows
+from tests.support import assert_same_rows, rows_of, saved_rows, sql_rows, write_rows
 
 # Each job with its statement, the table it streams and the order in which new rows come.
 STREAMS = [
@@ -33,11 +34,11 @@ def write_unfinished(rows, path: str) -> None:
 def failing_last_write(write_table):
     """Stands in for a crash while batch 1 writes its last table."""
 
-    def write(rows, path):
+    def write(rows, path, partition_by=None):
         if path.endswith(("/changes/batch=1", "/rejected/batch=1")):
             write_unfinished(rows, path)
             raise OSError("made-up crash")
-        return write_table(rows, path)
+        return write_table(rows, path, partition_by)
 
     return write
 
@@ -118,3 +119,37 @@ def test_upserts_across_snapshots_and_unfinished_batches(spark, tmp_path):
         expected |= changes
     write_unfinished(small_table(spark, [("a", 99)], table.schema), f"{tmp_path}/changes/batch=5")
     assert sorted(map(tuple, table.read(spark).collect()), key=str) == sorted(expected.items(), key=str)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_oldest_first(spark, awkward_dir, tmp_path):
+    rows, folder = brute_force.submissions(awkward_dir), f"{tmp_path}/out"
+    for number in range(9):
+        path = tmp_path / f"inbox/{9 - number}.parquet"
+        write_rows(path, "submissions", rows[number * len(rows) // 9 : (number + 1) * len(rows) // 9])
+        os.utime(path, (path.stat().st_mtime - 100 + number,) * 2)
+    job = dispatch.assignment_job(folder, starting_idle(history_profiles(spark, awkward_dir)))
+    replace(job, files_per_batch=4).catch_up(spark, f"{tmp_path}/inbox")
+    log = dispatch.assignment_log(folder)
+    assert log.batches(spark) == [0, 1, 2]
+    assert_same_rows(rows_of(log.read(spark)), sql_rows(awkward_dir, dispatch_sql.STREAM_ASSIGN_GREEDY))
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), "key string, value long", keys=["key"])
+    table.initialize(small_table(spark, [(f"key{number}", number) for number in range(200)], table.schema))
+    others = [file for file in tmp_path.rglob("*.parquet") if 7 not in [row["value"] for row in saved_rows(file)]]
+    assert len(others) == table.buckets - 1
+    for file in others:
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_bytes(b"not a table")
+    assert table.read(spark, matching=small_table(spark, [("key7",)], "key string")).collect() == [("key7", 7)]
+
+
+def test_superseded_snapshots_go_but_not_those_of_an_earlier_run(spark, tmp_path):
+    earlier, table = (UpsertTable(str(tmp_path), "key long", keys=["key"], changes_per_snapshot=1) for _ in range(2))
+    earlier.initialize(small_table(spark, [(-1,)], table.schema))
+    for batch in range(4):
+        table.upsert(small_table(spark, [(batch,)], table.schema), batch)
+    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/batch=*")}
+    assert left == {"snapshots/batch=-1", "snapshots/batch=2", "snapshots/batch=3", "changes/batch=3"}
+    assert [table.read(spark, before=batch).count() for batch in (3, 4)] == [4, 5]
