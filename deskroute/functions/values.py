@@ -47,6 +47,11 @@ def finite(column: str) -> Column:
     return F.when(F.abs(column) < float("inf"), F.col(column))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between zoneless times. Unlike ``timestamp_diff`` it ignores the session's clock changes."""
+    return (end - start).cast("long")
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed time in units of 24 hours, rounded down. Unlike ``datediff`` it does not count midnights."""
-    return F.floor(F.timestamp_diff("SECOND", start, end) / _SECONDS_PER_DAY).cast("int")
+    return F.floor(seconds_between(start, end) / _SECONDS_PER_DAY).cast("int")

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from deskroute.models.vocabulary import vocabulary_table
 from deskroute.operators import routing
+from deskroute.operators.cleaning import preprocessed
 from deskroute.operators.profiles import build_profiles
-from deskroute.plans import assignment, evaluation, exploration, features, ingestion, preparation, workforce
+from deskroute.plans import assignment, evaluation, exploration, features, ingestion, monitoring, preparation, workforce
+from deskroute.sources.inputs import read_tasks
 from tests.support import plan_of, session_settings
 
 # What a large cluster looks like to the planner: no table is small enough to broadcast.
@@ -33,6 +36,8 @@ NO_BROADCAST = {
         exploration.task_sample,
         exploration.team_dataset_overview,
         features.term_counts,
+        monitoring.assignment_backtest,
+        monitoring.overload_history_audit,
         preparation.cleaning_audit,
         workforce.team_roster,
     ],
@@ -50,6 +55,12 @@ def test_counting_reads_few_columns_and_shuffles_no_text(spark, tiny_dir):
     assert not re.search("Exchange.*description", plan)
 
 
+def test_large_tables_are_scanned_no_more_often_than_needed(spark, tiny_dir):
+    with session_settings(spark, NO_BROADCAST):
+        assert plan_of(assignment.assign_recommend(spark, tiny_dir)).count("FileScan parquet [submission_id") == 2
+        assert plan_of(vocabulary_table(preprocessed(read_tasks(spark, tiny_dir)), 10)).count("FileScan") == 1
+
+
 def test_uploads_are_parsed_without_a_shuffle_or_python(spark, tiny_dir):
     assert not re.search("Exchange|Python", plan_of(ingestion.task_export_audit(spark, tiny_dir)))
 
