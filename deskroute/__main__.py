@@ -9,6 +9,7 @@ from deskroute.jobs import all_jobs, summary
 from deskroute.models.training import NoTrainingTasksError
 from deskroute.models.tuning import FULL_GRID
 from deskroute.session import get_session
+from deskroute.sources.history_csv import CsvHistory
 from deskroute.sources.inputs import MissingInputError
 from deskroute.sources.storage import MissingResultError
 
@@ -32,6 +33,13 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{option.replace('_', '-')}", required=option == "input_dir", help=meaning)
         if "tuning" in parameters:
             command.add_argument("--tuning", action="store_const", const=FULL_GRID, help="also tune the forest")
+        if "fit_rows" in parameters:
+            default = parameters["fit_rows"].default
+            command.add_argument("--fit-rows", type=int, default=default, help="most tasks that trees are grown on")
+        if "history" in parameters:
+            command.add_argument("--history", metavar="CSV", help="another tracker's export, in place of the tasks")
+            command.add_argument("--column", nargs=2, action="append", default=[], metavar=("HEADER", "TASK_COLUMN"))
+            command.add_argument("--no-line-breaks", action="store_true", help="no field spans lines: split the file")
         command.add_argument("--save-result", metavar="PATH", help="write the result to this new Parquet folder")
     return parser
 
@@ -41,6 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
     result_path = options.pop("save_result")
+    columns, no_line_breaks = dict(options.pop("column", [])), options.pop("no_line_breaks", False)
+    if options.get("history"):
+        options["history"] = CsvHistory(options["history"], columns, line_breaks=not no_line_breaks)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deskroute").setLevel(logging.INFO)
     try:

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deskroute.labels import is_urgent
-from deskroute.models.priority import BASELINE_BOOSTING, BASELINE_FOREST, BoostingSettings, ForestSettings, card_path
+from deskroute.models.priority import (
+    BASELINE_BOOSTING,
+    BASELINE_FOREST,
+    BOOSTING_FIT_ROWS,
+    BoostingSettings,
+    ForestSettings,
+    card_path,
+)
 from deskroute.models.tuning import ForestGrid
+from deskroute.plans.assignment import compare_with_random
 from deskroute.plans.preparation import save_cleaned, save_preprocessed
 from deskroute.plans.reporting import compile_report
 from deskroute.plans.training import train_category_models, train_priority_models, tune_priority_model
@@ -19,6 +27,7 @@ from deskroute.plans.workforce import save_profiles
 from deskroute.schemas import TASKS
 from deskroute.session import run_together
 from deskroute.sources import layout
+from deskroute.sources.history_csv import CsvHistory, store_history
 from deskroute.sources.inputs import read_input
 from deskroute.sources.profile_json import read_profiles
 from deskroute.sources.storage import completed_at, read_table
@@ -73,18 +82,24 @@ def triage_end_to_end(
     tuning: ForestGrid | None = None,
     forest: ForestSettings = BASELINE_FOREST,
     boosting: BoostingSettings = BASELINE_BOOSTING,
+    fit_rows: int = BOOSTING_FIT_ROWS,
+    history: CsvHistory | None = None,
 ) -> DataFrame:
     """Clean, preprocess, train, build profiles, triage and report; return a ledger of the outputs per team.
 
     Each stage saves its result for the next to read. Run again on the same output folder, it keeps finished
-    stages, so new input needs a new folder. With a ``tuning`` grid the priority forest is also tuned.
+    stages, so new input needs a new folder. With a ``tuning`` grid the priority forest is also tuned. A ``history``
+    is imported first and used in place of the input folder's tasks.
 
     The ledger counts a team's rows in the raw table and in each saved output, and how many of its triaged
     submissions got an assignee or were judged High or Urgent, so that a loss can be traced to its stage.
     """
-    raw = read_input(spark, input_dir, "tasks", REQUIRED_TASK_COLUMNS)
-    read_input(spark, input_dir, "submissions", REQUIRED_SUBMISSION_COLUMNS)
     folder = layout.output_folder(spark, output_dir, "triage_end_to_end")
+    if history:
+        raw = store_history(spark, history, folder, REQUIRED_TASK_COLUMNS)
+    else:
+        raw = read_input(spark, input_dir, "tasks", REQUIRED_TASK_COLUMNS)
+    read_input(spark, input_dir, "submissions", REQUIRED_SUBMISSION_COLUMNS)
     run = partial(_run_if_due, spark, folder)
 
     run(
@@ -109,13 +124,19 @@ def triage_end_to_end(
     )
     train_priority = partial(
         run,
-        partial(train_priority_models, texts, folder, forest, boosting),
+        partial(train_priority_models, texts, folder, forest, boosting, fit_rows),
         reads=[layout.PREPROCESSED_TASKS],
         writes=[priority_model, layout.PRIORITY_COMPARISON],
     )
-    run_together(spark, [train_category, train_priority])
+    compare_policies = partial(
+        run,
+        partial(compare_with_random, tasks, tasks, f"{folder}/{layout.POLICY_BALANCE}"),
+        reads=[layout.CLEANED_TASKS],
+        writes=[f"{layout.POLICY_BALANCE}/{layout.TASKS_PER_AGENT}"],
+    )
+    run_together(spark, [train_category, train_priority, compare_policies])
     if tuning:
-        tune = partial(tune_priority_model, texts, folder, tuning, forest)
+        tune = partial(tune_priority_model, texts, folder, tuning, forest, fit_rows)
         run(tune, reads=[layout.PRIORITY_COMPARISON], writes=[layout.TUNING_COMPARISON])
 
     run(partial(save_profiles, tasks, folder), reads=[layout.CLEANED_TASKS], writes=[layout.AGENT_PROFILES])

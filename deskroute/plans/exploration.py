@@ -24,6 +24,7 @@ from deskroute.operators.sampling import sample_per_team
 from deskroute.operators.terms import estimate_text_variety
 from deskroute.session import run_together
 from deskroute.sources import layout
+from deskroute.sources.history_csv import CsvHistory, store_history
 from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.storage import materialize, write_table
 
@@ -234,15 +235,17 @@ def _headlines(name: str, table: DataFrame) -> DataFrame:
     return table.select(F.lit(section), label, value)
 
 
-def tasks_explore(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def tasks_explore(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, history: CsvHistory | None = None
+) -> DataFrame:
     """Run the whole exploratory analysis, save its tables and return the headline figures.
 
     The result has one ``value`` per ``section`` and ``label``. The tables behind the charts go under
     ``exploration``, next to the cleaned tasks. Those that need an absent column are left out and named in
-    ``skipped``.
+    ``skipped``. A ``history`` is imported first and explored in place of the input folder's tasks.
     """
     root = layout.output_folder(spark, output_dir, "tasks_explore")
-    raw = read_tasks(spark, input_dir)
+    raw = store_history(spark, history, root) if history else read_tasks(spark, input_dir)
     folder = f"{root}/exploration"
     absent = {name: ", ".join(sorted(needed - set(raw.columns))) for name, (needed, _) in _ANALYSES.items()}
     skipped = [(name, columns) for name, columns in absent.items() if columns]

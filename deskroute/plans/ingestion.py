@@ -4,16 +4,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskroute.plans.preparation import save_cleaned
 from deskroute.schemas import TASKS
 from deskroute.session import run_together
 from deskroute.sources import layout
+from deskroute.sources.history_csv import CsvHistory, store_history
 from deskroute.sources.inputs import read_input
-from deskroute.sources.storage import materialize, write_table
+from deskroute.sources.storage import persisted, write_table
 from deskroute.sources.task_csv import accepted_records, audit_exports, parse_exports, rejected_records
 
 __all__ = ["task_csv_ingest", "task_export_audit"]
 
 
+def import_history(spark: SparkSession, history: CsvHistory, folder: str) -> DataFrame:
+    """Bring in another tracker's CSV through its column mapping, and return the cleaned tasks.
+
+    Saves the typed history under ``imported``, an input folder for every other job, and beside it what
+    ``tasks_clean`` saves, including the row counts before and after cleaning.
+    """
+    return save_cleaned(store_history(spark, history, folder), folder)
+
+
 def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn uploaded CSV files into typed task records, setting bad records aside.
 
@@ -22,15 +33,15 @@ def task_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
     saved as ``ingested_tasks``. Both tables are replaced, so running the job again adds nothing.
     """
     folder = layout.output_folder(spark, output_dir, "task_csv_ingest")
-    records = materialize(parse_exports(read_input(spark, input_dir, "task_exports")))
-    accepted = accepted_records(records).select("export_id", *TASKS.names)
-    ingested, _ = run_together(
-        spark,
-        [
-            partial(write_table, accepted, f"{folder}/ingested_tasks"),
-            partial(write_table, rejected_records(records), f"{folder}/rejected_records"),
-        ],
-    )
+    with persisted(parse_exports(read_input(spark, input_dir, "task_exports"))) as records:
+        accepted = accepted_records(records).select("export_id", *TASKS.names)
+        ingested, _ = run_together(
+            spark,
+            [
+                partial(write_table, accepted, f"{folder}/ingested_tasks"),
+                partial(write_table, rejected_records(records), f"{folder}/rejected_records"),
+            ],
+        )
     return ingested
 
 

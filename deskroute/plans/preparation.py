@@ -12,7 +12,7 @@ from deskroute.session import run_together
 from deskroute.sources import layout
 from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.storage import write_csv, write_table
-from deskroute.sources.synthetic import synthetic_tasks
+from deskroute.sources.synthetic import MISFILED_SHARE, synthetic_tasks
 
 __all__ = [
     "cleaning_audit",
@@ -101,13 +101,15 @@ def task_value_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return unusable_values(read_tasks(spark, input_dir))
 
 
-def synthetic_tasks_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def synthetic_tasks_build(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, misfiled_share: float = MISFILED_SHARE
+) -> DataFrame:
     """Invent a stand-in for every task of the history, keeping only its id and team.
 
-    Texts come from templates, priorities depend on the category and 8% of the categories are misfiled, so models
+    Texts come from templates, priorities depend on the category and a share of the categories is misfiled, so models
     can learn the labels but not perfectly. The table is saved under ``synthetic``, which can serve as the input
     folder of other jobs wherever real texts must not be used.
     """
     folder = layout.output_folder(spark, output_dir, "synthetic_tasks_build")
     slots = read_tasks(spark, input_dir).select("task_id", "team").distinct()
-    return write_table(synthetic_tasks(slots), f"{folder}/synthetic/tasks.parquet")
+    return write_table(synthetic_tasks(slots, misfiled_share=misfiled_share), f"{folder}/synthetic/tasks.parquet")

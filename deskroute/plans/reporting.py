@@ -2,16 +2,20 @@
 
 import logging
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.labels import PRIORITIES
 from deskroute.operators.cleaning import cleaned
 from deskroute.operators.evaluation import METRICS, best_runs, percent_columns
+from deskroute.operators.policies import spread_reduction
 from deskroute.operators.profiling import dataset_overview
+from deskroute.plans.assignment import assignment_policy_balance
 from deskroute.plans.evaluation import run_metrics
-from deskroute.plans.workforce import save_profiles
+from deskroute.plans.triage import triage_batch
+from deskroute.plans.workforce import agent_profiles_build, save_profiles
 from deskroute.schemas import TASKS
 from deskroute.session import run_together
 from deskroute.sources import layout
@@ -19,7 +23,7 @@ from deskroute.sources.inputs import read_tasks, small_table
 from deskroute.sources.profile_json import read_profiles
 from deskroute.sources.storage import is_complete, materialize, read_table, write_table
 
-__all__ = ["metrics_summary"]
+__all__ = ["metrics_summary", "triage_balance_report"]
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +32,19 @@ TRAINING_JOBS = ("category", "priority", "tuning")
 _METRICS_SCHEMA = "run_id long, experiment_id long, model string, " + ", ".join(f"{name} double" for name in METRICS)
 _REPORT_SCHEMA = "section string, item string, value string"
 
+# The saved results that the report repeats as tables of its own, with their columns.
+_REPORT_TABLES = {
+    "balance": (
+        f"{layout.POLICY_BALANCE}/{layout.TASKS_PER_AGENT}",
+        "team string, agent string, scored_tasks long, random_tasks long",
+    ),
+    "triage": (
+        layout.PREDICTIONS,
+        "submission_id long, team string, description string, predicted_category string, predicted_priority string, "
+        "recommended_assignee string, reasoning string",
+    ),
+}
+
 
 def _as_items(figures: DataFrame, **columns: str) -> DataFrame:
     texts = figures.select(*(F.col(column).cast("string").alias(item) for item, column in columns.items()))
@@ -60,7 +77,8 @@ def _comparison_items(spark: SparkSession, path: str) -> DataFrame:
 def compile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise the saved results in the folder, and save the summary there with the time of the run.
 
-    A result that is missing is noted in ``missing_inputs`` and its section is left out.
+    Beside the summary go the tables ``balance``, with every agent's tasks under both policies, and ``triage``, with
+    every prediction. A result that is missing is noted in ``missing_inputs`` and its section is left out.
     """
     sources = {
         "dataset": (f"{folder}/{layout.CLEANED_TASKS}", _dataset_items),
@@ -69,13 +87,21 @@ def compile_report(spark: SparkSession, folder: str) -> DataFrame:
     }
     sections = [small_table(spark, [], _REPORT_SCHEMA)]
     missing = []
-    for section, (path, items) in sources.items():
-        if is_complete(spark, path):
-            sections.append(items(spark, path).select(F.lit(section), "item", "value"))
-        else:
+
+    def is_present(section: str, path: str) -> bool:
+        if not (present := is_complete(spark, path)):
             log.warning("The report has no %s section: nothing is saved at %s", section, path)
             missing.append((section, path))
+        return present
+
+    for section, (path, items) in sources.items():
+        if is_present(section, path):
+            sections.append(items(spark, path).select(F.lit(section), "item", "value"))
     compiled_at = F.lit(datetime.now(UTC))
+    for section, (name, schema) in _REPORT_TABLES.items():
+        if is_present(section, f"{folder}/{name}"):
+            table = read_table(spark, f"{folder}/{name}", schema).withColumn("compiled_at", compiled_at)
+            write_table(table, f"{folder}/{layout.REPORT}/{section}")
     notes = small_table(spark, missing, "section string, path string").withColumn("compiled_at", compiled_at)
     write_table(notes, f"{folder}/{layout.REPORT}/missing_inputs")
     summary = reduce(DataFrame.union, sections).withColumn("compiled_at", compiled_at)
@@ -100,3 +126,50 @@ def metrics_summary(spark: SparkSession, input_dir: str, output_dir: str | None
 
     run_together(spark, [save_history, save_metrics])
     return compile_report(spark, folder)
+
+
+def _saved_or_empty(spark: SparkSession, folder: str, section: str) -> DataFrame:
+    name, schema = _REPORT_TABLES[section]
+    path = f"{folder}/{name}"
+    return read_table(spark, path, schema) if is_complete(spark, path) else small_table(spark, [], schema)
+
+
+def _load_ranges(spark: SparkSession, path: str) -> DataFrame:
+    no_agents = small_table(spark, [], "team string, workload long")
+    loads = read_profiles(spark, path) if is_complete(spark, path) else no_agents
+    return loads.groupBy("team").agg(
+        F.count("*").alias("agents"), F.min("workload").alias("min_load"), F.max("workload").alias("max_load")
+    )
+
+
+def team_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``triage_balance_report`` from the saved results; those of a missing one are null or 0."""
+    levels = {f"predicted_{level.lower()}": F.col("predicted_priority") == level for level in PRIORITIES}
+    by_assignee = _saved_or_empty(spark, folder, "triage").groupBy("team", F.col("recommended_assignee").alias("agent"))
+    by_assignee = by_assignee.agg(
+        F.count("*").alias("triaged"), *(F.count_if(is_level).alias(name) for name, is_level in levels.items())
+    )
+    busiest = F.min(F.when(F.col("agent").isNotNull(), F.struct(-F.col("triaged"), "agent", "triaged")))
+    triage = by_assignee.groupBy("team").agg(
+        *(F.sum(name).alias(name) for name in ("triaged", *levels)),
+        busiest["agent"].alias("top_assignee"),
+        busiest["triaged"].alias("top_assignee_tasks"),
+    )
+    balance = spread_reduction(_saved_or_empty(spark, folder, "balance")).drop("agents", "task_count")
+    teams = _load_ranges(spark, f"{folder}/{layout.AGENT_PROFILES}").join(balance, "team", "full")
+    return teams.join(triage, "team", "full").fillna(0, ["agents", "triaged", *levels, "top_assignee_tasks"])
+
+
+def triage_balance_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Save the profiles, the policy balance and the triage of the new tasks, and report on them team by team.
+
+    One row per team with agents or triaged tasks: its range of workloads, how much scoring narrows the spread, its new
+    tasks by predicted priority, and who is recommended most often. The report itself only reads saved results.
+    """
+    folder = layout.output_folder(spark, output_dir, "triage_balance_report")
+    jobs = agent_profiles_build, assignment_policy_balance, partial(triage_batch, model_dir=model_dir)
+    run_together(spark, [partial(job, spark, input_dir, folder) for job in jobs])
+    compile_report(spark, folder)
+    return team_report(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskroute.schemas import INPUT_SCHEMAS
-from deskroute.sources.storage import CSV_OPTIONS, exists
+from deskroute.sources.storage import CSV_OPTIONS, exists, materialize
 from deskroute.sources.task_csv import typed_field
 
 SINGLE_TEAM = "all"
@@ -31,9 +31,15 @@ def _files_as_rows(spark: SparkSession, folder: str, schema: StructType) -> Data
     return files.select(F.xxhash64(team, name), team, changed_at, F.col("content").cast("string")).toDF(*schema.names)
 
 
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """CSV files as text columns. A file can be split among tasks only if no field holds a line break."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, enforceSchema=False).csv(path)
+
+
 def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequence[str] = ()) -> DataFrame:
     """Read ``<table>.parquet``, or else ``<table>.csv``, with the declared types.
 
+    CSV is parsed once into the shared folder, so that all later steps read a table that can be split and pruned.
     Columns that the data lacks stay absent, except ``team``: data without one belongs to a single team.
     A table of files may also be given as the files themselves, in a folder ``<table>`` with a subfolder per team.
     """
@@ -45,9 +51,9 @@ def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequen
         differing = [field.name for field in rows.schema if declared.get(field.name, field.dataType) != field.dataType]
         rows = rows.withColumns({name: F.col(name).try_cast(declared[name]) for name in differing})
     elif exists(spark, csv_path):
-        rows = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(csv_path)
+        rows = read_csv(spark, csv_path)
         known = [name for name in rows.columns if name in declared]
-        rows = rows.withColumns({name: typed_field(F.col(name), declared[name]) for name in known})
+        rows = materialize(rows.withColumns({name: typed_field(F.col(name), declared[name]) for name in known}))
     elif table in FILE_TABLES and exists(spark, f"{input_dir}/{table}"):
         rows = _files_as_rows(spark, f"{input_dir}/{table}", INPUT_SCHEMAS[table])
     else:

@@ -104,7 +104,7 @@ HINTS = {
 }
 
 
-def synthetic_tasks(slots: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthetic_tasks(slots: DataFrame, seed: int = DEFAULT_SEED, misfiled_share: float = MISFILED_SHARE) -> DataFrame:
     """Invent one task for each ``task_id`` and ``team`` in ``slots``. Needs no shuffle."""
 
     def draw(purpose: str) -> Column:
@@ -125,7 +125,7 @@ def synthetic_tasks(slots: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         .withColumn("description", F.coalesce(hinted, "sentence"))
         .withColumn("created_on", F.date_add(F.lit(FIRST_DAY), index_below(CALENDAR_DAYS, draw("created"))))
     )
-    category = F.when(draw("misfiled") < MISFILED_SHARE, pick_for("topic", MISFILED_AS, "misfiled as"))
+    category = F.when(draw("misfiled") < misfiled_share, pick_for("topic", MISFILED_AS, "misfiled as"))
     days = look_up("priority", DAYS_ALLOWED) + DAYS_JITTER.start + index_below(len(DAYS_JITTER), draw("jitter"))
     hours = -HOURS_SCALE * sum(F.log1p(-draw(f"hours {part}")) for part in range(HOURS_SHAPE))
     return tasks.select(

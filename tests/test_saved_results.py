@@ -104,5 +104,5 @@ def test_report_goes_on_without_missing_results(spark, tiny_dir, tmp_path):
     (tmp_path / "cleaned_tasks").mkdir()
     assert {row.section for row in reporting.compile_report(spark, str(tmp_path)).collect()} == {"workload"}
     missing = saved_rows(tmp_path / "report/missing_inputs")
-    assert {row["section"] for row in missing} == {"dataset", "category", "priority", "tuning"}
+    assert {row["section"] for row in missing} == {"dataset", "category", "priority", "tuning", "balance", "triage"}
     assert all(row["compiled_at"] for row in saved_rows(tmp_path / "report/summary"))

@@ -109,6 +109,12 @@ def test_synthetic_labels_follow_their_mix_and_noise(invented):
         assert shares == pytest.approx(synthetic.PRIORITY_MIX[topic], abs=3)
 
 
+@pytest.mark.parametrize("share", [0.0, 1.0])
+def test_the_share_of_misfiled_synthetic_tasks_can_be_chosen(spark, tiny_dir, share):
+    tasks = rows_of(preparation.synthetic_tasks_build(spark, tiny_dir, misfiled_share=share))
+    assert {topic_of(task) != task["category"] for task in tasks} == {bool(share)}
+
+
 def test_synthetic_dates_hours_and_titles(invented):
     for task in invented:
         created = date.fromisoformat(task["created_date"])
