@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from deskroute.llm.batches import long_lists, text_chunks
 from deskroute.llm.components import connected_components
 from deskroute.llm.corpus import broadcast_if_small, texts_of
-from deskroute.llm.odd_sketch import band_keys, banding_for, minhash, most_differing_bits, odd_sketches, shingle_sets
+from deskroute.llm.odd_sketch import (
+    band_keys,
+    banding_for,
+    differing_bits,
+    minhash,
+    most_differing_bits,
+    odd_sketches,
+    shingle_sets,
+)
 from deskroute.sources.storage import materialize
 
 _PAIRS_PER_SLICE = 32
@@ -52,11 +60,12 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
                     "set_key": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "buckets": long_lists(band_keys(samples, banding)),
                     "sketch": long_lists(odd_sketches(samples)),
+                    "set_parity": long_lists(odd_sketches(sets)),
                 }
             )
 
-    schema = "node long, n_shingles long, set_key binary, buckets array<long>, sketch array<long>"
-    return materialize(texts.mapInArrow(sign, schema))
+    arrays = "buckets array<long>, sketch array<long>, set_parity array<long>"
+    return materialize(texts.mapInArrow(sign, f"node long, n_shingles long, set_key binary, {arrays}"))
 
 
 def _with_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -95,11 +104,11 @@ def _with_both_sides(pairs: DataFrame, column: str, look_up: Callable[[DataFrame
     return pairs
 
 
-def _sift(pairs: DataFrame, classes: DataFrame, most_bits: int) -> DataFrame:
+def _sift(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     bits = F.zip_with("left_sketch", "right_sketch", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
     differing = F.aggregate(bits, F.lit(0), lambda total, count: total + count)
     sketched = _with_both_sides(pairs, "sketch", lambda nodes: classes.join(nodes, "node"))
-    return sketched.where(differing <= most_bits).select("left", "right")
+    return sketched.where(differing <= most_differing_bits(percent / 100)).select("left", "right")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -131,7 +140,8 @@ def _tiles(members: DataFrame, classes: DataFrame, components: DataFrame, block_
     members = members.where("size > 2").join(broadcast_if_small(components), "node", "left")
     members = members.select("bucket", "node", F.coalesce("component", "node").alias("component"))
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("top"))
+    top = F.max(F.struct("size", "component")).alias("top")
+    buckets = parts.groupBy("bucket").agg(F.sum("size").alias("size"), top)
     mixed = buckets.where("size > top.size").select(
         "bucket",
         F.col("top.component").alias("largest"),
@@ -142,34 +152,41 @@ def _tiles(members: DataFrame, classes: DataFrame, components: DataFrame, block_
     is_settled = F.col("component") == F.col("largest")
     block = F.when(is_settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.sequence(F.lit(0), open_blocks + F.when(is_settled, 0).otherwise(settled_blocks) - 1)
-    placed = _with_lookup(members, mixed, "bucket").join(classes.select("node", "buckets", "sketch"), "node")
+    signature = "n_shingles", "sketch", "set_parity"
+    placed = _with_lookup(members, mixed, "bucket").join(classes.select("node", "buckets", *signature), "node")
     placed = placed.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     return placed.select(
         F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side"),
         "node",
         "component",
-        "sketch",
+        *signature,
         F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1).alias("earlier"),
     )
 
 
-def _close_pairs_of_tile(tile: pa.RecordBatch, most_bits: int) -> np.ndarray:
+def _close_pairs_of_tile(tile: pa.RecordBatch, percent: int) -> np.ndarray:
     """The pairs of a tile that join two components, have close sketches and met in no earlier band."""
-    node, component, side = (tile[name].to_numpy() for name in ("node", "component", "side"))
-    sketch, earlier = (tile[name].flatten().to_numpy().reshape(len(node), -1) for name in ("sketch", "earlier"))
+    node, component, side, size = (tile[name].to_numpy() for name in ("node", "component", "side", "n_shingles"))
+    sketch, set_parity, earlier = (
+        tile[name].flatten().to_numpy().reshape(len(node), -1) for name in ("sketch", "set_parity", "earlier")
+    )
     faces = side[:, None] < side if side.any() else node[:, None] < node
     one, other = np.nonzero(faces & (component[:, None] != component))
-    close = np.bitwise_count((sketch[one] ^ sketch[other]).view(np.uint64)).sum(axis=1) <= most_bits
+    close = differing_bits(sketch[one], sketch[other]) <= most_differing_bits(percent / 100)
     one, other = one[close], other[close]
+    # Parities of whole sets never differ in more bits than the sets do in shingles, which rules out most near misses.
+    least_difference = differing_bits(set_parity[one], set_parity[other])
+    possible = (100 + percent) * least_difference <= (100 - percent) * (size[one] + size[other])
+    one, other = one[possible], other[possible]
     first_meeting = ~(earlier[one] == earlier[other]).any(axis=1)
     return np.sort([node[one[first_meeting]], node[other[first_meeting]]], axis=0)
 
 
-def _cross_pairs(tiles: DataFrame, most_bits: int) -> DataFrame:
+def _cross_pairs(tiles: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs_of(rows: pa.RecordBatch, edges: list[int]) -> pa.RecordBatch:
-            found = [_close_pairs_of_tile(rows[start:end], most_bits) for start, end in zip(edges, edges[1:])]
+            found = [_close_pairs_of_tile(rows[start:end], percent) for start, end in zip(edges, edges[1:])]
             return pa.record_batch(list(np.hstack([np.empty((2, 0), np.int64), *found])), ["left", "right"])
 
         unfinished = []
@@ -191,7 +208,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     threshold links. Repeated rows each keep their row, and a link of any text of an id counts for that id. A row with
     a null id is linked with nothing and kept. An empty table gives no rows. Other columns are ignored.
     """
-    texts, most_bits = texts_of(docs), most_differing_bits(likeness.percent / 100)
+    texts = texts_of(docs)
     signed = _sign(texts, likeness).withColumn("row", _stored_row())
     usable = signed.where("node IS NOT NULL AND n_shingles > 0")
     firsts = usable.groupBy("set_key").agg(F.min(F.struct("node", "row")).alias("first"), F.count("*").alias("copies"))
@@ -201,8 +218,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     members = _bucket_members(classes)
     hub_pairs = _hub_pairs(members)
-    so_far = connected_components(_confirm(_sift(hub_pairs, classes, most_bits), texts, likeness))
-    untried = _cross_pairs(_tiles(members, classes, so_far, likeness.block_size), most_bits)
+    so_far = connected_components(_confirm(_sift(hub_pairs, classes, likeness.percent), texts, likeness))
+    untried = _cross_pairs(_tiles(members, classes, so_far, likeness.block_size), likeness.percent)
     late_links = _confirm(untried.join(hub_pairs, ["left", "right"], "anti"), texts, likeness)
     components = connected_components(so_far.toDF("right", "left").unionByName(late_links).unionByName(copies))
 

@@ -5,7 +5,7 @@ their sketches, so its population count measures only where they differ, which i
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -92,8 +92,14 @@ def band_keys(samples: np.ndarray, banding: Banding) -> np.ndarray:
     return bands @ place_factors(banding.rows)
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """The parity bitmap of each row of samples, as 64-bit words."""
-    bits = (samples.view(np.int64) & (SKETCH_BITS - 1)) + SKETCH_BITS * np.arange(len(samples))[:, None]
-    parities = np.bincount(bits.ravel(), minlength=len(samples) * SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(parities).view(np.uint64).reshape(len(samples), -1)
+def odd_sketches(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """The parity bitmap of each row of hashes, as 64-bit words."""
+    first_bits = np.repeat(SKETCH_BITS * np.arange(len(rows)), [len(row) for row in rows])
+    bits = first_bits + (np.concatenate(rows).view(np.int64) & (SKETCH_BITS - 1))
+    parities = np.bincount(bits, minlength=len(rows) * SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(parities).view(np.uint64).reshape(len(rows), -1)
+
+
+def differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The XOR population count of each pair of bitmaps."""
+    return np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1, dtype=np.int64)
