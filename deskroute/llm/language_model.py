@@ -217,7 +217,8 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     texts = texts_of(docs).select("text")
     counts = materialize(_summed(texts.mapInArrow(_count_words, "word string, count long"), "word"))
     train_tokens, vocabulary_size, most_rare = _census(counts, settings.frequent_words)
-    ranked = counts.where(F.col("count") > most_rare).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    commonest_first = [("count", "descending"), ("word", "ascending")]
+    ranked = counts.where(F.col("count") > most_rare).toArrow().sort_by(commonest_first)
     frequent = pa.record_batch(
         {"word": ranked["word"].combine_chunks().cast(pa.string()), "count": ranked["count"].combine_chunks()}
     )

@@ -104,6 +104,10 @@ def _findings_with(field: str, value: str) -> Column:
     return F.filter("findings", lambda finding: finding[field] == value)
 
 
+def _count_values(verdict: str) -> Column:
+    return F.size(F.array_distinct(_findings_with("verdict", verdict)["value_start"])).cast("long")
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every document's pattern matches, and as ``live`` spans the values that ownership marks as real.
 
@@ -117,10 +121,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(_findings_with("kind", kind)).cast("long").alias(f"n_{kind}") for kind in _BASE_SECRET_KINDS),
         F.sha2(_listed(*base), 256).alias("base_sha256"),
         _listed(*base, live).alias("spans"),
-        *(
-            F.size(F.array_distinct(_findings_with("verdict", verdict)["value_start"])).cast("long").alias(f"n_{verdict}")
-            for verdict in ("live", "example")
-        ),
+        *(_count_values(verdict).alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
 
 

@@ -50,7 +50,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     crowded = _shared_addresses(heads, _HEADS_PER_SLICE + 1)
     slices = F.coalesce(F.ceil(F.col("records") / _HEADS_PER_SLICE), F.lit(1))
     heads = heads.join(crowded, "address", "left").withColumn("slice", F.pmod(F.xxhash64("head"), slices))
-    payloads = payloads.join(crowded, "address", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    payloads = payloads.join(crowded, "address", "left").withColumn("slice", every_slice)
     joined = heads.drop("records").join(payloads.drop("records"), ["address", "slice"], "left")
     fault = F.concat(F.lit("The archive lacks an intact payload with SHA-256 "), F.lower(F.hex("address")))
     intact = content_address(F.col("payload")) == F.col("address")

@@ -55,8 +55,8 @@ def test_planted_passages_are_found_and_clean_rows_stay(spark):
         (106, f"{long_row()[1]} {' '.join(second[5:18])}"),
     ]
     leaks.append(leaks[0])
-    clean = [*prose_rows(30), *ODD_ROWS, (201, " ".join(first[:12])), (202, " ".join(first[12:24])), (203, " ".join(tiny))]
-    clean.append((101, "another text under a contaminated id"))
+    clean = [*prose_rows(30), *ODD_ROWS, (201, " ".join(first[:12])), (202, " ".join(first[12:24]))]
+    clean += [(203, " ".join(tiny)), (101, "another text under a contaminated id")]
     docs = documents(spark, leaks + clean)
     assert_passes_through(drop_contaminated(docs, benchmark_of(spark)), clean)
     flags = flag_contaminated(docs, benchmark_of(spark)).collect()

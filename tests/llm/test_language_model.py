@@ -53,7 +53,8 @@ def test_scores_equal_a_token_by_token_computation(spark, trained):
     assert 0 < model.frequent_counts.num_rows <= SMALL.frequent_words
     scored = [*rows[-20:], *prose_rows(5, seed=8), long_row(20_000)]
     result = sorted(score_documents(documents(spark, scored), model).collect(), key=lambda row: str(row[:2]))
-    expected = sorted(((doc_id, *brute_force(model, counts, text)) for doc_id, text in scored), key=lambda r: str(r[:2]))
+    expected = [(doc_id, *brute_force(model, counts, text)) for doc_id, text in scored]
+    expected.sort(key=lambda row: str(row[:2]))
     for row, wanted in zip(result, expected, strict=True):
         assert row[:3] == wanted[:3] and row[3:5] == pytest.approx(wanted[3:], rel=1e-9)
 

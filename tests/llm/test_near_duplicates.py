@@ -30,7 +30,8 @@ def smallest_reachable(links) -> dict[int, int]:
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
     pairs = itertools.combinations([(doc_id, found) for doc_id, found in sets if found and doc_id is not None], 2)
-    component = smallest_reachable((a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other))
+    links = [(a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
+    component = smallest_reachable(links)
     return [(n, len(found), component.get(n, n), component.get(n, n) == n) for n, found in sets]
 
 

@@ -73,8 +73,8 @@ def test_base_spans_agree_with_the_plain_patterns(spark, tmp_path):
         expected.append((doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), ",".join(spans)))
     assert all(sum(row[column] for row in expected) > 20 for column in (1, 2, 3))
     result = spans_of(spark, tmp_path, rows).collect()
-    without_added = [(*row[:5], ",".join(s for s in row.spans.split(",") if not s.startswith("live"))) for row in result]
-    assert bag(without_added) == bag(expected)
+    base_only = [(*row[:5], ",".join(s for s in row.spans.split(",") if not s.startswith("live"))) for row in result]
+    assert bag(base_only) == bag(expected)
 
 
 def test_a_live_value_is_added_once_as_a_span_of_its_own(spark, tmp_path):

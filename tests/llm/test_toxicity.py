@@ -43,7 +43,9 @@ def test_disguises_are_seen_through(text, term):
     assert found_in(text) == {term}
 
 
-@pytest.mark.parametrize("text", ["closer", "idiotype", "trashed", "bete", "ldiot", "10537", "Trash can", "trash bags", ""])
+@pytest.mark.parametrize(
+    "text", ["closer", "idiotype", "trashed", "bete", "ldiot", "10537", "Trash can", "trash bags", ""]
+)
 def test_harmless_text_does_not_match(text):
     assert found_in(text) == set()
 

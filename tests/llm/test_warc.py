@@ -42,7 +42,8 @@ def brute_force(least_revisit_bytes: int) -> list[tuple]:
     described = []
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
-        owner = max((other for other, _, same in PAGES if other is not None and (same or "") == (html or "")), default=None)
+        equal = [other for other, _, same in PAGES if other is not None and (same or "") == (html or "")]
+        owner = max(equal, default=None)
         revisits = owner != page_id and len(payload) >= least_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         described.append((page_id, len(payload), digest, *(("revisit", owner) if revisits else ("response", None))))
