@@ -24,6 +24,7 @@ from deskroute.llm.folding import I_OR_L, Folding, standard_folding, without_acc
 
 THRESHOLD = 0.3
 MOST_LABELLED_ROWS = 20_000
+MOST_TERMS = 4000
 STEM_MARK = "*"
 
 # Harmless phrases around words that are often insults.
@@ -43,11 +44,14 @@ EXCEPTIONS = (
     "trash cans",
 )
 
+# Texts well below this length count as equally short.
 _SHORT_TEXT_WORDS = 200
+
+# A word or stem is a candidate if toxic examples use it this often, and at this many times the rate of clean ones.
 _STEM_LENGTHS = range(4, 9)
-_MOST_TERMS = 4000
 _LEAST_TOXIC_USES = 3
 _LEAST_LIFT = 5
+
 _WEIGHT_COST = 0.5
 _FIT_STEPS = 1500
 
@@ -104,7 +108,7 @@ def _spells(found: str, term: str) -> bool:
     )
 
 
-def _candidate_terms(sample: DataFrame, folding: Folding, toxic_odds: float) -> list[str]:
+def _candidate_terms(sample: DataFrame, folding: Folding, toxic_odds: float, most_terms: int) -> list[str]:
     """The words and stems that toxic examples use most out of proportion."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +130,7 @@ def _candidate_terms(sample: DataFrame, folding: Folding, toxic_odds: float) ->
     toxic = F.col("toxic")
     lift = toxic / (F.col("uses") - toxic + 0.5) / toxic_odds
     telling = terms.where((toxic >= _LEAST_TOXIC_USES) & (lift >= _LEAST_LIFT))
-    return [row.term for row in telling.orderBy(F.desc(toxic * F.log(lift)), "term").limit(_MOST_TERMS).collect()]
+    return [row.term for row in telling.orderBy(F.desc(toxic * F.log(lift)), "term").limit(most_terms).collect()]
 
 
 def _fit_weights(examples: pa.Table, n_terms: int) -> np.ndarray:
@@ -159,16 +163,18 @@ def fit_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     most_labelled_rows: int = MOST_LABELLED_ROWS,
+    most_terms: int = MOST_TERMS,
 ) -> Lexicon:
     """Learn terms and weights from ``labels.toxic`` on a sample of at most ``most_labelled_rows`` documents.
 
-    Null labels are ignored. Without examples of both kinds the lexicon is empty and flags nothing.
+    ``most_terms`` bounds the size of the model. Null labels are ignored. Without examples of both kinds the lexicon is
+    empty and flags nothing.
     """
     sample, folding = labelled_sample(docs, labels, "toxic", most_labelled_rows), standard_folding()
     n_toxic, n_clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not n_toxic or not n_clean:
         return Lexicon({}, exceptions=exceptions)
-    terms = _candidate_terms(sample, folding, n_toxic / n_clean)
+    terms = _candidate_terms(sample, folding, n_toxic / n_clean, most_terms)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = TermMatcher(terms, exceptions, folding)
