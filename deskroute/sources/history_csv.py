@@ -22,7 +22,7 @@ ESSENTIAL_COLUMNS = ("task_id", "description")
 
 @dataclass(frozen=True)
 class CsvHistory:
-    """A CSV file or folder, and for each header to be used the task column that it holds.
+    """A CSV file, or a folder of like files, and for each header to be used the task column that it holds.
 
     Headers match exactly, and all others are ignored. If no field has a line break, ``line_breaks=False`` lets many
     tasks read one large file; otherwise each file is read by one.
@@ -43,11 +43,17 @@ def _typed(header: str, name: str) -> Column:
     return F.coalesce(text, F.lit("")) if name == "team" else typed_field(text, TASKS[name].dataType)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find that out itself, the CSV reader would also rewrite line ends within quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def read_history(spark: SparkSession, history: CsvHistory, required: Sequence[str] = ESSENTIAL_COLUMNS) -> DataFrame:
     """The mapped columns under their task names and types. Null words and hours that are not finite become null."""
     if not exists(spark, history.path):
         raise MissingInputError(f"There is no history at {history.path}.")
-    rows = read_csv(spark, history.path, history.line_breaks)
+    rows = read_csv(spark, history.path, history.line_breaks, _line_end(spark, history.path))
     headers = {name: header for header, name in history.columns.items() if header in rows.columns}
     if missing := [name for name in required if name not in headers]:
         raise MissingInputError(f"The history at {history.path} lacks the columns: {', '.join(missing)}.")

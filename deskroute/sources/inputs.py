@@ -31,9 +31,9 @@ def _files_as_rows(spark: SparkSession, folder: str, schema: StructType) -> Data
     return files.select(F.xxhash64(team, name), team, changed_at, F.col("content").cast("string")).toDF(*schema.names)
 
 
-def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True, line_end: str | None = None) -> DataFrame:
     """CSV files as text columns. A file can be split among tasks only if no field holds a line break."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, enforceSchema=False).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, enforceSchema=False).csv(path, lineSep=line_end)
 
 
 def read_input(spark: SparkSession, input_dir: str, table: str, required: Sequence[str] = ()) -> DataFrame:

@@ -24,10 +24,12 @@ def write_export(path, header: list[str], rows: list[tuple], line_end: str = "\n
     return str(path)
 
 
-def test_mapped_columns_are_typed_and_text_is_kept_as_it_is(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_mapped_columns_are_typed_and_text_is_kept_as_it_is(spark, tmp_path, line_end):
     awkward = ' say "hi",\\\r\n\n there '
     rows = [("NA", "decoy", "1.5", awkward, 1)] * 2 + [("", "", "1e999", "b", 2), ("q", "", "NaN", "None", 3)]
-    path = write_export(tmp_path / "export.csv", ["Queue", "description", "Hrs. Open", "Issue Text", "Ticket ID"], rows)
+    header = ["Queue", "description", "Hrs. Open", "Issue Text", "Ticket ID"]
+    path = write_export(tmp_path / "export.csv", header, rows, line_end)
     tasks = import_history(spark, CsvHistory(path, COLUMNS | {"Owner": "assignee"}), f"{tmp_path}/out")
     assert tasks.columns == list(COLUMNS.values())
     assert sorted(map(tuple, tasks.collect())) == [(1, awkward, 1.5, "NA"), (2, "b", None, "")]
