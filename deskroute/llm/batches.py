@@ -33,6 +33,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 1 << 20) -
             cuts = np.flatnonzero(np.diff(filled // chunk_bytes)) + 1
             for first, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow's allocator would otherwise keep the peak of every earlier job.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -110,7 +110,7 @@ class LanguageModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
+    for chunk in text_chunks(batches, 2 * _CHUNK_BYTES):
         tokens = _tokens(chunk["text"])
         yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)})
 

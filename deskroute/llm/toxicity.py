@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.batches import text_chunks
-from deskroute.llm.corpus import labelled_sample, text_or_empty
+from deskroute.llm.corpus import labelled_sample, prefer_small_batches, text_or_empty, texts_of
 from deskroute.llm.folding import I_OR_L, Folding, standard_folding, without_accent
 
 THRESHOLD = 0.3
@@ -213,10 +213,11 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHO
     all count. Repeated rows and null ids each keep their row. An empty table gives no rows. Other columns are
     ignored. Nothing is shuffled.
     """
-    scored = docs.select("doc_id", toxicity_score(text_or_empty(docs), lexicon).alias("score"))
+    scored = texts_of(docs).select("doc_id", toxicity_score(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, for which ``score_toxicity`` predicts 0."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(toxicity_score(text_or_empty(docs), lexicon) < threshold)
