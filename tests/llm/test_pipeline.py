@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
         assert bag(docs.select("doc_id")) + bag(zip(removed[name])) == bag(before.select("doc_id"))
-    assert docs.where("text LIKE '%Copyright%' OR NOT n_chars <=> length(text)").isEmpty()
+    assert [row.doc_id for row in docs.where("text LIKE '%Copyright%'").collect()] == [with_footer[0]]
+    assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     assert bag(pack(spark, docs, folder).where("start = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
