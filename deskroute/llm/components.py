@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.llm.batches import mix
-from deskroute.llm.corpus import broadcast_if_small
+from deskroute.llm.corpus import join_stored
 from deskroute.sources.storage import materialize
 
 LINKS_PER_SLICE = 500_000
@@ -49,8 +49,8 @@ def _contract(links: DataFrame, slices: int, level: int) -> DataFrame:
 
 
 def _relabel(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    renamed = broadcast_if_small(materialize(upper).toDF("label", "upper"))
-    return lower.join(renamed, "label", "left").select("node", F.coalesce("upper", "label").alias("label"))
+    joined = join_stored(lower, materialize(upper).toDF("label", "upper"), "label", ["node"], "left")
+    return joined.select("node", F.coalesce("upper", "label").alias("label"))
 
 
 def connected_components(links: DataFrame, links_per_slice: int = LINKS_PER_SLICE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Table-level steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from deskroute.sources.storage import materialize
 # Rows of a few numbers each that may be sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# The rows of a frequent key are joined in slices of about this many, or in larger ones if more keys would be cut.
+ROWS_PER_SLICE = 1_000
+_MOST_SLICED_KEYS = 100_000
+
 # A task holds its Arrow batch several times over outside the heap, and whole documents soon fill Spark's 64 MB.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
@@ -56,6 +60,51 @@ def broadcast_if_small(table: DataFrame, entries: int | None = None) -> DataFram
     return F.broadcast(table) if (table.count() if entries is None else entries) <= BROADCAST_ROWS else table
 
 
+def join_in_slices(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled ``inner``, ``left``, ``semi`` or ``anti`` join on a key that a large share of the rows may have.
+
+    The rows of each frequent key are dealt to slices by their ``spread_by`` columns, and the table's entries for that
+    key are copied to every slice. Stored ``counts`` (the key and its rows, for the frequent keys at least) save a pass
+    over the rows. They only steer the layout; the result is always that of a plain join.
+    """
+    count = F.col("count")
+    if counts is None:
+        counts = materialize(rows.groupBy(key).count().where(count > ROWS_PER_SLICE))
+    counts = counts.toDF(key, "count")
+    # Fewer than n keys can each have over an n-th of the rows, which bounds the broadcast.
+    per_slice = max(ROWS_PER_SLICE, (counts.agg(F.sum(count)).first()[0] or 0) / _MOST_SLICED_KEYS)
+    frequent = F.broadcast(counts.where(count > per_slice).select(key, F.ceil(count / per_slice).alias("key_slices")))
+    slices = F.coalesce("key_slices", F.lit(1))
+
+    def sliced(side: DataFrame, key_slice: Column) -> DataFrame:
+        return side.join(frequent, key, "left").withColumn("key_slice", key_slice).drop("key_slices")
+
+    dealt = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copies, [key, "key_slice"], how).drop("key_slice")
+
+
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a stored table of numbers: by broadcast if it is counted small, and else by ``join_in_slices``."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return join_in_slices(rows, table, key, spread_by, how, counts)
+
+
 def same_document(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents with a stored table of ``doc_id`` and ``text_key``."""
     return docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs) == keys["text_key"])

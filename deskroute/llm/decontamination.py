@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.batches import Words, hash_words, long_lists, spaced_bytes, text_chunks, window_hashes
-from deskroute.llm.corpus import broadcast_if_small, match_documents, text_key, text_or_empty, texts_of
+from deskroute.llm.corpus import join_in_slices, join_stored, match_documents, text_key, text_or_empty, texts_of
 from deskroute.operators.skew import null_safe_join
 from deskroute.sources.storage import materialize
 
@@ -126,17 +126,17 @@ def find_overlaps(
     """
     items = benchmark.select("item_id", text_or_empty(benchmark).alias("text"), text_key(benchmark).alias("item_key"))
     item_seeds = materialize(_seeds(items.drop("item_id").distinct(), masks).withColumnRenamed("position", "in_item"))
-    seed_count = item_seeds.count()
     texts = texts_of(docs, text_key(docs))
-    hits = _seeds(texts, masks, _bloom_filter(item_seeds, seed_count))
-    hits = hits.join(broadcast_if_small(item_seeds, seed_count), "seed")
+    hits = materialize(_seeds(texts, masks, _bloom_filter(item_seeds, item_seeds.count())))
+    hits = join_stored(hits, item_seeds, "seed", ["doc_id", "text_key", "position"])
     shift = (F.col("position") - F.col("in_item")).alias("shift")
     alignments = materialize(hits.select("doc_id", "text_key", "item_key", shift).distinct())
 
     suspects = _word_lists(match_documents(texts, alignments, "semi").distinct())
     item_words = _word_lists(items.distinct()).withColumnRenamed("words", "item_words")
     item_size = F.size("item_words")
-    aligned = alignments.join(item_words.where(item_size >= LEAST_ITEM_WORDS), "item_key")
+    long_enough = item_words.where(item_size >= LEAST_ITEM_WORDS)
+    aligned = join_in_slices(alignments, long_enough, "item_key", ["doc_id", "text_key"])
     stretches = _best_stretch(null_safe_join(aligned, suspects, ["doc_id", "text_key"]))
     enough = F.least(F.lit(least_matches), F.ceil(item_size * LEAST_ITEM_PERCENT / 100))
     return stretches.where(F.col("matched") >= enough).select(

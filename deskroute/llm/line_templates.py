@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.corpus import broadcast_if_small, let, same_document, text_key, texts_of, words_of
+from deskroute.llm.corpus import broadcast_if_small, join_stored, let, same_document, text_key, texts_of, words_of
 from deskroute.sources.storage import materialize
 
 WILDCARD = "<*>"
 
+_LINE = ("doc_id", "text_key", "line_number")
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -36,9 +38,12 @@ def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
 
 
-def _in_enough_texts(lines: DataFrame, key: str, tree: TemplateTree, *more: Column) -> DataFrame:
-    counted = lines.groupBy(key).agg(F.count_distinct("text_key").alias("n_documents"), *more)
-    return counted.where(F.col("n_documents") >= tree.least_documents)
+def _in_enough_texts(lines: DataFrame, key: str, tree: TemplateTree, *more: Column) -> tuple[DataFrame, DataFrame]:
+    """The lines whose key enough different texts have, and those keys, both with ``n_documents`` and ``more``."""
+    totals = F.count("*").alias("n_lines"), F.count_distinct("text_key").alias("n_documents")
+    counted = materialize(lines.groupBy(key).agg(*totals, *more).where(F.col("n_lines") >= tree.least_documents))
+    keys = counted.where(F.col("n_documents") >= tree.least_documents).drop("n_lines")
+    return join_stored(lines, keys, key, _LINE, counts=counted.select(key, "n_lines")), keys
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -48,10 +53,8 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     lines = lines.withColumn("tokens", words_of(F.col("line")))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
-    lines = lines.withColumn("leaf", leaf)
-    busy = materialize(_in_enough_texts(lines, "leaf", tree).select("leaf"))
-    shape = F.array_join(_masked(F.col("tokens")), " ").alias("shape")
-    kept = lines.join(broadcast_if_small(busy), "leaf").select("doc_id", "text_key", "line_number", "leaf", shape)
+    busy, _ = _in_enough_texts(lines.withColumn("leaf", leaf), "leaf", tree)
+    kept = busy.select(*_LINE, "leaf", F.array_join(_masked(F.col("tokens")), " ").alias("shape"))
     has_constant = F.trim(F.replace("shape", F.lit(WILDCARD))) != ""
     return materialize(kept).where(has_constant).withColumn("shape_id", F.xxhash64("shape"))
 
@@ -65,8 +68,8 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     places = places.withColumn("slot", F.xxhash64("leaf", "place", "token"))
     supports = places.groupBy("slot").agg(F.sum("texts").alias("support"))
-    common = broadcast_if_small(materialize(supports.where(F.col("support") >= tree.least_documents)))
-    gathered = places.join(common, "slot").groupBy("shape_id", "size")
+    common = materialize(supports.where(F.col("support") >= tree.least_documents))
+    gathered = join_stored(places, common, "slot", ["shape_id"], counts=common).groupBy("shape_id", "size")
     gathered = gathered.agg(F.collect_list(F.struct("support", "place", "token")).alias("common"))
 
     needed = F.ceil(F.col("size") * tree.constant_percent / 100).cast("int")
@@ -83,11 +86,11 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines to drop, and the recurring templates."""
     lines = _lines_of_busy_leaves(docs, tree)
     templates = materialize(_generalise(lines, tree).withColumn("template_id", F.xxhash64("template")))
-    lines = lines.join(broadcast_if_small(templates.select("shape_id", "template_id")), "shape_id")
+    lines = join_stored(lines, templates.select("shape_id", "template_id"), "shape_id", _LINE)
+    lines = materialize(lines.select(*_LINE, "template_id"))
     first_text = F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text")
-    recurring = materialize(_in_enough_texts(lines, "template_id", tree, first_text))
+    lines, recurring = _in_enough_texts(lines, "template_id", tree, first_text)
     described = templates.select("template_id", "template").distinct().join(recurring.drop("first_text"), "template_id")
-    lines = lines.join(broadcast_if_small(recurring), "template_id")
     return lines.where("text_key <> first_text") if tree.keep_first else lines, described
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskroute.llm.batches import long_lists, text_chunks
 from deskroute.llm.components import connected_components
-from deskroute.llm.corpus import broadcast_if_small, texts_of
+from deskroute.llm.corpus import broadcast_if_small, join_stored, texts_of
 from deskroute.llm.odd_sketch import (
     band_keys,
     banding_for,
@@ -69,14 +69,14 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _with_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return rows.join(broadcast_if_small(materialize(table)), key, how)
+    return join_stored(rows, materialize(table), key, ["node"], how)
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """``bucket``, its ``size`` and each ``node``, for the buckets that hold more than one class."""
     entries = classes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(_with_lookup(entries, shared, "bucket"))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    return materialize(join_stored(entries, shared, "bucket", ["node"], counts=shared))
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -93,11 +93,12 @@ def _with_both_sides(pairs: DataFrame, column: str, look_up: Callable[[DataFrame
 
     A node with many pairs is copied to several slices of them, so a hub is no hot key.
     """
-    ends = pairs.select(F.explode(F.array("left", "right")).alias("node")).groupBy("node")
-    nodes = broadcast_if_small(materialize(ends.agg(F.ceil(F.count("*") / _PAIRS_PER_SLICE).alias("slices"))))
-    copies = look_up(nodes).select("node", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), column)
+    ends = materialize(pairs.select(F.explode(F.array("left", "right")).alias("node")).groupBy("node").count())
+    nodes = ends.select("node", F.ceil(F.col("count") / _PAIRS_PER_SLICE).alias("slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    copies = look_up(broadcast_if_small(nodes)).select("node", every_slice, column)
     for side in ("left", "right"):
-        pairs = pairs.join(nodes.toDF(side, "slices"), side)
+        pairs = join_stored(pairs, nodes.toDF(side, "slices"), side, ["left", "right"], counts=ends)
         pairs = pairs.withColumn(f"{side}_slice", F.pmod(F.xxhash64("left", "right"), "slices")).drop("slices")
     for side in ("left", "right"):
         pairs = pairs.join(copies.toDF(side, f"{side}_slice", f"{side}_{column}"), [side, f"{side}_slice"])

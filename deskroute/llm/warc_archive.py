@@ -7,23 +7,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskroute.llm.corpus import broadcast_if_small
+from deskroute.llm.corpus import join_in_slices, join_stored
 from deskroute.llm.warc_records import PAGE_ID_FIELD, RECORD_END, base32_sha1, content_address, header_field
 from deskroute.operators.skew import salted_lookup
 from deskroute.sources.storage import materialize, read_table
 
-# Heads that share a payload are joined with it in slices of about this many.
-_HEADS_PER_SLICE = 64
-
 _HEADS = "head binary, address binary"
 _PAYLOADS = "address binary, payload binary"
 
 
-def _shared_addresses(heads: DataFrame, least_records: int) -> DataFrame:
-    counted = heads.groupBy("address").agg(F.count("*").alias("records"))
-    return broadcast_if_small(materialize(counted.where(F.col("records") >= least_records)))
-
-
 def write_archive(records: DataFrame, folder: str) -> None:
     """Store records (``head``, ``payload``) in a folder that holds no archive yet.
 
@@ -33,11 +25,14 @@ def write_archive(records: DataFrame, folder: str) -> None:
     rows = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload")))
     rows = rows.withColumn("address", content_address(F.col("payload")))
     rows.select("head", "address").write.parquet(f"{folder}/heads", compression="zstd")
-    shared = _shared_addresses(read_table(records.sparkSession, f"{folder}/heads", _HEADS), 2)
+    heads = read_table(records.sparkSession, f"{folder}/heads", _HEADS)
+    shared = materialize(heads.groupBy("address").count().where("count > 1"))
+
+    def payloads(how: str) -> DataFrame:
+        return join_stored(rows, shared, "address", ["head"], how, counts=shared).select("address", "payload")
+
     # Most payloads occur once and can go straight to storage; only the others need to meet their copies.
-    payloads = rows.select("address", "payload")
-    once_each = payloads.join(shared, "address", "anti").union(payloads.join(shared, "address", "semi").distinct())
-    once_each.write.parquet(f"{folder}/payloads", compression="zstd")
+    payloads("anti").union(payloads("semi").distinct()).write.parquet(f"{folder}/payloads", compression="zstd")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +42,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     heads = read_table(spark, f"{folder}/heads", _HEADS)
     payloads = read_table(spark, f"{folder}/payloads", _PAYLOADS)
-    crowded = _shared_addresses(heads, _HEADS_PER_SLICE + 1)
-    slices = F.coalesce(F.ceil(F.col("records") / _HEADS_PER_SLICE), F.lit(1))
-    heads = heads.join(crowded, "address", "left").withColumn("slice", F.pmod(F.xxhash64("head"), slices))
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    payloads = payloads.join(crowded, "address", "left").withColumn("slice", every_slice)
-    joined = heads.drop("records").join(payloads.drop("records"), ["address", "slice"], "left")
+    joined = join_in_slices(heads, payloads, "address", ["head"], "left")
     fault = F.concat(F.lit("The archive lacks an intact payload with SHA-256 "), F.lower(F.hex("address")))
     intact = content_address(F.col("payload")) == F.col("address")
     verified = joined.select("head", F.when(intact, F.col("payload")).otherwise(F.raise_error(fault)).alias("payload"))

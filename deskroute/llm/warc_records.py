@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.corpus import broadcast_if_small, let
+from deskroute.llm.corpus import join_stored, let
 from deskroute.sources.storage import materialize
 
 RECORD_END = b"\r\n\r\n"
@@ -69,8 +69,9 @@ def page_records(pages: DataFrame, captured_at: datetime, least_revisit_bytes: i
     rows = pages.select(page_id.cast("long"), F.col("url").cast("string"), html.alias("payload"))
     rows = rows.withColumn("address", content_address(payload))
     groups = rows.where(F.length(payload) >= least_revisit_bytes).groupBy("address")
-    repeated = groups.agg(F.max(page_id).alias("response_id"), F.count("*").alias("copies")).where("copies > 1")
-    rows = rows.join(broadcast_if_small(materialize(repeated.drop("copies"))), "address", "left")
+    groups = groups.agg(F.max(page_id).alias("response_id"), F.count("*").alias("copies"))
+    repeated = materialize(groups.where("copies > 1"))
+    rows = join_stored(rows, repeated.drop("copies"), "address", ["page_id"], "left", repeated.drop("response_id"))
 
     response_id = F.col("response_id")
     revisits = response_id.isNotNull() & ~response_id.eqNullSafe(page_id)

@@ -8,9 +8,10 @@ from tests.support import session_settings
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def joins(request, spark, monkeypatch):
-    """Runs a test as it is, and as on a corpus so large that no table may be broadcast."""
+    """Runs a test as it is, and as on a corpus so large that no table may be broadcast and many keys are frequent."""
     shuffled = request.param == "shuffled"
     if shuffled:
         monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
+        monkeypatch.setattr(corpus, "ROWS_PER_SLICE", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if shuffled else {}):
         yield
