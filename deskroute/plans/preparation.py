@@ -3,7 +3,8 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deskroute.functions.text import has_content_word
 from deskroute.operators.cleaning import audit_cleaning, cleaned, unusable_values, with_clean_text
@@ -28,8 +29,8 @@ log = logging.getLogger(__name__)
 PREVIEW_TASKS = 5
 
 
-def _report_row_counts(before: DataFrame, after: DataFrame, path: str) -> None:
-    rows_before, rows_after = before.count(), after.count()
+def _report_row_counts(rows_before: int, after: DataFrame, path: str) -> None:
+    rows_after = after.count()
     log.info("%d rows before and %d after; see %s", rows_before, rows_after, path)
     counts = [(rows_before, rows_after, rows_before - rows_after)]
     write_csv(small_table(after.sparkSession, counts, "rows_before long, rows_after long, rows_dropped long"), path)
@@ -37,20 +38,22 @@ def _report_row_counts(before: DataFrame, after: DataFrame, path: str) -> None:
 
 def save_cleaned(raw: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned table, its CSV export and the row counts, and return the table."""
-    tasks = write_table(cleaned(raw), f"{folder}/{layout.CLEANED_TASKS}")
+    save = partial(write_table, cleaned(raw), f"{folder}/{layout.CLEANED_TASKS}")
+    tasks, raw_rows = run_together(raw.sparkSession, [save, raw.count])
     export = partial(write_csv, tasks, f"{folder}/{layout.CLEANED_TASKS_CSV}")
-    count_rows = partial(_report_row_counts, raw, tasks, f"{folder}/{layout.CLEANING_COUNTS}")
+    count_rows = partial(_report_row_counts, raw_rows, tasks, f"{folder}/{layout.CLEANING_COUNTS}")
     run_together(raw.sparkSession, [export, count_rows])
     return tasks
 
 
 def save_preprocessed(cleaned_tasks: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned tasks with their ``clean_text``, the row counts and a preview; return the table."""
-    cleaned_ids = cleaned_tasks.select("task_id").distinct()
-    tasks = cleaned_tasks.where(has_content_word("description"))
+    # The stage that writes also counts, and Spark takes each of its tasks into account once, even if it is repeated.
+    seen = Observation()
+    tasks = cleaned_tasks.observe(seen, F.count("*").alias("rows")).where(has_content_word("description"))
     tasks = write_table(with_clean_text(tasks), f"{folder}/{layout.PREPROCESSED_TASKS}")
     preview = tasks.select("task_id", "description", "clean_text").orderBy("task_id").limit(PREVIEW_TASKS)
-    count_rows = partial(_report_row_counts, cleaned_ids, tasks, f"{folder}/{layout.PREPROCESSING_COUNTS}")
+    count_rows = partial(_report_row_counts, seen.get["rows"], tasks, f"{folder}/{layout.PREPROCESSING_COUNTS}")
     export_preview = partial(write_csv, preview, f"{folder}/{layout.PREPROCESSING_PREVIEW}")
     run_together(tasks.sparkSession, [count_rows, export_preview])
     return tasks
