@@ -3,13 +3,14 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from deskroute.plans import evaluation, exploration, exploration_sql, ingestion, preparation, reporting, workforce
 from deskroute.plans.ingestion_sql import TASK_EXPORT_AUDIT
 from deskroute.sources.profile_json import read_profiles
 from tests import brute_force
 from tests.awkward_tables import BROKEN_PROFILES
-from tests.support import assert_same_rows, exported_rows, rows_of, saved_rows, sql_rows
+from tests.support import assert_same_rows, exported_rows, rows_of, saved_rows, sql_rows, write_inputs
 
 
 def test_cleaning_replaces_its_table_and_exports_texts_intact(spark, tiny_dir, awkward_dir, tmp_path):
@@ -34,6 +35,14 @@ def test_preprocessing_reports_losses_and_a_preview(spark, awkward_dir, tmp_path
     assert preview == [(task["task_id"], task["clean_text"]) for task in kept[:5]]
 
 
+@pytest.mark.parametrize(("description", "expected"), [(" ", [0, 0, 0]), ("the 42", [1, 0, 1]), ("crash", [1, 1, 0])])
+def test_preprocessing_counts_a_repeated_task_once_or_not_at_all(spark, tmp_path, description, expected):
+    input_dir = write_inputs(tmp_path, tasks=2 * [{"task_id": 1, "team": "desk", "description": description}])
+    preparation.tasks_preprocess(spark, input_dir, str(tmp_path / "results"))
+    [counts] = exported_rows(tmp_path / "results" / "preprocessing_counts")
+    assert list(map(int, counts.values())) == expected
+
+
 def test_ingestion_quarantines_records_and_adds_nothing_on_a_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingestion.task_csv_ingest(spark, awkward_dir, str(tmp_path))
