@@ -1,5 +1,7 @@
 """Array steps that run inside tasks: cutting Arrow batches to size and hashing words without Python strings."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,8 +35,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 1 << 20) -
             cuts = np.flatnonzero(np.diff(filled // chunk_bytes)) + 1
             for first, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(first, end - first)
-    # Workers outlive their tasks, and Arrow's allocator would otherwise keep the peak of every earlier job.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep the peak of every job."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ ROWS_PER_SLICE = 1_000
 _MOST_SLICED_KEYS = 100_000
 
 # A task holds its Arrow batch several times over outside the heap, and whole documents soon fill Spark's 64 MB.
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 _WHITE_SPACE = "\t\n\x0b\x0c\r"
 

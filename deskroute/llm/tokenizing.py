@@ -7,15 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from deskroute.llm.batches import binary_slices, bytes_of, is_white_space, text_chunks
+from deskroute.llm.batches import binary_slices, bytes_of, is_white_space, release_memory, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 64
+_CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 1024
 # Spacing, contractions, digits and scripts on which a tokenizer shows whether it looks across word boundaries.
 _PROBE = "It's 10,000 km.  Wait...\n\n\tÉté,\r\n naïve   ΟΔΟΣ 東京 , 'll a. b \n c\nd "
@@ -60,10 +59,13 @@ class TextEncoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield chunks of rows with their ids and bounds: row ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
-        tokenizer, cache = self._load(), {}
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            ids, bounds = _encode_texts(tokenizer, chunk["text"], cache, self.by_word)
+        cache = _WordCache(self._load())
+        for chunk in text_chunks(batches):
+            release_memory()
+            ids, bounds = _encode_texts(chunk["text"], cache, self.by_word)
             yield chunk, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        del cache
+        release_memory()
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -74,33 +76,44 @@ class TextEncoder:
     def _keeps_words_apart(self, tokenizer: Tokenizer) -> bool:
         if "ByteLevel" not in json.dumps(json.loads(self._definition).get("pre_tokenizer")):
             return False
-        ids, _ = _encode_texts(tokenizer, pa.array([_PROBE]), {}, by_word=True)
+        ids, _ = _encode_texts(pa.array([_PROBE]), _WordCache(tokenizer), by_word=True)
         return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
-    """The packed ids of each word. One call for many words costs half as much as a call for each."""
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from binary_slices(np.array(encoding.ids, ID_TYPE), bounds).to_numpy(zero_copy_only=False)
-
-
-def _encode_texts(
-    tokenizer: Tokenizer, texts: pa.Array, cache: dict[bytes, bytes], by_word: bool
-) -> tuple[np.ndarray, np.ndarray]:
+class _WordCache:
+    """The packed ids of the words met so far. Two Arrow arrays hold them in a fraction of a dict's memory."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words. A cache that outgrows its bytes starts afresh."""
+        # Looking the cache up among the words, not the reverse, keeps the hash table as small as a chunk.
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *self._encode(new)])
+        ids = self._ids.take(entries)
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        return ids
+
+    def _encode(self, words: pa.Array) -> Iterator[pa.Array]:
+        """One call for many words costs half as much as a call for each."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield binary_slices(np.array(encoding.ids, ID_TYPE), bounds)
+
+
+def _encode_texts(texts: pa.Array, cache: _WordCache, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(texts)
     cuts = _word_cuts(data, offsets) if by_word else np.unique(offsets)
     coded = binary_slices(data, cuts).dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(cache.get, words))
-    new = [place for place, ids in enumerate(packed) if ids is None]
-    if len(cache) > _CACHED_WORDS:
-        cache.clear()
-    for place, ids in zip(new, _encode_words(tokenizer, [words[place] for place in new]), strict=True):
-        packed[place] = ids
-        if len(words[place]) <= _CACHED_WORD_BYTES:
-            cache[words[place]] = ids
-    id_bytes, word_offsets = bytes_of(pa.array(packed, pa.large_binary()).take(coded.indices))
+    id_bytes, word_offsets = bytes_of(cache.ids_of(coded.dictionary).cast(pa.large_binary()).take(coded.indices))
     return id_bytes.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize

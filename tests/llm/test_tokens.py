@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from tokenizers import Tokenizer, pre_tokenizers
 
+from deskroute.llm import tokenizing
 from deskroute.llm.packing import BestFit, assemble_sequences, pack_documents
 from deskroute.llm.seekable import CorruptTokenFileError, FrameReader, FrameWriter
 from deskroute.llm.token_files import read_token_files, write_token_files
@@ -50,6 +51,14 @@ def encoded(encoder: TextEncoder, texts: list[str]) -> list[tuple]:
     return [tuple(part.tolist()) for _, ids, bounds in chunks for part in np.split(ids, bounds[1:-1])]
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
+def test_ids_are_the_same_whether_or_not_the_word_cache_overflows(monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", cache_bytes)
+    texts = ["one two two", "", "naïve three", "three four one", "", "two naïve five"]
+    assert encoded(encoder_of(), texts) == [ids_of(text) for text in texts]
+    assert encoded(encoder_of(), [""] * 4) == [(END_ID,)] * 4
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     chance = random.Random(1)
