@@ -25,6 +25,7 @@ class TemplateTree:
 
     ``leading_tokens`` choose the leaf. ``constant_percent`` of a line's tokens must be common in its leaf for the
     line to follow a template. A template recurs if ``least_documents`` different texts have a line that follows it.
+    Lines of over ``long_line_tokens`` are not alike by chance, so ``least_documents_if_long`` are enough for them.
     With ``keep_first``, the text with the smallest id keeps such lines, so that a much-quoted passage survives once.
     """
 
@@ -32,6 +33,13 @@ class TemplateTree:
     constant_percent: int = 70
     least_documents: int = 5
     keep_first: bool = False
+    long_line_tokens: int = 50
+    least_documents_if_long: int = 2
+
+    def least_texts(self, size: Column) -> Column:
+        """How many different texts make a line of ``size`` tokens recur."""
+        if_long = min(self.least_documents, self.least_documents_if_long)
+        return F.when(size > self.long_line_tokens, if_long).otherwise(self.least_documents)
 
 
 def _masked(tokens: Column) -> Column:
@@ -39,10 +47,14 @@ def _masked(tokens: Column) -> Column:
 
 
 def _in_enough_texts(lines: DataFrame, key: str, tree: TemplateTree, *more: Column) -> tuple[DataFrame, DataFrame]:
-    """The lines whose key enough different texts have, and those keys, both with ``n_documents`` and ``more``."""
+    """The lines whose key enough different texts have, and those keys, both with ``n_documents`` and ``more``.
+
+    All lines of one key have the same ``size``, which decides how many texts are enough.
+    """
+    least = tree.least_texts(F.col("size"))
     totals = F.count("*").alias("n_lines"), F.count_distinct("text_key").alias("n_documents")
-    counted = materialize(lines.groupBy(key).agg(*totals, *more).where(F.col("n_lines") >= tree.least_documents))
-    keys = counted.where(F.col("n_documents") >= tree.least_documents).drop("n_lines")
+    counted = materialize(lines.groupBy(key, "size").agg(*totals, *more).where(F.col("n_lines") >= least))
+    keys = counted.where(F.col("n_documents") >= least).drop("n_lines", "size")
     return join_stored(lines, keys, key, _LINE, counts=counted.select(key, "n_lines")), keys
 
 
@@ -51,10 +63,10 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = texts_of(docs, text_key(docs)).select(
         "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     )
-    lines = lines.withColumn("tokens", words_of(F.col("line")))
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
+    lines = lines.withColumn("tokens", words_of(F.col("line"))).withColumn("size", F.size("tokens"))
+    leaf = F.xxhash64("size", _masked(F.slice("tokens", 1, tree.leading_tokens)))
     busy, _ = _in_enough_texts(lines.withColumn("leaf", leaf), "leaf", tree)
-    kept = busy.select(*_LINE, "leaf", F.array_join(_masked(F.col("tokens")), " ").alias("shape"))
+    kept = busy.select(*_LINE, "leaf", "size", F.array_join(_masked(F.col("tokens")), " ").alias("shape"))
     has_constant = F.trim(F.replace("shape", F.lit(WILDCARD))) != ""
     return materialize(kept).where(has_constant).withColumn("shape_id", F.xxhash64("shape"))
 
@@ -67,15 +79,20 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         "leaf", "shape_id", "texts", F.size(tokens).alias("size"), F.posexplode(tokens).alias("place", "token")
     )
     places = places.withColumn("slot", F.xxhash64("leaf", "place", "token"))
-    supports = places.groupBy("slot").agg(F.sum("texts").alias("support"))
-    common = materialize(supports.where(F.col("support") >= tree.least_documents))
+    supports = places.groupBy("slot", tree.least_texts(F.col("size")).alias("least"))
+    supports = supports.agg(F.sum("texts").alias("support"))
+    common = materialize(supports.where("support >= least").drop("least"))
     gathered = join_stored(places, common, "slot", ["shape_id"], counts=common).groupBy("shape_id", "size")
     gathered = gathered.agg(F.collect_list(F.struct("support", "place", "token")).alias("common"))
 
+    def is_constant(support: Column, core: Column) -> Column:
+        # Among few texts, a value that only most of them have is a field too, or the odd text would stand alone.
+        return (2 * support > core) & (support >= F.least(core, F.lit(tree.least_documents)))
+
     needed = F.ceil(F.col("size") * tree.constant_percent / 100).cast("int")
     # The support that the constant share of the tokens reaches; a token with half of it or less is a field.
     core_support = F.try_element_at(F.sort_array("common.support", asc=False), needed)
-    constants = let(core_support, lambda core: F.filter("common", lambda token: 2 * token["support"] > core))
+    constants = let(core_support, lambda core: F.filter("common", lambda token: is_constant(token["support"], core)))
     by_place = F.map_from_entries(F.transform(constants, lambda token: F.struct(token["place"], token["token"])))
     wildcards = F.map_from_arrays(F.sequence(F.lit(0), F.col("size") - 1), F.array_repeat(F.lit(WILDCARD), "size"))
     filled = F.map_values(F.map_zip_with(wildcards, by_place, lambda _, wildcard, token: F.coalesce(token, wildcard)))
@@ -87,7 +104,7 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     lines = _lines_of_busy_leaves(docs, tree)
     templates = materialize(_generalise(lines, tree).withColumn("template_id", F.xxhash64("template")))
     lines = join_stored(lines, templates.select("shape_id", "template_id"), "shape_id", _LINE)
-    lines = materialize(lines.select(*_LINE, "template_id"))
+    lines = materialize(lines.select(*_LINE, "size", "template_id"))
     first_text = F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text")
     lines, recurring = _in_enough_texts(lines, "template_id", tree, first_text)
     described = templates.select("template_id", "template").distinct().join(recurring.drop("first_text"), "template_id")
