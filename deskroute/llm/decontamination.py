@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.batches import Words, hash_words, long_lists, spaced_bytes, text_chunks, window_hashes
-from deskroute.llm.corpus import join_in_slices, join_stored, match_documents, text_key, text_or_empty, texts_of
+from deskroute.llm.corpus import join_in_slices, join_stored, let, match_documents, text_key, text_or_empty, texts_of
 from deskroute.operators.skew import null_safe_join
 from deskroute.sources.storage import materialize
 
@@ -24,6 +24,8 @@ MASKS = ("1110111", "11011011", "110100111")
 LEAST_MATCHES = 13
 LEAST_ITEM_PERCENT = 80
 LEAST_ITEM_WORDS = 8
+# The masks tolerate one substitution in so many words, and so does a passage that spans a whole item.
+WORDS_PER_SUBSTITUTION = 3
 
 _IS_SEPARATOR = np.array([code < 0x80 and not chr(code).isalnum() for code in range(256)])
 
@@ -86,12 +88,16 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
     return bloom.view(np.uint8)
 
 
-def _best_stretch(aligned: DataFrame) -> DataFrame:
-    """Add the stretch of each alignment in which equal words most outnumber substituted ones."""
-    shift = F.col("shift").cast("int")
+def _passages(aligned: DataFrame, least_matches: int) -> DataFrame:
+    """The alignments that hold a passage, with its ``start``, ``end`` and ``matched`` words.
+
+    The passage is the stretch in which equal words most outnumber substituted ones. If that has too few, it is
+    the stretch from the first equal word to the last, provided that this spans the item.
+    """
+    shift, size = F.col("shift").cast("int"), F.size("item_words")
     first = F.greatest(shift, F.lit(0))
-    in_document = F.slice("words", first + 1, F.size("item_words"))
-    in_item = F.slice("item_words", first - shift + 1, F.size("item_words"))
+    in_document = F.slice("words", first + 1, size)
+    in_item = F.slice("item_words", first - shift + 1, size)
     equal = F.zip_with(in_document, in_item, lambda ours, theirs: F.coalesce((ours == theirs).cast("int"), F.lit(0)))
 
     def stretch(start, end, matched):
@@ -105,9 +111,22 @@ def _best_stretch(aligned: DataFrame) -> DataFrame:
         following = F.when(longer["lead"] >= 0, longer).otherwise(restarted)
         return F.struct(following.alias("run"), F.greatest(state["best"], longer).alias("best"))
 
+    def if_enough(passage):
+        enough = F.least(F.lit(least_matches), F.ceil(size * LEAST_ITEM_PERCENT / 100))
+        return F.when(passage["matched"] >= enough, passage)
+
+    def if_whole_item(flags):
+        start = first + F.array_position(flags, 1).cast("int") - 1
+        end = first + F.size(flags) - F.array_position(F.reverse(flags), 1).cast("int") + 1
+        matched = F.size(F.array_remove(flags, 0))
+        reaches_both_ends = F.greatest(start - shift, shift + size - end) < WORDS_PER_SUBSTITUTION
+        tolerated = size - matched <= F.ceil(size / WORDS_PER_SUBSTITUTION)
+        return F.when(reaches_both_ends & tolerated, stretch(start, end, matched))
+
     nothing = stretch(first, first, F.lit(0))
     best = F.aggregate(equal, F.struct(nothing.alias("run"), nothing.alias("best")), extend)["best"]
-    return aligned.select("*", F.inline_outer(F.array(best)))
+    passage = F.coalesce(let(best, if_enough), let(equal, if_whole_item))
+    return aligned.select("*", F.inline_outer(F.array(passage))).where(F.col("matched").isNotNull())
 
 
 def find_overlaps(
@@ -116,8 +135,9 @@ def find_overlaps(
     """One row for each passage that a document shares with an item of ``benchmark`` (``item_id``, ``text``).
 
     A passage counts if more than half of its words are equal and these are ``least_matches`` or
-    ``LEAST_ITEM_PERCENT`` of the item. Returns ``doc_id``, ``text_key``, ``item_id``, ``word_start`` and ``word_end``
-    in the document (end exclusive), ``matched_words`` and ``item_words``.
+    ``LEAST_ITEM_PERCENT`` of the item. It also counts if it reaches from the item's first three words to its last
+    three, and at most a third of the item's words, rounded up, differ. Returns ``doc_id``, ``text_key``, ``item_id``,
+    ``word_start`` and ``word_end`` in the document (end exclusive), ``matched_words`` and ``item_words``.
 
     Null and empty texts overlap nothing, nor do items of fewer than ``LEAST_ITEM_WORDS``, which any text may hold by
     chance. Long texts are searched whole. Of equally good stretches of an alignment the longest, then the last,
@@ -137,9 +157,7 @@ def find_overlaps(
     item_size = F.size("item_words")
     long_enough = item_words.where(item_size >= LEAST_ITEM_WORDS)
     aligned = join_in_slices(alignments, long_enough, "item_key", ["doc_id", "text_key"])
-    stretches = _best_stretch(null_safe_join(aligned, suspects, ["doc_id", "text_key"]))
-    enough = F.least(F.lit(least_matches), F.ceil(item_size * LEAST_ITEM_PERCENT / 100))
-    return stretches.where(F.col("matched") >= enough).select(
+    return _passages(null_safe_join(aligned, suspects, ["doc_id", "text_key"]), least_matches).select(
         "doc_id",
         "text_key",
         "item_id",

@@ -86,6 +86,21 @@ def test_overlaps_agree_with_a_search_of_every_alignment(spark, joins):
     assert bag(overlaps.select("doc_id", "word_start", "word_end", "matched_words")) == bag(expected)
 
 
+def test_whole_short_items_are_found_with_every_third_word_replaced(spark):
+    chance, items, texts, expected = random.Random(11), [], [], []
+    for length in range(10, 21):
+        item = prose(chance, length)
+        items.append((length, " ".join(item)))
+        for phase, margin in itertools.product(range(3), (0, 4)):
+            kept = [margin + place for place in range(length) if place % 3 != phase]
+            expected.append((len(texts), length, kept[0], kept[-1] + 1, len(kept)))
+            texts.append(prose(chance, margin) + replaced(item, range(phase, length, 3)) + prose(chance, margin))
+    item = items[8][1].split()
+    texts += [replaced(item, places) for places in (range(12, 18), range(6), [*range(2, 18, 3), 12])]
+    overlaps = find_overlaps(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark_of(spark, items))
+    assert bag(overlaps.select("doc_id", "item_id", "word_start", "word_end", "matched_words")) == bag(expected)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark_of(spark)).collect() == []
     assert_passes_through(drop_contaminated(documents(spark, ODD_ROWS), benchmark_of(spark, [])), ODD_ROWS)
