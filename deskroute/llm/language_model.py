@@ -36,13 +36,19 @@ _COUNTED_AT_ONCE = 2_000_000
 _TRIGRAMS_PER_SHARD = 500_000
 _LEAST_SHARDS = 4
 _PRIOR_STRENGTH = 10
+_COPIES_AT_ONCE = 32
+_COPY = "shard long, tokens double, values binary"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The size of the model. ``frequent_words`` bounds the counts that are sent to every task."""
+    """The size of the model. ``frequent_words`` bounds the counts that are sent to every task.
 
-    word_classes: int = 192
+    The ``word_classes`` commonest words have vectors of their own, and should cover most tokens. For scoring, every
+    task computes one normaliser per pair of classes, which is 143 MB at the default sizes.
+    """
+
+    word_classes: int = 4096
     spelling_classes: int = 128
     dimensions: int = 24
     epochs: int = 3
@@ -174,12 +180,21 @@ def _count_trigrams(texts: DataFrame, classes: WordClasses) -> DataFrame:
     return materialize(_summed(texts.mapInArrow(count, "trigram long, count long"), "trigram"))
 
 
+def _average_copies(copies: pa.Table) -> pa.Table:
+    """One copy of the model, under the first shard's number, from several that weigh as much as their tokens."""
+    copies = copies.sort_by("shard")
+    shard, tokens = copies["shard"][0].as_py(), copies["tokens"].to_numpy()
+    versions = (np.frombuffer(values.as_py(), np.float32) for values in copies["values"])
+    average = sum(weight * version for weight, version in zip(tokens / tokens.sum(), versions, strict=True))
+    return pa.table({"shard": [shard], "tokens": [tokens.sum()], "values": [average.astype(np.float32).tobytes()]})
+
+
 def _train(trigrams: DataFrame, class_totals: np.ndarray, settings: ModelSettings) -> Parameters:
     """In each epoch every shard of the trigrams trains a copy of the model, and the copies are averaged.
 
     The count of a frequent trigram is divided among many rows, so that every shard and every batch resembles the whole
-    corpus. The number of classes bounds that of the shards. Shards are fixed by hash and sorted, so a repeated task, or
-    another partitioning of the input, gives the same model.
+    corpus. Many copies are averaged in groups first, so that no process holds them all. Shards are fixed by hash and
+    sorted, so a repeated task, or another partitioning of the input, gives the same model.
     """
     shares, decay = class_totals / class_totals.sum(), float(_PRIOR_STRENGTH / class_totals.sum())
     distinct, total = trigrams.agg(F.count("*"), F.sum("count")).first()
@@ -195,16 +210,19 @@ def _train(trigrams: DataFrame, class_totals: np.ndarray, settings: ModelSetting
 
     def run_epoch(model: Parameters, seed: list[int]) -> Parameters:
         def train(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("trigram")
+            shard, number = shard.sort_by("trigram"), shard["shard"][0].as_py()
             rows = np.column_stack(np.unravel_index(shard["trigram"].to_numpy(), 3 * [len(shares)]))
-            counts, chance = shard["count"].to_numpy(), np.random.default_rng([*seed, shard["shard"][0].as_py()])
+            counts, chance = shard["count"].to_numpy(), np.random.default_rng([*seed, number])
             trained = train_pass(model, rows, counts, shares, decay, chance)
-            return pa.table({"tokens": [counts.sum()], "parts": [[part.tobytes() for part in trained]]})
-
-        copies = sorted(by_shard.applyInArrow(train, "tokens double, parts array<binary>").collect())
-        tokens, parts = zip(*copies, strict=True)
-        versions = (np.stack([np.frombuffer(part, np.float32) for part in same]) for same in zip(*parts, strict=True))
-        averages = (np.average(stack, axis=0, weights=tokens).astype(np.float32) for stack in versions)
+            values = b"".join(part.tobytes() for part in trained)
+            return pa.table({"shard": [number], "tokens": [counts.sum()], "values": [values]})
+
+        copies, span = by_shard.applyInArrow(train, _COPY), _COPIES_AT_ONCE
+        while span < shards:
+            groups = copies.withColumn("group", F.floor(F.col("shard") / span)).groupBy("group")
+            copies, span = groups.applyInArrow(_average_copies, _COPY), span * _COPIES_AT_ONCE
+        values = np.frombuffer(_average_copies(copies.toArrow())["values"][0].as_py(), np.float32)
+        averages = np.split(values, np.cumsum([part.size for part in model])[:-1])
         return Parameters(*(average.reshape(part.shape) for average, part in zip(averages, model, strict=True)))
 
     for epoch in range(settings.epochs):
@@ -235,8 +253,9 @@ def _score_in_tasks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     log_totals = np.log10(model.class_totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = ClassScorer(parameters)
+        scorer = None
         for chunk in text_chunks(batches, _CHUNK_BYTES):
+            scorer = scorer or ClassScorer(parameters)
             words, codes, starts = tokens = _tokens(chunk["text"])
             far, near, seen = classes.trigrams(tokens)
             counts = frequent["count"].take(pc.index_in(words, frequent["word"])).fill_null(0).to_numpy()

@@ -12,6 +12,8 @@ _NOISE_SAMPLES = 32
 _LEARNING_RATE = 0.02
 _LEAST_STEPS = 150
 _MOST_BATCH_ROWS = 4096
+_CLASSES_AT_ONCE = 512
+_PLACES_AT_ONCE = 2048
 # Adam's decay rates for the first and second moment.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
@@ -96,20 +98,47 @@ def train_pass(
     return model
 
 
-class ClassScorer:
-    """Exactly normalised log-probabilities of classes.
+def _predictions(model: Parameters) -> list[np.ndarray]:
+    """What each class adds to the prediction from two places before, and from one place before."""
+    return [model.context.astype(float) @ position for position in np.split(model.positions, 2)]
+
 
-    The score of a class is a sum of one term per context position, so the softmax denominators of all contexts
-    are a single product of two matrices.
+def _log_normalisers(model: Parameters) -> np.ndarray:
+    """The logarithm of the softmax denominator of every context, by its far and its near class.
+
+    The score of a class is a sum of one term per context position, so the denominators are a product of two
+    matrices. These are made a batch of classes at a time, and only the result is ever held whole.
     """
+    far, near = _predictions(model)
+    target, size = model.target.astype(float), len(model.bias)
+    batches = [slice(first, first + _CLASSES_AT_ONCE) for first in range(0, size, _CLASSES_AT_ONCE)]
+
+    def odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        highest = scores.max(axis=1, keepdims=True)
+        scores -= highest
+        return np.exp(scores, out=scores), highest
+
+    logs = np.empty((size, size))
+    for columns in batches:
+        near_odds, near_highest = odds(near[columns] @ target.T + model.bias)
+        for rows in batches:
+            far_odds, far_highest = odds(far[rows] @ target.T)
+            logs[rows, columns] = np.log(far_odds @ near_odds.T) + far_highest + near_highest.T
+    return logs
+
+
+class ClassScorer:
+    """Exactly normalised log-probabilities of classes. One takes seconds to make, and should serve many texts."""
 
     def __init__(self, model: Parameters):
-        context, target = model.context.astype(float), model.target.astype(float)
-        far, near = (context @ position @ target.T for position in np.split(model.positions, 2))
-        self._far = far - far.max(axis=1, keepdims=True)
-        self._near = near + model.bias - (near + model.bias).max(axis=1, keepdims=True)
-        self._log_totals = np.log(np.exp(self._far) @ np.exp(self._near).T)
+        self._far, self._near = _predictions(model)
+        self._target, self._bias, self._normalisers = model.target.astype(float), model.bias, _log_normalisers(model)
 
     def log10_probability(self, far: np.ndarray, near: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """For each place, the probability of the ``seen`` class after the classes ``far`` and ``near``."""
-        return (self._far[far, seen] + self._near[near, seen] - self._log_totals[far, near]) / np.log(10)
+        logs = self._bias[seen] - self._normalisers[far, near]
+        for first in range(0, len(seen), _PLACES_AT_ONCE):
+            places = slice(first, first + _PLACES_AT_ONCE)
+            predicted = self._far[far[places]] + self._near[near[places]]
+            logs[places] += np.einsum("ij,ij->i", predicted, self._target[seen[places]])
+        return logs / np.log(10)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from deskroute.llm import language_model
 from deskroute.llm.language_model import END, ModelSettings, fit_language_model, score_documents
 from deskroute.llm.log_bilinear import Parameters, contrastive_gradient
 from tests.llm.made_up import ODD_ROWS, documents, long_row, prose, prose_rows
@@ -81,6 +82,25 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, trained):
     assert all(map(np.array_equal, again.parameters, model.parameters))
 
 
+def test_the_default_model_tells_thousands_of_words_of_one_spelling_apart(spark):
+    words = [f"w{number}" for number in range(2000)]
+    rows = list(enumerate([" ".join(words)] * 30))
+    model = fit_language_model(documents(spark, rows))
+    assert set(words) <= set(model.classes.own_words.to_pylist())
+    texts = ["w900 w901 w902 w903 w904 w905", "w900 w904 w902 w903 w901 w905"]
+    scores = [row.score for row in sorted(score_documents(documents(spark, list(enumerate(texts))), model).collect())]
+    counts = Counter(token for _, text in rows for token in tokens_of(text))
+    assert scores == pytest.approx([brute_force(model, counts, text)[3] for text in texts], rel=1e-9)
+    assert scores[0] > scores[1]
+
+
+def test_averaging_copies_in_groups_gives_the_same_model(spark, trained, monkeypatch):
+    model, _, rows = trained
+    monkeypatch.setattr(language_model, "_COPIES_AT_ONCE", 3)
+    for again, part in zip(fit_language_model(documents(spark, rows), SMALL).parameters, model.parameters, strict=True):
+        assert again == pytest.approx(part, abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).collect() == []
