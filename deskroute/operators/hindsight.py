@@ -1,6 +1,6 @@
 """Looking back on real assignments with only what was known when each was made."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskroute.functions.values import seconds_between
@@ -14,6 +14,11 @@ _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_STRETCH = 6 * _SECONDS_PER_HOUR
 # Longer than the calendar, and far from overflowing.
 _FOREVER_SECONDS = 1e15
+# The most tasks of one team that are sorted in one place.
+_TASKS_PER_WINDOW = 200_000
+
+_AUDITED = ("task_id", "team", "assignee", "priority")
+_BACKLOGS = ("open_tasks", "team_open_tasks", "agents")
 
 
 def backtest(tasks: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
@@ -58,16 +63,28 @@ def backtest(tasks: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
-def audit_overload(tasks: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
-    """For each task, the open tasks of its assignee and its team at ``created_at``, and whether that was overload.
+def _backlogs_by_team(tasks: DataFrame) -> DataFrame:
+    """Add the backlogs with a single shuffle, by sorting each team's tasks in among their closings."""
+    second, lasts, change = F.col("second"), F.col("lasts"), F.col("change")
+    # Within one second, closings come before creations.
+    created = tasks.select(*_AUDITED, (2 * second + 1).alias("moment"), (lasts > 0).cast("int").alias("change"))
+    closed = tasks.where((lasts > 0) & (lasts < _FOREVER_SECONDS)).select(
+        "team", "assignee", (2 * (second + lasts)).alias("moment"), F.lit(-1).alias("change")
+    )
+    of_team, of_agent = (Window.partitionBy(*keys).orderBy("moment") for keys in (["team"], ["team", "assignee"]))
 
-    Backlogs are running totals of openings and closings, so no task is ever paired with another. The tasks are read
-    several times.
-    """
-    hours, second = F.col("resolution_hours"), F.col("second")
-    lasts = F.when(hours <= 0, 0).otherwise(F.round(F.least(hours * _SECONDS_PER_HOUR, F.lit(_FOREVER_SECONDS))))
-    since_epoch = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at"))
-    tasks = tasks.withColumns({"second": since_epoch, "lasts": lasts.cast("long")})
+    def backlog(window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(change).over(window.rangeBetween(Window.unboundedPreceding, -1)))
+
+    events = created.unionByName(closed, allowMissingColumns=True).repartition("team")
+    events = events.withColumns({"open_tasks": backlog(of_agent), "arrives": F.row_number().over(of_agent) == 1})
+    events = events.withColumns({"team_open_tasks": backlog(of_team), "agents": F.count_if("arrives").over(of_team)})
+    return events.where(change >= 0).select(*_AUDITED, *_BACKLOGS)
+
+
+def _backlogs_by_stretch(tasks: DataFrame) -> DataFrame:
+    """Like ``_backlogs_by_team``, in several shuffles that spread a team of any size over the cluster."""
+    second = F.col("second")
 
     def change(at: Column, by: int) -> Column:
         return F.struct(at.alias("second"), F.lit(by).alias("open_tasks"))
@@ -83,10 +100,24 @@ def audit_overload(tasks: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFr
     by_team = running_totals(team_changes, ["team"], "second", ["open_tasks", "agents"], _SECONDS_PER_STRETCH)
     by_team = by_team.withColumnRenamed("open_tasks", "team_open_tasks")
     moments = by_agent.join(by_team, ["team", "second"])
-    rows = salted_lookup(tasks, moments, ["team", "assignee", "second"], "task_id")
+    return salted_lookup(tasks, moments, ["team", "assignee", "second"], "task_id").select(*_AUDITED, *_BACKLOGS)
+
+
+def audit_overload(tasks: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
+    """For each task, the open tasks of its assignee and its team at ``created_at``, and whether that was overload.
+
+    Backlogs are running totals of openings and closings, so no task is ever paired with another. Only very large teams
+    are cut into stretches of time. A task without a team has null backlogs. The tasks are read several times.
+    """
+    hours, team = F.col("resolution_hours"), F.col("team")
+    lasts = F.when(hours <= 0, 0).otherwise(F.round(F.least(hours * _SECONDS_PER_HOUR, F.lit(_FOREVER_SECONDS))))
+    since_epoch = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at"))
+    tasks = tasks.withColumns({"second": since_epoch, "lasts": lasts.cast("long")})
+
+    spread = tasks.groupBy(team).count().where((F.col("count") > _TASKS_PER_WINDOW) | team.isNull()).collect()
+    is_spread = team.isNull() | team.isin([row.team for row in spread if row.team is not None])
+    rows = _backlogs_by_team(tasks.where(~is_spread))
+    if spread:
+        rows = rows.unionByName(_backlogs_by_stretch(tasks.where(is_spread)))
     overloaded = F.col("open_tasks") > F.col("team_open_tasks") / F.col("agents") * rule.overload_threshold
-    return rows.select(
-        *("task_id", "team", "assignee", "priority", "open_tasks", "team_open_tasks", "agents"),
-        overloaded.alias("overloaded"),
-        (overloaded & is_urgent("priority")).alias("urgent_to_overloaded"),
-    )
+    return rows.withColumns({"overloaded": overloaded, "urgent_to_overloaded": overloaded & is_urgent("priority")})
