@@ -8,7 +8,7 @@ on the order of the input. Copies of a whole text count as one document, so copi
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskroute.llm.corpus import broadcast_if_small, join_stored, let, same_document, text_key, texts_of, words_of
@@ -17,6 +17,8 @@ from deskroute.sources.storage import materialize
 WILDCARD = "<*>"
 
 _LINE = ("doc_id", "text_key", "line_number")
+# A leaf with more tokens than this is crowded: they are counted across the cluster, not in one task.
+_LEAF_TOKENS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,25 +67,48 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     lines = lines.withColumn("tokens", words_of(F.col("line"))).withColumn("size", F.size("tokens"))
     leaf = F.xxhash64("size", _masked(F.slice("tokens", 1, tree.leading_tokens)))
-    busy, _ = _in_enough_texts(lines.withColumn("leaf", leaf), "leaf", tree)
-    kept = busy.select(*_LINE, "leaf", "size", F.array_join(_masked(F.col("tokens")), " ").alias("shape"))
+    crowded = (F.sum("size") > _LEAF_TOKENS).alias("crowded")
+    busy, _ = _in_enough_texts(lines.withColumn("leaf", leaf), "leaf", tree, crowded)
+    kept = busy.select(*_LINE, "leaf", "crowded", "size", F.array_join(_masked(F.col("tokens")), " ").alias("shape"))
     has_constant = F.trim(F.replace("shape", F.lit(WILDCARD))) != ""
     return materialize(kept).where(has_constant).withColumn("shape_id", F.xxhash64("shape"))
 
 
+def _shapes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("leaf", "shape_id", "size", "shape").agg(F.count_distinct("text_key").alias("texts"))
+
+
+def _places(shapes: DataFrame) -> DataFrame:
+    """A row for every token of every shape. Equal tokens at one place of one leaf share a ``slot``."""
+    tokens = F.posexplode(F.split("shape", " ")).alias("place", "token")
+    places = shapes.select("leaf", "shape_id", "texts", "size", tokens)
+    return places.withColumn("slot", F.xxhash64("leaf", "place", "token"))
+
+
+def _common_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each ``shape_id``, the tokens that are ``common`` at their place in its leaf, with their support.
+
+    The lines of an ordinary leaf meet in one task, so that lines are shuffled once and single tokens never.
+    """
+    is_common = F.col("support") >= tree.least_texts(F.col("size"))
+    listed = F.collect_list(F.struct("support", "place", "token")).alias("common")
+
+    nearby = _places(_shapes(lines.where(~F.col("crowded")).repartition("leaf")))
+    nearby = nearby.withColumn("support", F.sum("texts").over(Window.partitionBy("slot", "leaf")))
+    gathered = nearby.where(is_common).groupBy("shape_id", "size", "leaf").agg(listed).drop("leaf")
+    if lines.where("crowded").isEmpty():
+        return gathered
+
+    spread = _places(materialize(_shapes(lines.where("crowded"))))
+    supports = spread.groupBy("slot", "size").agg(F.sum("texts").alias("support"))
+    common = materialize(supports.where(is_common).drop("size"))
+    spread = join_stored(spread, common, "slot", ["shape_id"], counts=common)
+    return gathered.unionByName(spread.groupBy("shape_id", "size").agg(listed))
+
+
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of every ``shape_id`` that has one."""
-    shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("text_key").alias("texts"))
-    tokens = F.split("shape", " ")
-    places = materialize(shapes).select(
-        "leaf", "shape_id", "texts", F.size(tokens).alias("size"), F.posexplode(tokens).alias("place", "token")
-    )
-    places = places.withColumn("slot", F.xxhash64("leaf", "place", "token"))
-    supports = places.groupBy("slot", tree.least_texts(F.col("size")).alias("least"))
-    supports = supports.agg(F.sum("texts").alias("support"))
-    common = materialize(supports.where("support >= least").drop("least"))
-    gathered = join_stored(places, common, "slot", ["shape_id"], counts=common).groupBy("shape_id", "size")
-    gathered = gathered.agg(F.collect_list(F.struct("support", "place", "token")).alias("common"))
+    gathered = _common_tokens(lines, tree)
 
     def is_constant(support: Column, core: Column) -> Column:
         # Among few texts, a value that only most of them have is a field too, or the odd text would stand alone.
