@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.session import prefer_small_batches
 from deskroute.sources.storage import materialize
 
 # Rows of a few numbers each that may be sent to every executor: some tens of megabytes.
@@ -14,9 +15,6 @@ BROADCAST_ROWS = 1_000_000
 ROWS_PER_SLICE = 1_000
 _MOST_SLICED_KEYS = 100_000
 
-# A task holds its Arrow batch several times over outside the heap, and whole documents soon fill Spark's 64 MB.
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
-
 _WHITE_SPACE = "\t\n\x0b\x0c\r"
 
 
@@ -35,12 +33,6 @@ def text_key(docs: DataFrame) -> Column:
     return F.xxhash64(text_or_empty(docs)).alias("text_key")
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Make the session send smaller batches to Python, unless their size has been set. No result depends on it."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
-
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """Just ``doc_id``, a ``text`` that is never null, and the given columns, in small batches wherever Python reads."""
     prefer_small_batches(docs.sparkSession)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskroute.labels import CATEGORIES
@@ -122,3 +123,22 @@ def test_training_on_a_single_category(spark, tmp_path, description):
 def test_training_without_tasks_says_so(spark, empty_dir):
     with pytest.raises(NoTrainingTasksError, match="valid category"):
         category_training(spark, empty_dir)
+
+
+def test_svm_passes_hold_a_small_part_of_a_partition_at_a_time(spark, monkeypatch):
+    chance, words = random.Random(1), sorted(f"w{number}" for number in range(200))
+    rows = [("Bug", " ".join(chance.sample(words, 100))) for _ in range(9000)]
+    tasks = small_table(spark.newSession(), rows, "category string, clean_text string")
+    held, sum_over = [], svm_fitting._sum_over
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def watching(blocks, *arguments):
+        if not held:
+            held.extend(row.bytes for row in blocks.mapInArrow(sizes, "bytes long").collect())
+        return sum_over(blocks, *arguments)
+
+    monkeypatch.setattr(svm_fitting, "_sum_over", watching)
+    svm_fitting.fit_svm(tasks, Vocabulary(words, [1.0] * len(words)))
+    assert max(held) < 4e6 and sum(held) > 10e6
