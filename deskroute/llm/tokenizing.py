@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from deskroute.llm.batches import binary_slices, bytes_of, is_white_space, release_memory, text_chunks
 
@@ -43,6 +44,21 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _token_bytes(definition: dict, largest_id: int) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is a plain byte-level BPE that keeps every byte."""
+    model, added = definition["model"], definition["added_tokens"]
+    if definition["normalizer"] or (definition["pre_tokenizer"] or {}).get("type") != "ByteLevel":
+        return None
+    if model.get("type") != "BPE" or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"):
+        return None
+    if set(ByteLevel.alphabet()) - set(model["vocab"]) or any(token["lstrip"] or token["rstrip"] for token in added):
+        return None
+    sizes = np.zeros(largest_id + 1, np.int32)
+    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    sizes[[token["id"] for token in added]] = [len(token["content"].encode()) for token in added]
+    return sizes
+
+
 class TextEncoder:
     """Encodes whole texts without special tokens and appends ``end_id`` to each.
 
@@ -55,11 +71,12 @@ class TextEncoder:
         self.end_id = end_id
         tokenizer = self._load()
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
+        self._token_bytes = _token_bytes(json.loads(tokenizer.to_str()), self.largest_id)
         self.by_word = self._keeps_words_apart(tokenizer)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield chunks of rows with their ids and bounds: row ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
-        cache = _WordCache(self._load())
+        cache = _WordCache(self._load(), self._token_bytes if self.by_word else None)
         for chunk in text_chunks(batches):
             release_memory()
             ids, bounds = _encode_texts(chunk["text"], cache, self.by_word)
@@ -76,15 +93,15 @@ class TextEncoder:
     def _keeps_words_apart(self, tokenizer: Tokenizer) -> bool:
         if "ByteLevel" not in json.dumps(json.loads(self._definition).get("pre_tokenizer")):
             return False
-        ids, _ = _encode_texts(pa.array([_PROBE]), _WordCache(tokenizer), by_word=True)
+        ids, _ = _encode_texts(pa.array([_PROBE]), _WordCache(tokenizer, None), by_word=True)
         return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
 class _WordCache:
     """The packed ids of the words met so far. Two Arrow arrays hold them in a fraction of a dict's memory."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None):
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
         self._words = self._ids = pa.array([], pa.binary())
 
     def ids_of(self, words: pa.Array) -> pa.Array:
@@ -93,15 +110,34 @@ class _WordCache:
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encode(new)])
+        joinable = self._joinable(words)
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode)):
+            is_new = chosen & (entries < 0)
+            new = words.filter(is_new)
+            entries[is_new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, *encode(new)])
         ids = self._ids.take(entries)
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._words = self._ids = pa.array([], pa.binary())
         return ids
 
+    def _joinable(self, words: pa.Array) -> np.ndarray:
+        """Words from white space to a visible character, which stay apart when they are written one after another."""
+        if self._token_bytes is None or not len(words):
+            return np.zeros(len(words), bool)
+        data, offsets = bytes_of(words)
+        last = data[offsets[1:] - 1]
+        return is_white_space(data[offsets[:-1]]) & (last > 0x20) & (last < 0x7F)
+
+    def _encode_joined(self, words: pa.Array) -> Iterator[pa.Array]:
+        """A running text is cheaper to encode than a list of words. The tokens' lengths tell where each word ends."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            data, offsets = bytes_of(words.slice(first, _WORDS_PER_CALL))
+            [encoding] = self._tokenizer.encode_batch_fast([data.tobytes().decode()], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            yield binary_slices(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"))
+
     def _encode(self, words: pa.Array) -> Iterator[pa.Array]:
         """One call for many words costs half as much as a call for each."""
         for first in range(0, len(words), _WORDS_PER_CALL):

@@ -158,3 +158,16 @@ def test_empty_tables(spark, tmp_path):
     assert pack_documents(documents(spark, []), encoder_of()).collect() == []
     assert write_token_files(documents(spark, []), str(tmp_path), encoder_of()).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_plain_words_are_encoded_as_running_text(monkeypatch):
+    encoder, listed, encode = encoder_of(), [], tokenizing._WordCache._encode
+
+    def noting(cache, words):
+        listed.extend(words.to_pylist())
+        return encode(cache, words)
+
+    monkeypatch.setattr(tokenizing._WordCache, "_encode", noting)
+    text = "First" + "".join(f" wörd{number}" for number in range(3000))
+    assert encoded(encoder, [text]) == [ids_of(text)]
+    assert listed == [b"First"]
