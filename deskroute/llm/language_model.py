@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.batches import text_chunks
+from deskroute.llm.batches import binary_slices, bytes_of, mix, text_chunks
 from deskroute.llm.corpus import texts_of
 from deskroute.llm.log_bilinear import ClassScorer, Parameters, initial_parameters, train_pass
 from deskroute.sources.storage import materialize
@@ -33,10 +33,13 @@ END = ""
 _CLOSING_MARKS = ".,;:!?"
 _CHUNK_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 2_000_000
+_TOKENS_PER_BUCKET = 1_000_000
 _TRIGRAMS_PER_SHARD = 500_000
 _LEAST_SHARDS = 4
 _PRIOR_STRENGTH = 10
 _COPIES_AT_ONCE = 32
+# Every scoring task first spends seconds on its normalisers, so it takes up to this many splits of the input.
+_SPLITS_PER_SCORER = 8
 _COPY = "shard long, tokens double, values binary"
 
 
@@ -161,11 +164,26 @@ def _class_totals(counts: DataFrame, classes: WordClasses) -> np.ndarray:
     return np.maximum(totals, 1)
 
 
-def _count_trigrams(texts: DataFrame, classes: WordClasses) -> DataFrame:
-    """The count of every class trigram, which is all that the neural model can learn from the corpus."""
+def _count_trigrams(texts: DataFrame, classes: WordClasses, token_count: int) -> DataFrame:
+    """The count of every class trigram, which is all that the neural model can learn from the corpus.
+
+    Most trigrams are rare, so partial counts are shuffled as packed arrays, by hash bucket, and not row by row.
+    """
+    buckets = max(_LEAST_SHARDS, math.ceil(token_count / _TOKENS_PER_BUCKET))
 
     def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["trigram", "count"])
+        trigrams, counts = np.unique(np.concatenate(keys), return_counts=True)
+        bucket = (mix(trigrams.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+        bounds = np.append(0, np.cumsum(sizes[sizes > 0]))
+        packed = [binary_slices(values[order], bounds) for values in (trigrams, counts)]
+        return pa.record_batch([np.flatnonzero(sizes), *packed], ["bucket", "trigrams", "counts"])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        trigrams, counts = (bytes_of(parts[name].combine_chunks())[0].view(np.int64) for name in ("trigrams", "counts"))
+        order = np.argsort(trigrams, kind="stable")
+        starts = np.flatnonzero(np.diff(trigrams[order], prepend=-1))
+        return pa.table({"trigram": trigrams[order[starts]], "count": np.add.reduceat(counts[order], starts)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = []
@@ -177,7 +195,16 @@ def _count_trigrams(texts: DataFrame, classes: WordClasses) -> DataFrame:
         if keys:
             yield counted(keys)
 
-    return materialize(_summed(texts.mapInArrow(count, "trigram long, count long"), "trigram"))
+    by_bucket = texts.mapInArrow(count, "bucket long, trigrams binary, counts binary").groupBy("bucket")
+    return materialize(by_bucket.applyInArrow(add_up, "trigram long, count long"))
+
+
+def _pack_shard(shard: pa.Table) -> pa.Table:
+    """A shard as one row of sorted arrays, which every epoch reads without a shuffle."""
+    trigrams, counts = shard["trigram"].to_numpy(), shard["count"].to_numpy()
+    order = np.argsort(trigrams)
+    packed = {"trigrams": [trigrams[order].tobytes()], "counts": [counts[order].tobytes()]}
+    return pa.table({"shard": [shard["shard"][0].as_py()], **packed})
 
 
 def _average_copies(copies: pa.Table) -> pa.Table:
@@ -207,17 +234,18 @@ def _train(trigrams: DataFrame, class_totals: np.ndarray, settings: ModelSetting
     in_turn = F.pmod(F.hash("trigram") + F.col("portion"), F.lit(shards)).cast("int")
     dealt = divided.select("trigram", (F.col("count") / portions).alias("count"), in_turn.alias("shard"))
     by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    packed = materialize(by_shard.applyInArrow(_pack_shard, "shard long, trigrams binary, counts binary"))
 
     def run_epoch(model: Parameters, seed: list[int]) -> Parameters:
-        def train(shard: pa.Table) -> pa.Table:
-            shard, number = shard.sort_by("trigram"), shard["shard"][0].as_py()
-            rows = np.column_stack(np.unravel_index(shard["trigram"].to_numpy(), 3 * [len(shares)]))
-            counts, chance = shard["count"].to_numpy(), np.random.default_rng([*seed, number])
-            trained = train_pass(model, rows, counts, shares, decay, chance)
-            values = b"".join(part.tobytes() for part in trained)
-            return pa.table({"shard": [number], "tokens": [counts.sum()], "values": [values]})
-
-        copies, span = by_shard.applyInArrow(train, _COPY), _COPIES_AT_ONCE
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (row for batch in batches for row in batch.to_pylist()):
+                rows = np.column_stack(np.unravel_index(np.frombuffer(shard["trigrams"], np.int64), 3 * [len(shares)]))
+                counts, chance = np.frombuffer(shard["counts"]), np.random.default_rng([*seed, shard["shard"]])
+                trained = train_pass(model, rows, counts, shares, decay, chance)
+                values = b"".join(part.tobytes() for part in trained)
+                yield pa.record_batch({"shard": [shard["shard"]], "tokens": [counts.sum()], "values": [values]})
+
+        copies, span = packed.mapInArrow(train, _COPY), _COPIES_AT_ONCE
         while span < shards:
             groups = copies.withColumn("group", F.floor(F.col("shard") / span)).groupBy("group")
             copies, span = groups.applyInArrow(_average_copies, _COPY), span * _COPIES_AT_ONCE
@@ -242,7 +270,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     )
     classes = _choose_classes(frequent, settings)
     class_totals = _class_totals(counts, classes)
-    parameters = _train(_count_trigrams(texts, classes), class_totals, settings)
+    parameters = _train(_count_trigrams(texts, classes, train_tokens), class_totals, settings)
     rare = counts.where(F.col("count") <= most_rare)
     return LanguageModel(classes, parameters, class_totals, frequent, rare, train_tokens, vocabulary_size)
 
@@ -276,7 +304,9 @@ def _score_in_tasks(texts: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     totals = "doc_id long, n_tokens long, by_class double, known long, by_count double"
-    return texts.mapInArrow(score, f"{totals}, rare array<struct<word string, uses long>>")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(texts.rdd.getNumPartitions() / (_SPLITS_PER_SCORER * cores)))
+    return texts.coalesce(waves * cores).mapInArrow(score, f"{totals}, rare array<struct<word string, uses long>>")
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -126,3 +126,20 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
             part[cell] += 1e-7
             assert (loss() - before) / 1e-7 == pytest.approx(slope[cell], abs=1e-4)
             part[cell] -= 1e-7
+
+
+def test_small_splits_share_their_normalisers(spark, trained):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(4 * cores, numPartitions=4 * cores).selectExpr("id AS doc_id", "'red green' AS text")
+    scored = language_model._score_in_tasks(texts, trained[0])
+    assert (scored.rdd.getNumPartitions(), scored.count()) == (cores, 4 * cores)
+
+
+def test_trigram_counts_add_up_over_tasks_and_buckets(spark, trained):
+    model, _, rows = trained
+    expected = Counter()
+    for _, text in rows[:150]:
+        classes = [0, 0, *model.classes.of(pa.array(tokens_of(text)))]
+        expected.update(np.ravel_multi_index([classes[:-2], classes[1:-1], classes[2:]], 3 * [model.classes.size]))
+    texts = documents(spark, rows[:150]).select("text").repartition(3)
+    assert sorted(language_model._count_trigrams(texts, model.classes, 10**9).collect()) == sorted(expected.items())
