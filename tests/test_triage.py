@@ -1,6 +1,7 @@
 """Triage from text to assignee: in batch, as a stream and as the whole resumable chain."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from deskroute.labels import VALID_LABELS
 from deskroute.models.priority import BoostingSettings, ForestSettings, PriorityModel
@@ -67,6 +68,12 @@ def test_stream_equals_batch_and_ignores_the_reporters_labels(spark, awkward_dir
     assert all(None not in row.values() for row in rows_of(batch))
 
 
+def test_saved_trees_are_not_walked_submission_by_submission(spark, sample_dir, triaged, monkeypatch):
+    folder, expected = triaged
+    monkeypatch.setattr(PipelineModel, "transform", None)
+    assert_same_rows(rows_of(triage_batch(spark, sample_dir, model_dir=f"{folder}/starter_models")), expected)
+
+
 def test_a_missing_model_stops_triage_with_advice(spark, tiny_dir, tmp_path):
     agent_profiles_build(spark, tiny_dir, str(tmp_path))
     with pytest.raises(MissingResultError, match="run category_training first"):
