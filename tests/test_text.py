@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskroute.functions import text
 from deskroute.functions.stemming import stem
-from tests.support import evaluate, session_settings
+from tests.support import evaluate, plan_of, session_settings
 
 # Examples from Porter's paper, then some of the later refinements.
 STEMS = {
@@ -56,6 +56,15 @@ def test_clean_text(spark, rows_per_batch):
         assert evaluate(spark, text.clean_text("value"), list(cases) * 9) == list(cases.values()) * 9
 
 
+def test_clean_text_has_the_stems_of_the_word_list_without_building_that_list(spark):
+    chance = random.Random(6)
+    pieces = ["the", "RUNNING", "ies", "a", "by", " ", "  ", "1", "é", "İ", "\N{KELVIN SIGN}", "\N{FIRE}", "\0", "\n"]
+    texts = [None, *("".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(500))]
+    pairs = evaluate(spark, F.struct(text.clean_text("value"), text.content_words("value")), texts)
+    assert [cleaned for cleaned, _ in pairs] == [" ".join(map(stem, words)) for _, words in pairs]
+    assert "regexp" not in plan_of(spark.range(1).select(text.clean_text(F.col("id").cast("string"))))
+
+
 def test_a_long_text_is_read_to_its_end(spark):
     [cleaned] = evaluate(spark, text.clean_text("value"), ["the 404 " * 100_000 + "finally crashing"])
     assert cleaned == "final crash"
