@@ -1,9 +1,12 @@
 """Triage from text to assignee: in batch, as a stream and as the whole resumable chain."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from deskroute.labels import VALID_LABELS
+from deskroute.models import priority
 from deskroute.models.priority import BoostingSettings, ForestSettings, PriorityModel
 from deskroute.models.tuning import ForestGrid
 from deskroute.plans import end_to_end
@@ -74,6 +77,13 @@ def test_saved_trees_are_not_walked_submission_by_submission(spark, sample_dir,
     assert_same_rows(rows_of(triage_batch(spark, sample_dir, model_dir=f"{folder}/starter_models")), expected)
 
 
+def test_a_stream_prepares_its_trees_once_for_all_batches(spark, awkward_dir, triaged, tmp_path, monkeypatch):
+    monkeypatch.setattr(priority, "summed_votes", Mock(wraps=priority.summed_votes))
+    stream_triage(spark, awkward_dir, str(tmp_path), model_dir=f"{triaged[0]}/starter_models")
+    assert len(list(tmp_path.glob("live_triage/predictions/batch=*"))) >= 3
+    priority.summed_votes.assert_called_once()
+
+
 def test_a_missing_model_stops_triage_with_advice(spark, tiny_dir, tmp_path):
     agent_profiles_build(spark, tiny_dir, str(tmp_path))
     with pytest.raises(MissingResultError, match="run category_training first"):
