@@ -1,6 +1,7 @@
 """What the batch jobs save besides their result."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -115,3 +116,16 @@ def test_report_goes_on_without_missing_results(spark, tiny_dir, tmp_path):
     missing = saved_rows(tmp_path / "report/missing_inputs")
     assert {row["section"] for row in missing} == {"dataset", "category", "priority", "tuning", "balance", "triage"}
     assert all(row["compiled_at"] for row in saved_rows(tmp_path / "report/summary"))
+
+
+def test_balance_report_builds_the_profiles_once_and_saves_them_for_both_uses(spark, tmp_path, monkeypatch):
+    task = {"team": "t", "description": "login crash", "category": "Bug", "priority": "Low"}
+    tasks = [task | {"task_id": number, "assignee": name} for number, name in enumerate(["ann"] * 7 + ["zoë\nb"] * 3)]
+    submissions = [{"submission_id": 1, "team": "t", "description": "crash"}]
+    input_dir, folder = write_inputs(tmp_path / "in", tasks=tasks, submissions=submissions), f"{tmp_path}/out"
+    monkeypatch.setattr(workforce, "save_profiles", Mock(wraps=workforce.save_profiles))
+    [team] = reporting.triage_balance_report(spark, input_dir, folder).collect()
+    workforce.save_profiles.assert_called_once()
+    assert (team.agents, team.min_load, team.max_load, team.triaged) == (2, 3, 7, 1)
+    reported, served = (read_profiles(spark, f"{path}/agent_profiles") for path in (folder, f"{folder}/starter_models"))
+    assert reported.collect() == served.collect()
