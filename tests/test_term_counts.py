@@ -1,5 +1,8 @@
 """Terms are counted batch by batch."""
 
+import pyarrow as pa
+
+from deskroute.operators import terms
 from deskroute.operators.terms import count_terms
 from deskroute.sources.inputs import small_table
 from tests.support import plan_of, session_settings
@@ -12,3 +15,11 @@ def test_counts_add_up_over_batches_without_a_row_for_every_use(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         found = sorted(count_terms(texts, "").collect())
     assert found == [("", 4, 4), ("aa", 3, 2), ("aa bb", 3, 2), ("bb", 4, 3), ("bb aa", 1, 1)]
+
+
+def test_a_common_term_leaves_a_task_once_for_each_run_of_batches(monkeypatch):
+    monkeypatch.setattr(terms, "_COUNTS_HELD", 6)
+    batches = [pa.record_batch({"term": ["common", f"rare{number}"], "uses": [2, 1]}) for number in range(5)]
+    rows = pa.Table.from_batches(terms._added_up(batches, ["uses"])).to_pylist()
+    assert [row["uses"] for row in rows if row["term"] == "common"] == [6, 4]
+    assert [row["uses"] for row in rows if row["term"] != "common"] == [1] * 5

@@ -1,5 +1,10 @@
 """TF-IDF vectors that are made a batch at a time, against MLlib's transformers."""
 
+import numpy as np
+import pytest
+
+from deskroute.models.category import CategoryModel, fit_naive_bayes
+from deskroute.models.training import confusion_of
 from deskroute.models.vocabulary import Vocabulary
 from deskroute.sources.inputs import small_table
 from tests.support import plan_of, session_settings
@@ -20,3 +25,25 @@ def test_vectors_equal_those_of_mllib_without_spelling_out_every_pair(spark):
     assert found == set(vocabulary.term_weights(texts, "task_id").drop("term_count").collect())
     assert [row.tfidf.size for row in rows] == [5] * len(TEXTS)
     assert "regexp" not in plan_of(vocabulary.with_tfidf(texts))
+
+
+def test_naive_bayes_adds_up_its_weights_without_a_vector_for_every_task(spark, monkeypatch):
+    vocabulary = Vocabulary(["aa", "aa bb", "bb", "cc"], [1.1, 2.3, 1.7, 2.9])
+    rows = zip(["Bug", "Testing", "Bug", "Bug", None, "Other", "Testing", "Testing"], TEXTS, strict=True)
+    tasks = small_table(spark, rows, "category string, clean_text string").repartition(3)
+    vectors = vocabulary.with_tfidf(tasks).collect()
+    monkeypatch.setattr(Vocabulary, "with_tfidf", None)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = fit_naive_bayes(tasks, vocabulary)
+    assert model.categories == ["Bug", "Testing"] and model.intercepts == pytest.approx(np.log([0.5, 0.5]))
+    for category, weights in zip(model.categories, model.weights, strict=True):
+        mass = 1 + sum(row.tfidf.toArray() for row in vectors if row.category == category)
+        assert weights == pytest.approx(np.log(mass / mass.sum()), abs=1e-12)
+
+
+def test_a_comparison_scores_each_task_once(spark):
+    model = CategoryModel("plain", Vocabulary(["aa"], [1.0]), ["Bug", "Testing"], [[1.0], [0.0]], [0.0, 0.5])
+    tasks = small_table(spark, [("Bug", text) for text in TEXTS], "category string, clean_text string")
+    cells = confusion_of([model], tasks).select("predicted_label", "task_count")
+    assert plan_of(cells).count("ArrowEvalPython") == 1
+    assert dict(cells.collect()) == {"Bug": 4, "Testing": 4}
